@@ -19,13 +19,15 @@ def _type_name(dtype: T.DataType) -> str:
 
 
 def profile_columns(df: DataFrame, table_name: str, approximate: bool = False,
-                    rsd: float = 0.01) -> DataFrame:
+                    rsd: float = 0.02, exact_below: int = 2000) -> DataFrame:
     """One row per column: declared type, null share and distinct count.
 
     The exact count unpivots the table to ``(column, value)`` cells and
     counts distinct values per column with a shuffle on both, so no single
     task holds a column's values; doubles are normalised so -0.0 and 0.0 are
-    one value.  The approximate count uses HyperLogLog++ in one aggregate.
+    one value.  The approximate count uses HyperLogLog++ (relative standard
+    deviation ``rsd``) and is made exact for columns estimated at or below
+    ``exact_below`` values; it never exceeds the non-null count.
     """
     cols = df.columns
     n_cols = len(cols)
@@ -42,18 +44,30 @@ def profile_columns(df: DataFrame, table_name: str, approximate: bool = False,
             col = F.when(col == 0, F.lit(0.0)).otherwise(col)
         return col
 
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i + 1).alias("pos"), norm(c).cast("string").alias("v"))
+        for i, c in enumerate(cols)])).alias("cell")).select("cell.pos", "cell.v").filter(
+        F.col("v").isNotNull())
+
+    def exact(subset):
+        return (subset.distinct().groupBy(F.col("pos").alias("column_position"))
+                .agg(F.count(F.lit(1)).alias("n_distinct")))
+
     if approximate:
-        distinct = df.agg(*[F.approx_count_distinct(norm(c), rsd).alias(f"d_{i}")
-                            for i, c in enumerate(cols)])
-        stack = ", ".join(f"{i + 1}, d_{i}" for i in range(n_cols))
-        distinct_long = distinct.selectExpr(f"stack({n_cols}, {stack}) as (column_position, n_distinct)")
+        # One HyperLogLog++ sketch per column (unpivoted, so the aggregation
+        # buffer holds one sketch); columns whose estimate is small get an
+        # exact count, which is cheap precisely because they are small.
+        est = (cells.groupBy(F.col("pos").alias("column_position"))
+               .agg(F.approx_count_distinct("v", rsd).alias("est")))
+        small = [r["column_position"] for r in est.filter(F.col("est") <= exact_below).collect()]
+        exact_part = exact(cells.filter(F.col("pos").isin(small))) if small else None
+        distinct_long = est.select("column_position", F.col("est").alias("n_distinct"))
+        if exact_part is not None:
+            distinct_long = (distinct_long.join(exact_part.withColumnRenamed("n_distinct", "exact"),
+                                                "column_position", "left")
+                             .select("column_position", F.coalesce("exact", "n_distinct").alias("n_distinct")))
     else:
-        cells = df.select(F.explode(F.array(*[
-            F.struct(F.lit(i + 1).alias("pos"), norm(c).cast("string").alias("v"))
-            for i, c in enumerate(cols)])).alias("cell")).select("cell.pos", "cell.v")
-        distinct_long = (cells.filter(F.col("v").isNotNull()).distinct()
-                         .groupBy(F.col("pos").alias("column_position"))
-                         .agg(F.count(F.lit(1)).alias("n_distinct")))
+        distinct_long = exact(cells)
     nn_stack = ", ".join(f"{i + 1}, nn_{i}" for i in range(n_cols))
     nn_long = counts.selectExpr("n_rows", f"stack({n_cols}, {nn_stack}) as (column_position, n_non_null)")
     out = (F.broadcast(meta).join(nn_long, "column_position")
@@ -64,7 +78,7 @@ def profile_columns(df: DataFrame, table_name: str, approximate: bool = False,
         F.lit(table_name).alias("table_name"), "column_name",
         F.col("column_position").cast("int"), "data_type", F.col("n_rows").cast("bigint"),
         F.lit(n_cols).cast("int").alias("n_columns"), null_pct.alias("null_pct"),
-        F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint").alias(
+        F.least(F.coalesce(F.col("n_distinct"), F.lit(0)), F.col("n_non_null")).cast("bigint").alias(
             "n_distinct_approx" if approximate else "n_distinct"))
 
 
