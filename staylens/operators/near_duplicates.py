@@ -19,13 +19,14 @@ import difflib
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from staylens.functions.numeric import printf_cell
 from staylens.functions.text import parse_price
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def gestalt_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
     """Matching ratio of ``a`` (first) against ``b`` (second), case-sensitive."""
     out = []
