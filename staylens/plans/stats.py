@@ -155,15 +155,8 @@ def hypothesis_superhost_rating(spark: SparkSession, tables_dir: str) -> DataFra
     return two_group_test(vals, "t", "f")
 
 
-def hypothesis_neighbourhood_price(spark: SparkSession, tables_dir: str, min_size: int = 20) -> DataFrame:
-    """Do prices differ across neighbourhoods with more than 20 listings (Levene, Kruskal–Wallis)?"""
-    m = snapshot(spark, tables_dir).master().withColumn("g", strip_unicode("neighbourhood_cleansed"))
-    sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("size"))
-    kept_groups = sizes.filter(F.col("size") > min_size)
-    counts = sizes.agg(F.count_if(F.col("size") > min_size).alias("kept"),
-                       F.count_if(F.col("size") <= min_size).alias("excluded")).first()
-    vals = (m.join(kept_groups.select("g"), "g", "left_semi")
-            .filter(F.col("price_clean").isNotNull()).select("g", F.col("price_clean").alias("x")))
+def kruskal_wallis(vals: DataFrame):
+    """``(N, levene_w, levene_p, H, df, p, epsilon²)`` for groups ``g`` of values ``x``."""
     per_group, tie = rank_sums(vals, "x", "g")
     groups = per_group.collect()
     tie_row = tie.first()
@@ -177,6 +170,19 @@ def hypothesis_neighbourhood_price(spark: SparkSession, tables_dir: str, min_siz
         p = chi2_sf(h, dfree)
         eps = h / (n - 1)
         w, wp = levene_from_parts(levene_parts(vals).collect())
+    return n, w, wp, h, dfree, p, eps
+
+
+def hypothesis_neighbourhood_price(spark: SparkSession, tables_dir: str, min_size: int = 20) -> DataFrame:
+    """Do prices differ across neighbourhoods with more than 20 listings (Levene, Kruskal–Wallis)?"""
+    m = snapshot(spark, tables_dir).master().withColumn("g", strip_unicode("neighbourhood_cleansed"))
+    sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("size"))
+    kept_groups = sizes.filter(F.col("size") > min_size)
+    counts = sizes.agg(F.count_if(F.col("size") > min_size).alias("kept"),
+                       F.count_if(F.col("size") <= min_size).alias("excluded")).first()
+    vals = (m.join(kept_groups.select("g"), "g", "left_semi")
+            .filter(F.col("price_clean").isNotNull()).select("g", F.col("price_clean").alias("x")))
+    n, w, wp, h, dfree, p, eps = kruskal_wallis(vals)
     return spark.createDataFrame(
         [(int(counts["kept"]), int(counts["excluded"]), n, w, wp, h, dfree, p, eps)],
         "n_groups_kept bigint, n_groups_excluded bigint, n_values bigint, levene_w double, levene_p double, "
