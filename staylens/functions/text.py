@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # Unicode white space: ASCII space and controls, file separators, NEL,
 # no-break space, the U+2000 block, line and paragraph separators,
 # narrow no-break space, medium mathematical space and ideographic space.
-_WS = (r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-       r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+UNICODE_WHITESPACE = (" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+                      + "".join(chr(c) for c in range(0x2000, 0x200B))
+                      + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c) -> Column:
@@ -17,8 +18,9 @@ def _col(c) -> Column:
 
 
 def strip_unicode(c) -> Column:
-    """Remove leading and trailing Unicode white space (``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), f"^{_WS}+|{_WS}+$", "")
+    """Remove leading and trailing Unicode white space (plain ``trim`` only
+    removes spaces); a set-of-characters trim, no regular expression."""
+    return F.trim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def clean_category(c, missing: str = "Unknown") -> Column:
@@ -43,8 +45,10 @@ def parse_iso_date(c) -> Column:
     ignored, surrounding white space trimmed); anything else gives null.
     Impossible days such as 2019-02-29 give null."""
     s = strip_unicode(c)
-    shaped = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$")
-    return F.when(shaped, F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
+    head = F.substring(s, 1, 10)
+    tail_ok = (F.length(s) == 10) | F.substring(s, 11, 1).isin("T", " ")
+    shaped = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & tail_ok
+    return F.when(shaped, F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def tf_to_bool(c) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -10,12 +10,34 @@ def latest_per_id(listings: DataFrame, key: str = "id", order_col: str = "last_s
     """Collapse exact copies and keep the latest ``last_scraped`` row of each id.
 
     Rows of one id that differ but share a ``last_scraped`` are ordered by
-    every other column, so the choice does not depend on file or partition
-    order.  The window shuffles on ``id`` only; repeated ids are rare, so
+    their price text, then yearly availability (the fields a re-scrape
+    changes), then a hash of the whole row, so the choice depends only on
+    row content, not on file or partition order, and the sort key stays
+    narrow.
+    The window shuffles on ``id`` only; repeated ids are rare, so
     partitions stay balanced.
     """
-    others = [c for c in listings.columns if c not in (key, order_col)]
-    w = Window.partitionBy(key).orderBy(
-        F.col(order_col).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in others])
-    return (listings.withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") == 1).drop("_rn"))
+    ties = [F.col(c).asc_nulls_first() for c in ("price", "availability_365") if c in listings.columns]
+    w = Window.partitionBy(key).orderBy(F.col(order_col).desc_nulls_last(), *ties, F.col("_row_hash"))
+    return (listings.withColumn("_row_hash", row_hash(listings))
+            .withColumn("_rn", F.row_number().over(w))
+            .filter(F.col("_rn") == 1).drop("_rn", "_row_hash"))
+
+
+def row_hash(df: DataFrame) -> Column:
+    """A 64-bit hash of every column of the row."""
+    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def drop_exact_copies(df: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of ``df`` with identical rows counted once.
+
+    Whole rows are compared by two independent hashes (96 bits) computed
+    where the rows are read, so the shuffle carries only the kept columns
+    and the hashes rather than wide text such as review comments; a false
+    match needs two different rows with equal kept columns to collide in
+    both hashes.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    keyed = df.select(*keep, F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
+    return keyed.distinct().drop("_h1", "_h2")

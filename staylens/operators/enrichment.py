@@ -2,7 +2,8 @@
 
 Both facts are reduced to listing grain before the join (aggregate before
 join): the calendar and reviews are far larger than the listing table.
-Exact repeated rows count once.  A hot listing (one listing may hold a
+Exact repeated rows count once; they are found by hashes of the whole
+row, so review text is hashed where it is read and never shuffled.  A hot listing (one listing may hold a
 large share of all reviews) only feeds a partial aggregate per task, so no
 task receives its rows whole.
 """
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from staylens.config import DEFAULT_CONFIG, MarketConfig
 from staylens.functions.text import parse_iso_date
+from staylens.operators.dedup import drop_exact_copies
 
 
 def calendar_metrics(calendar: DataFrame) -> DataFrame:
     """Per listing: ``total_nights``, ``booked_nights`` (available = 'f': booked
     or blocked) and ``occupancy_rate``; null availability counts in the total."""
-    return (calendar.dropDuplicates()
+    return (drop_exact_copies(calendar, ["listing_id", "available"])
             .groupBy("listing_id")
             .agg(F.count(F.lit(1)).alias("total_nights"),
                  F.count_if(F.col("available") == "f").alias("booked_nights"))
@@ -29,7 +31,7 @@ def calendar_metrics(calendar: DataFrame) -> DataFrame:
 def review_metrics(reviews: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per listing: review count, first and last review date, days since the last."""
     d = parse_iso_date("date")
-    return (reviews.dropDuplicates()
+    return (drop_exact_copies(reviews, ["listing_id", "date"])
             .groupBy("listing_id")
             .agg(F.count(F.lit(1)).alias("review_count_computed"),
                  F.min(d).alias("first_review_date_computed"),

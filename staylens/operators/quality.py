@@ -44,8 +44,18 @@ def profile_columns(df: DataFrame, table_name: str, approximate: bool = False,
             col = F.when(col == 0, F.lit(0.0)).otherwise(col)
         return col
 
+    def cell(c: str) -> Column:
+        # Text longer than 32 bytes is compared by its length and two
+        # independent hashes, so long free text is never shuffled.
+        v = norm(c).cast("string")
+        if isinstance(df.schema[c].dataType, T.StringType):
+            v = F.when(F.octet_length(v) > 32, F.concat_ws(
+                ":", F.lit("#"), F.octet_length(v).cast("string"), F.xxhash64(v).cast("string"),
+                F.hash(v).cast("string"))).otherwise(v)
+        return v
+
     cells = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i + 1).alias("pos"), norm(c).cast("string").alias("v"))
+        F.struct(F.lit(i + 1).alias("pos"), cell(c).alias("v"))
         for i, c in enumerate(cols)])).alias("cell")).select("cell.pos", "cell.v").filter(
         F.col("v").isNotNull())
 

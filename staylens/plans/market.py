@@ -196,11 +196,14 @@ def monthly_counts(dates: DataFrame, col: str = "d") -> DataFrame:
     """Rows per month of ``col`` on a consecutive month spine (one row per month)."""
     months = dates.groupBy(F.trunc(col, "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("n_reviews"))
-    spine = months.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).filter(
-        F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
-    return (spine.join(months, "month_start", "left")
-            .select("month_start", F.coalesce("n_reviews", F.lit(0)).cast("bigint").alias("n_reviews"))
+    # One row per calendar month seen (bounded by the time span, not by the
+    # row count) is gathered into a map, so the spine needs no second scan.
+    gathered = months.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"),
+                          F.map_from_entries(F.collect_list(F.struct("month_start", "n_reviews"))).alias("m"))
+    return (gathered.filter(F.col("lo").isNotNull())
+            .select("m", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+            .select("month_start", F.coalesce(F.element_at("m", F.col("month_start")), F.lit(0))
+                    .cast("bigint").alias("n_reviews"))
             .orderBy("month_start"))
 
 
