@@ -1,0 +1,149 @@
+"""Exact interventional Shapley values for MLlib tree ensembles.
+
+For one row ``x``, one background row ``z`` and one leaf of value ``v``:
+group the leaf's path conditions by feature into intervals; a feature is
+*satisfied* by a row when the row's value lies in its interval.  If some
+path feature is satisfied by neither row the hybrid never reaches the leaf.
+Otherwise let ``A`` be the path features only ``x`` satisfies (``a`` of
+them) and ``B`` those only ``z`` satisfies (``b``).  Each feature of ``A``
+gains ``v·(a-1)!·b!/(a+b)!`` and each of ``B`` loses ``v·a!·(b-1)!/(a+b)!``
+(Lundberg et al., 2020).  The values sum to ``f(x) - f(z)``.
+
+With the failing features of each row coded as a bitmask per leaf, the
+pair's terms depend only on the two masks, so the background is reduced to
+counts per distinct mask and each leaf costs one small matrix product per
+batch of rows.  The trees (bounded by depth and count) and the background
+(at most 100 rows) are broadcast; Spark partitions the rows.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+_FACT = np.array([math.factorial(i) for i in range(64)], dtype="float64")
+
+
+@dataclass
+class Leaf:
+    feats: np.ndarray   # path features, distinct
+    lo: np.ndarray      # value must be > lo
+    hi: np.ndarray      # value must be <= hi
+    value: float        # leaf value times the tree's weight in the ensemble
+
+
+def leaves_from_nodes(nodes: pd.DataFrame, weight: float) -> list[Leaf]:
+    """Leaves of one tree from MLlib's saved node table (``id``, ``prediction``,
+    ``leftChild``, ``rightChild``, ``featureIndex``, ``threshold``)."""
+    by_id = {int(r.id): r for r in nodes.itertuples(index=False)}
+    out: list[Leaf] = []
+    stack = [(0, {})]
+    while stack:
+        nid, bounds = stack.pop()
+        node = by_id[nid]
+        if int(node.leftChild) < 0:
+            feats = np.array(sorted(bounds), dtype="int64")
+            lo = np.array([bounds[f][0] for f in feats], dtype="float64")
+            hi = np.array([bounds[f][1] for f in feats], dtype="float64")
+            out.append(Leaf(feats, lo, hi, float(node.prediction) * weight))
+            continue
+        f, t = int(node.featureIndex), float(node.threshold)
+        lo, hi = bounds.get(f, (-np.inf, np.inf))
+        left = dict(bounds)
+        left[f] = (lo, min(hi, t))
+        right = dict(bounds)
+        right[f] = (max(lo, t), hi)
+        stack.append((int(node.leftChild), left))
+        stack.append((int(node.rightChild), right))
+    return out
+
+
+def _fail_masks(x: np.ndarray, leaf: Leaf) -> np.ndarray:
+    if len(leaf.feats) == 0:
+        return np.zeros(len(x), dtype="int64")
+    v = x[:, leaf.feats]
+    fail = ~((v > leaf.lo) & (v <= leaf.hi))
+    return fail.astype("int64") @ (np.int64(1) << np.arange(len(leaf.feats), dtype="int64"))
+
+
+def _bits(masks: np.ndarray, m: int) -> np.ndarray:
+    return ((masks[:, None] >> np.arange(m, dtype="int64")[None, :]) & 1).astype("float64")
+
+
+def predict(x: np.ndarray, leaves: list[Leaf]) -> np.ndarray:
+    out = np.zeros(len(x))
+    for leaf in leaves:
+        out += leaf.value * (_fail_masks(x, leaf) == 0)
+    return out
+
+
+def shap_values(x: np.ndarray, background: np.ndarray, leaves: list[Leaf], n_features: int) -> np.ndarray:
+    """Shapley values, shape ``(rows, n_features)``, averaged over the background."""
+    phi = np.zeros((len(x), n_features))
+    nb = len(background)
+    for leaf in leaves:
+        m = len(leaf.feats)
+        if m == 0:
+            continue
+        fz, cz = np.unique(_fail_masks(background, leaf), return_counts=True)
+        fx_all = _fail_masks(x, leaf)
+        fx, inv = np.unique(fx_all, return_inverse=True)
+        valid = (fx[:, None] & fz[None, :]) == 0
+        if not valid.any():
+            continue
+        bz = _bits(fz, m)
+        bx = _bits(fx, m)
+        a = bz.sum(1).astype(int)
+        b = bx.sum(1).astype(int)
+        ab = a[None, :] + b[:, None]
+        gain = np.where(a[None, :] >= 1, _FACT[np.maximum(a - 1, 0)][None, :] * _FACT[b][:, None], 0.0) / _FACT[ab]
+        loss = np.where(b[:, None] >= 1, _FACT[a][None, :] * _FACT[np.maximum(b - 1, 0)][:, None], 0.0) / _FACT[ab]
+        wv = valid * cz[None, :]
+        plus = (wv * gain) @ bz
+        minus = (wv * loss).sum(1)[:, None] * bx
+        contrib = (leaf.value / nb) * (plus - minus)
+        phi[:, leaf.feats] += contrib[inv]
+    return phi
+
+
+SHAP_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("feature", T.StringType()),
+    T.StructField("shap_value", T.DoubleType()),
+    T.StructField("prediction", T.DoubleType()),
+])
+
+
+def shap_table(rows: DataFrame, leaves: list[Leaf], background: np.ndarray, names: list[str]) -> DataFrame:
+    """``(id, feature, shap_value, prediction)`` for every row of ``rows`` (``id``, ``x``).
+
+    The trees travel as plain arrays in one broadcast, so executors need
+    only NumPy and pandas to rebuild them.
+    """
+    sc = rows.sparkSession.sparkContext
+    plain = [(lf.feats, lf.lo, lf.hi, lf.value) for lf in leaves]
+    shared = sc.broadcast((plain, background, list(names)))
+
+    def per_batch(batches):
+        raw, bg, nm = shared.value
+        lv = [Leaf(f, lo, hi, v) for f, lo, hi, v in raw]
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf["x"].to_numpy()).astype("float64")
+            phi = shap_values(x, bg, lv, len(nm))
+            pred = predict(x, lv)
+            k = len(nm)
+            yield pd.DataFrame({
+                "id": np.repeat(pdf["id"].to_numpy(dtype="int64"), k),
+                "feature": np.tile(np.array(nm, dtype=object), len(pdf)),
+                "shap_value": phi.ravel(),
+                "prediction": np.repeat(pred, k),
+            })
+
+    return rows.select("id", "x").mapInPandas(per_batch, SHAP_SCHEMA)

@@ -164,3 +164,52 @@ def ridge_top_coefficients(spark: SparkSession, tables_dir: str, k: int = 10) ->
     order = [F.abs("coefficient").desc(), F.col("feature").asc()]
     return (df.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)).cast("int"))
             .filter(F.col("rank_no") <= k).select("rank_no", "feature", "coefficient").orderBy("rank_no"))
+
+
+def _ensemble_leaves(spark: SparkSession, model, kind: str):
+    """Leaves of every tree with its ensemble weight, read from the model's saved node table."""
+    from staylens.operators.shap import leaves_from_nodes
+    from staylens.session import scratch_path
+    path = scratch_path(spark, "tree-model")
+    model.write().overwrite().save(path)
+    nodes = (spark.read.parquet(f"{path}/data")
+             .select("treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
+                     F.col("nodeData.split.featureIndex").alias("featureIndex"),
+                     F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold"))
+             .toPandas())
+    weights = list(model.treeWeights)
+    scale = 1.0 / len(weights) if kind == "forest" else 1.0
+    leaves = []
+    for tree_id, part in nodes.groupby("treeID"):
+        leaves += leaves_from_nodes(part, weights[int(tree_id)] * scale)
+    return leaves
+
+
+def tree_shap_importance(spark: SparkSession, tables_dir: str, background_rows: int = 100,
+                         seed: int = 42) -> DataFrame:
+    """Refit the better tree model on all feature rows and attribute every
+    prediction to the features with exact interventional Shapley values
+    against a seeded background of at most 100 rows; rank features by mean
+    absolute value."""
+    import numpy as np
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+
+    from staylens.operators.shap import predict, shap_table
+
+    kind = best_model_key(spark, tables_dir, trees_only=True)
+    rows, names = design(spark, tables_dir)
+    est = RandomForestRegressor(**FOREST_PARAMS) if kind == "forest" else GBTRegressor(**BOOSTED_PARAMS)
+    model = est.fit(rows.select("label", array_to_vector("x").alias("features")))
+    leaves = _ensemble_leaves(spark, model, kind)
+    picked = (rows.orderBy(F.xxhash64(F.col("id"), F.lit(seed)), "id").limit(background_rows)
+              .select("x").collect())
+    background = np.array([r["x"] for r in picked], dtype="float64").reshape(len(picked), len(names))
+    base = float(predict(background, leaves).mean()) if len(picked) else 0.0
+    values = shap_table(rows, leaves, background, names)
+    values = materialize(values.withColumn("base_value", F.lit(base)))
+    importance = values.groupBy("feature").agg(F.avg(F.abs("shap_value")).alias("_imp"))
+    ranked = importance.withColumn("importance_rank", F.row_number().over(
+        Window.orderBy(F.col("_imp").desc(), F.col("feature").asc())).cast("int")).drop("_imp")
+    return (values.join(F.broadcast(ranked), "feature")
+            .select("id", "feature", "shap_value", "base_value", "prediction", "importance_rank"))
