@@ -143,11 +143,19 @@ def tree_cv(rows: DataFrame, make_estimator, folds: int = 5, parallelism: int =
 
 
 def error_metrics(pred: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """MAE, median AE, RMSE and MAPE in price units (after ``expm1``), pooled."""
+    """MAE, median AE, RMSE and MAPE in price units (after ``expm1``), pooled.
+
+    The median absolute error is exact, from the two-pass quantile, so no
+    task holds all errors.
+    """
+    from staylens.operators.quantiles import exact_percentiles
+    by = list(group or [])
     actual = F.expm1("label")
     p = F.expm1("predicted")
-    e = pred.select(*(group or []), (actual - p).alias("err"), actual.alias("actual"))
-    aggs = [F.avg(F.abs("err")).alias("mae"), F.median(F.abs("err")).alias("median_ae"),
-            F.sqrt(F.avg(F.col("err") * F.col("err"))).alias("rmse"),
-            (F.lit(100.0) * F.avg(F.abs("err") / F.col("actual"))).alias("mape")]
-    return e.groupBy(*(group or [])).agg(*aggs) if group else e.agg(*aggs)
+    e = pred.select(*by, (actual - p).alias("err"), actual.alias("actual")).withColumn("ae", F.abs("err"))
+    aggs = [F.avg("ae").alias("mae"), F.sqrt(F.avg(F.col("err") * F.col("err"))).alias("rmse"),
+            (F.lit(100.0) * F.avg(F.col("ae") / F.col("actual"))).alias("mape")]
+    base = e.groupBy(*by).agg(*aggs) if by else e.agg(*aggs)
+    med = exact_percentiles(e, "ae", [0.5], by).select(*by, F.col("q0").alias("median_ae"))
+    joined = base.join(med, by) if by else base.crossJoin(med)
+    return joined.select(*by, "mae", "median_ae", "rmse", "mape")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.numeric import widen_constant_range
+from staylens.operators.quantiles import exact_percentiles
 from staylens.plans.market import with_host_segment
 from staylens.plans.snapshot import snapshot
 
@@ -61,11 +62,9 @@ def value_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: n, exact quartiles, and whiskers at the furthest values within 1.5 IQR."""
-    v = df.filter(F.col(value).isNotNull()).select(F.col(group).alias("g"), F.col(value).alias("v"))
-    q = v.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    q = q.select("g", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    v = df.filter(F.col(value).isNotNull()).select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
+    q = exact_percentiles(v, "v", [0.25, 0.5, 0.75], ["g"]).select(
+        "g", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     wh = (v.join(q, "g")
           .groupBy("g").agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.numeric import round_half_even_scaled
 from staylens.functions.text import host_segment, parse_iso_date, strip_unicode
+from staylens.operators.quantiles import exact_percentiles
 from staylens.plans.snapshot import snapshot
 
 # Numeric columns described by the summary table.
@@ -34,8 +35,9 @@ def _r2(c):
 def numeric_column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of ten columns (2 dp).
 
-    The table is unpivoted to ``(column, value)`` and aggregated per column
-    in one pass; ``percentile`` is exact.
+    The table is unpivoted to ``(column, value)`` and aggregated per column;
+    quartiles are exact, from the two-pass quantile (no task holds a
+    column's values).
     """
     m = _master(spark, tables_dir)
     long = m.select(F.explode(F.array(*[
@@ -45,14 +47,13 @@ def numeric_column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   "column_name string, pos int")
     agg = (long.groupBy("column_name")
            .agg(F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-                F.min("v").alias("min"),
-                F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-                F.max("v").alias("max")))
-    return (F.broadcast(names).join(agg, "column_name", "left").orderBy("pos").select(
-        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), _r2("mean").alias("mean"),
-        _r2(F.when(F.col("n") >= 2, F.col("std"))).alias("std"), _r2("min").alias("min"),
-        _r2(F.col("q")[0]).alias("q25"), _r2(F.col("q")[1]).alias("q50"),
-        _r2(F.col("q")[2]).alias("q75"), _r2("max").alias("max")))
+                F.min("v").alias("min"), F.max("v").alias("max")))
+    quart = exact_percentiles(long, "v", [0.25, 0.5, 0.75], ["column_name"]).drop("n")
+    return (F.broadcast(names).join(agg, "column_name", "left").join(quart, "column_name", "left")
+            .orderBy("pos").select(
+                "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), _r2("mean").alias("mean"),
+                _r2(F.when(F.col("n") >= 2, F.col("std"))).alias("std"), _r2("min").alias("min"),
+                _r2("q0").alias("q25"), _r2("q1").alias("q50"), _r2("q2").alias("q75"), _r2("max").alias("max")))
 
 
 def host_sizes(master: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.operators.quantiles import exact_percentiles
 from staylens.plans.regression import OLS_NUMERIC
 from staylens.plans.snapshot import snapshot
 from staylens.plans.stats import hash_uniform, poisson1
+from staylens.session import materialize
 
 TREND_PREDICTORS = ["distance_from_centre_km", "host_tenure_years"]
 
@@ -63,58 +65,91 @@ def _tricube(d: Column, h: Column) -> Column:
         u < 1.0, F.pow(1.0 - F.pow(u, 3), 3)).otherwise(F.lit(0.0))
 
 
-def lowess_curve(points: DataFrame, frac: float = 2.0 / 3.0, iterations: int = 3) -> DataFrame:
-    """Robust LOWESS evaluated at every distinct ``x`` of ``points`` (columns ``x``, ``y``).
+def _interpolate(x: Column, gx: Column, gy: Column) -> Column:
+    """Linear interpolation of ``x`` in sorted grid arrays ``gx``/``gy`` (clamped at the ends)."""
+    j = F.size(F.filter(gx, lambda g: g <= x))
+    x0, y0 = F.element_at(gx, F.greatest(j, F.lit(1))), F.element_at(gy, F.greatest(j, F.lit(1)))
+    x1 = F.element_at(gx, F.least(j + 1, F.size(gx)))
+    y1 = F.element_at(gy, F.least(j + 1, F.size(gy)))
+    t = F.when(x1 > x0, (x - x0) / (x1 - x0)).otherwise(F.lit(0.0))
+    return y0 + t * (y1 - y0)
 
-    The distinct ``x`` values form the evaluation grid, joined to the rows
-    so that each local fit is a weighted aggregate per grid point.  The
-    bandwidth of a grid point is the ``k``-th smallest distance, found from
-    running counts over (grid point, distance) pairs.  Each robustness pass
-    recomputes residuals at the rows and their median absolute value.
+
+def lowess_curve(points: DataFrame, frac: float = 2.0 / 3.0, iterations: int = 3,
+                 max_grid: int = 1000) -> DataFrame:
+    """Robust LOWESS of ``y`` on ``x`` (Cleveland 1979), one row per distinct ``x``.
+
+    Local fits are evaluated on a grid: every distinct ``x`` when there are
+    at most ``max_grid`` of them (exact), else ``max_grid`` quantile points
+    with linear interpolation between them, as Cleveland's ``delta``
+    shortcut does.  The grid is bounded, so each row is paired with the
+    grid by exploding a broadcast one-row array, and each local fit is a
+    weighted aggregate per grid point with map-side partial aggregation;
+    the work grows linearly with the rows.  The bandwidth at a grid point
+    is the exact ``k``-th smallest distance and the robustness scale the
+    exact median absolute residual, both from the two-pass exact quantile.
     """
-    pts = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
-        F.monotonically_increasing_id().alias("rid"), "x", "y")
-    pts = pts.persist()
-    n = pts.count()
-    k = int(frac * n)
+    spark = points.sparkSession
+    pts = materialize(points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+                      .select(F.monotonically_increasing_id().alias("rid"), "x", "y"))
+    counts = pts.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("x").alias("d")).first()
+    n, n_distinct = counts["n"], counts["d"]
     if n == 0:
-        return pts.sparkSession.createDataFrame([], "x double, fitted double, n_at_x bigint")
-    grid = pts.groupBy(F.col("x").alias("x0")).agg(F.count(F.lit(1)).alias("n_at_x"))
-    # Bandwidth: the k-th smallest |x - x0| over rows (with multiplicity).
-    dist = (pts.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-            .crossJoin(grid.select("x0")).withColumn("d", F.abs(F.col("x") - F.col("x0")))
-            .groupBy("x0", "d").agg(F.sum("c").alias("c")))
-    cum = dist.withColumn("cum", F.sum("c").over(
-        Window.partitionBy("x0").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)))
-    h = cum.filter(F.col("cum") >= k).groupBy("x0").agg(F.min("d").alias("h"))
-    grid = grid.join(h, "x0")
-    pairs = pts.crossJoin(grid.select("x0", "h")).withColumn(
-        "tw", _tricube(F.abs(F.col("x") - F.col("x0")), F.col("h"))).filter(F.col("tw") > 0)
-    robust = pts.select("rid", F.lit(1.0).alias("r"))
+        return spark.createDataFrame([], "x double, fitted double, n_at_x bigint")
+    k = max(int(frac * n), 1)
+    distinct_x = pts.groupBy("x").agg(F.count(F.lit(1)).alias("n_at_x"))
+    exact_grid = n_distinct <= max_grid
+    if exact_grid:
+        grid = distinct_x.select(F.col("x").alias("x0"))
+    else:
+        probs = [i / (max_grid - 1) for i in range(max_grid)]
+        grid = pts.agg(F.percentile_approx("x", probs, 10000).alias("g")).select(
+            F.explode("g").alias("x0")).distinct()
+    grid_row = grid.agg(F.sort_array(F.collect_list("x0")).alias("grid"))
+    pairs = (pts.crossJoin(F.broadcast(grid_row)).select("rid", "x", "y", F.explode("grid").alias("x0"))
+             .withColumn("d", F.abs(F.col("x") - F.col("x0"))))
+    p = (k - 1) / (n - 1) if n > 1 else 0.0
+    bw = exact_percentiles(pairs, "d", [p], ["x0"]).select("x0", F.col("q0").alias("h"))
+    bw = materialize(bw)
+    weighted = pairs.join(F.broadcast(bw), "x0").withColumn("tw", _tricube(F.col("d"), F.col("h")))
+    weighted = weighted.filter(F.col("tw") > 0).select("rid", "x", "y", "x0", "tw")
+    robust = None
     fitted = None
     for it in range(iterations + 1):
-        wts = pairs.join(robust, "rid").withColumn("w", F.col("tw") * F.col("r")).filter(F.col("w") > 0)
+        wts = weighted if robust is None else weighted.join(robust, "rid").withColumn(
+            "tw", F.col("tw") * F.col("r")).filter(F.col("tw") > 0)
         s = wts.groupBy("x0").agg(
-            F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("swx"),
-            F.sum(F.col("w") * F.col("y")).alias("swy"), F.sum(F.col("w") * F.col("x") ** 2).alias("swxx"),
-            F.sum(F.col("w") * F.col("x") * F.col("y")).alias("swxy"))
+            F.sum("tw").alias("sw"), F.sum(F.col("tw") * F.col("x")).alias("swx"),
+            F.sum(F.col("tw") * F.col("y")).alias("swy"), F.sum(F.col("tw") * F.col("x") ** 2).alias("swxx"),
+            F.sum(F.col("tw") * F.col("x") * F.col("y")).alias("swxy"))
         xbar = F.col("swx") / F.col("sw")
         ybar = F.col("swy") / F.col("sw")
         sxx = F.col("swxx") / F.col("sw") - xbar * xbar
         sxy = F.col("swxy") / F.col("sw") - xbar * ybar
         slope = F.when(sxx > 1e-12 * F.greatest(F.lit(1.0), xbar * xbar), sxy / sxx).otherwise(F.lit(0.0))
-        fitted = s.select("x0", (ybar + slope * (F.col("x0") - xbar)).alias("fitted")).persist()
+        fitted = materialize(s.select("x0", (ybar + slope * (F.col("x0") - xbar)).alias("fitted")))
         if it == iterations:
             break
-        resid = pts.join(fitted.withColumnRenamed("x0", "x"), "x").withColumn(
-            "e", F.col("y") - F.col("fitted"))
-        med = resid.agg(F.median(F.abs("e")).alias("s"))
-        robust = (resid.crossJoin(F.broadcast(med)).select(
+        if exact_grid:
+            resid = pts.join(F.broadcast(fitted.withColumnRenamed("x0", "x")), "x")
+        else:
+            arrays = fitted.agg(F.sort_array(F.collect_list(F.struct("x0", "fitted"))).alias("g")).select(
+                F.col("g.x0").alias("gx"), F.col("g.fitted").alias("gy"))
+            resid = pts.crossJoin(F.broadcast(arrays)).withColumn(
+                "fitted", _interpolate(F.col("x"), F.col("gx"), F.col("gy")))
+        resid = resid.select("rid", (F.col("y") - F.col("fitted")).alias("e"))
+        med = exact_percentiles(resid.select(F.abs("e").alias("ae")), "ae", [0.5]).select(F.col("q0").alias("s"))
+        scaled = F.col("e") / (6 * F.col("s"))
+        robust = materialize(resid.crossJoin(F.broadcast(med)).select(
             "rid", F.when(F.col("s") == 0, F.when(F.col("e") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-            .when(F.abs(F.col("e")) < 6 * F.col("s"), F.pow(1 - F.pow(F.col("e") / (6 * F.col("s")), 2), 2))
-            .otherwise(F.lit(0.0)).alias("r"))).persist()
-    out = grid.join(fitted, "x0", "left").select(F.col("x0").alias("x"), "fitted", "n_at_x")
-    return out
+            .when(F.abs(scaled) < 1, F.pow(1 - scaled * scaled, 2)).otherwise(F.lit(0.0)).alias("r")))
+    if exact_grid:
+        return distinct_x.join(F.broadcast(fitted.withColumnRenamed("x0", "x")), "x", "left").select(
+            "x", "fitted", "n_at_x")
+    arrays = fitted.agg(F.sort_array(F.collect_list(F.struct("x0", "fitted"))).alias("g")).select(
+        F.col("g.x0").alias("gx"), F.col("g.fitted").alias("gy"))
+    return distinct_x.crossJoin(F.broadcast(arrays)).select(
+        "x", _interpolate(F.col("x"), F.col("gx"), F.col("gy")).alias("fitted"), "n_at_x")
 
 
 def lowess_price_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
