@@ -43,12 +43,15 @@ def review_metrics(reviews: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> Da
 def enrich_listings(clean: DataFrame, calendar: DataFrame, reviews: DataFrame,
                     cfg: MarketConfig = DEFAULT_CONFIG, revenue: str = "price") -> DataFrame:
     """Attach the metrics.  ``revenue='price'`` gives price × booked nights;
-    ``revenue='nights'`` gives booked nights alone (the coded variant)."""
-    ids = clean.select("id")
-    cal = calendar_metrics(calendar.join(ids.withColumnRenamed("id", "listing_id"),
-                                         "listing_id", "left_semi"))
-    rev = review_metrics(reviews.join(ids.withColumnRenamed("id", "listing_id"),
-                                      "listing_id", "left_semi"), cfg)
+    ``revenue='nights'`` gives booked nights alone (the coded variant).
+
+    The facts are aggregated to one row per listing first, over narrow
+    columns and hashes, and only those rows meet the listings in a left
+    join, so metrics of listings missing from ``clean`` are simply not
+    picked up and no fact row is shuffled whole.
+    """
+    cal = calendar_metrics(calendar)
+    rev = review_metrics(reviews, cfg)
     out = (clean
            .join(cal.withColumnRenamed("listing_id", "id"), "id", "left")
            .join(rev.withColumnRenamed("listing_id", "id"), "id", "left")
