@@ -242,3 +242,36 @@ def date_parse_loss(df: DataFrame, columns: list[str] = DATE_COLUMNS) -> DataFra
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def stage_audit(raw: DataFrame, clean: DataFrame, rejected: DataFrame, master: DataFrame,
+                features: DataFrame) -> DataFrame:
+    """``(stage, metric, value)`` counters of one run of the listing stages."""
+
+    def rows(df, stage, pairs):
+        return df.select(F.explode(F.array(*[
+            F.struct(F.lit(stage).alias("stage"), F.lit(name).alias("metric"), expr.cast("bigint").alias("value"))
+            for name, expr in pairs])).alias("x")).select("x.*")
+
+    raw_counts = raw.agg(F.count(F.lit(1)).alias("a"), F.count_distinct("id").alias("b"))
+    clean_counts = clean.agg(
+        F.count(F.lit(1)).alias("a"), F.count_if("coord_outside_expected_bbox").alias("b"),
+        F.count_if("is_potential_duplicate").alias("c"), F.count_if("price_is_outlier").alias("d"))
+    rej = rejected.agg(F.count(F.lit(1)).alias("r"))
+    master_counts = master.agg(
+        F.count_if(F.col("total_nights").isNull()).alias("a"),
+        F.count_if(F.col("review_count_computed") == 0).alias("b"),
+        F.count_if(F.col("host_tenure_years").isNull()).alias("c"),
+        F.count_distinct("neighbourhood_cleansed").alias("d"),
+        F.count(F.lit(1)).alias("e"))
+    n_feat = features.agg(F.count(F.lit(1)).alias("f"))
+    return (rows(raw_counts, "raw", [("n_rows", F.col("a")), ("n_ids", F.col("b"))])
+            .unionByName(rows(clean_counts.crossJoin(rej), "clean", [
+                ("n_kept", F.col("a")), ("n_rejected", F.col("r")), ("n_outside_bbox", F.col("b")),
+                ("n_potential_duplicate", F.col("c")), ("n_price_outlier", F.col("d"))]))
+            .unionByName(rows(master_counts, "enrich", [("n_no_calendar", F.col("a")),
+                                                        ("n_no_reviews", F.col("b"))]))
+            .unionByName(rows(master_counts, "master", [("n_no_tenure", F.col("c")),
+                                                        ("n_neighbourhoods", F.col("d"))]))
+            .unionByName(rows(master_counts.crossJoin(n_feat), "features", [
+                ("n_rows", F.col("f")), ("n_dropped", F.col("e") - F.col("f"))])))

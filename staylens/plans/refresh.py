@@ -3,8 +3,9 @@
 Stages run in order and each reads the previous stage's *written* table,
 so a rerun after a stop picks up from disk.  A stage is redone when its
 output is missing or older than any of its inputs; every output is
-overwritten whole (never appended).  The run writes the stage audit and
-the key audit, and fails if a primary key is violated.
+overwritten whole (never appended).  The run writes the stage audit
+(``stage_audit``) and the key audit (``key_audit``), and fails if a
+primary key is violated.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from staylens.config import DEFAULT_CONFIG, MarketConfig
 from staylens.operators.cleaning import clean_listings
 from staylens.operators.dedup import latest_per_id
 from staylens.operators.enrichment import enrich_listings
+from staylens.operators.features import build_price_features
 from staylens.operators.master import build_master
+from staylens.operators.quality import stage_audit
 from staylens.operators.warehouse import build_star_schema, key_audit
 from staylens.session import checkpoint_dir
 from staylens.sources.raw import empty_raw, load_raw, table_path
@@ -103,6 +106,10 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str, out_dir: str,
             store.write(name, star[name])
 
     # Audits.
+    master = store.read("listings_master")
+    store.write("stage_audit", stage_audit(
+        store.read("landed_listings"), store.read("listings_clean"), store.read("rejected_rows"), master,
+        build_price_features(master, cfg.top_neighbourhoods)))
     star_written = {name: store.read(name) for name in STAR_TABLES}
     audit = key_audit(star_written)
     store.write("key_audit", audit)
