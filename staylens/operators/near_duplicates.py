@@ -7,7 +7,7 @@ Obershelp) matching ratio.  Pairs are blocked on (host, 4-decimal latitude,
 threshold are scored: the ratio 2M/(|a|+|b|) needs M matching characters, so
 the names must share at least ``c·|s|`` characters (``c = t/(2-t)``) of
 their character multisets.  A prefix filter over characters ordered from
-rarest to commonest finds exactly the pairs meeting that bound without
+rarest to commonest finds every pair meeting that bound without
 enumerating every pair of a large block; the exact ratio is then computed
 on those candidates only.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 import difflib
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -45,45 +45,65 @@ def block_keys(listings: DataFrame) -> DataFrame:
             .withColumn("_lon_cell", printf_cell("longitude", 4)))
 
 
-def _prefix_tokens(threshold: float) -> Column:
-    """The prefix of a name's character tokens that any qualifying partner must meet.
+def _name_tokens(threshold: float) -> tuple[Column, Column, Column]:
+    """``(tokens, length, need)`` of a name.
 
     A token is a code point with its occurrence number (so a multiset of
-    characters becomes a set).  Tokens are ordered by a fixed hash, the
-    same for every name; a pair whose multisets share at least ``need``
-    tokens must share a token within the first ``len - need + 1`` of each
-    side (the prefix-filter principle).  The empty name has one token of its
-    own.  Everything is computed per row with array functions, no shuffle.
+    characters becomes a set); the empty name has one token of its own.
+    ``need`` is the least number of shared tokens a partner must have:
+    a ratio ``2M/(|a|+|b|) ≥ t`` needs ``M ≥ c·|s|`` matching characters,
+    ``c = t/(2-t)``, and matching characters are shared tokens.
     """
     c = threshold / (2.0 - threshold)
     chars = "regexp_extract_all(name, '(?s)(.)', 1)"
-    tokens = (f"transform({chars}, (ch, i) -> concat(ch, '#', "
-              f"size(filter(slice({chars}, 1, i + 1), x -> x = ch))))")
-    ordered = f"array_sort(transform({tokens}, t -> struct(xxhash64(t) AS h, t AS t)))"
-    need = f"greatest(floor(size({chars}) * {c - 1e-9!r}), 1)"
-    prefix = (f"CASE WHEN size({chars}) = 0 THEN array('') ELSE "
-              f"transform(slice({ordered}, 1, size({chars}) - {need} + 1), s -> s.t) END")
-    return F.expr(prefix)
+    tokens = F.expr(f"CASE WHEN size({chars}) = 0 THEN array('') ELSE transform({chars}, (ch, i) -> "
+                    f"concat(ch, '#', size(filter(slice({chars}, 1, i + 1), x -> x = ch)))) END")
+    length = F.expr(f"size({chars})")
+    need = F.greatest(F.floor(length * F.lit(c - 1e-9)), F.lit(1))
+    return tokens, length, need
 
 
 def _candidate_pairs(named: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs of one block sharing a prefix token, with their names."""
-    exploded = (named
-                .withColumn("_len", F.size(F.regexp_extract_all(F.col("name"), F.lit("(?s)(.)"), 1)))
-                .select("id", "host_id", "_lat_cell", "_lon_cell", "name", "_len",
-                        F.explode(_prefix_tokens(threshold)).alias("_tok")))
-    a = exploded.alias("a")
-    b = exploded.alias("b")
+    """Distinct pairs of one block sharing a prefix token, with their names.
+
+    Prefix filtering: with the tokens of every name in one global order,
+    two names sharing at least ``need`` tokens share one among the first
+    ``len - need + 1`` tokens of each.  The order is rarest first (by how
+    many names hold the token), so prefixes hold rare characters and
+    unrelated names in a large block seldom meet; the token counts are one
+    row per distinct token.
+    """
+    tokens, length, need = _name_tokens(threshold)
+    base = named.select("id", "host_id", "_lat_cell", "_lon_cell", "name",
+                        length.alias("_len"), need.alias("_need"), tokens.alias("_toks"))
+    tok = base.select("id", "host_id", "_lat_cell", "_lon_cell", "name", "_len", "_need",
+                      F.explode("_toks").alias("_tok"))
+    freq = tok.groupBy("_tok").agg(F.count(F.lit(1)).alias("_f"))
+    order = Window.partitionBy("id").orderBy("_f", "_tok")
+    prefix = (tok.join(freq, "_tok")
+              .withColumn("_r", F.row_number().over(order))
+              .filter(F.col("_r") <= F.greatest(F.col("_len"), F.lit(1)) - F.col("_need") + 1)
+              .drop("_r", "_f", "_need")
+              .join(base.select("id", "_toks"), "id"))
+    a = prefix.alias("a")
+    b = prefix.alias("b")
     keys = ["host_id", "_lat_cell", "_lon_cell", "_tok"]
     joined = a.join(b, [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys])
     lo, hi = F.least("a._len", "b._len"), F.greatest("a._len", "b._len")
     # Length bound: 2·min/(|a|+|b|) must reach the threshold.
     fits = (F.lit(2.0) * lo >= F.lit(threshold - 1e-12) * (lo + hi)) | (hi == 0)
+    # Exact multiset bound, checked JVM-side before any ratio is computed:
+    # the names must share at least t/2·(|a|+|b|) characters.
     return (joined.filter((F.col("a.id") < F.col("b.id")) & fits)
             .select(F.col("a.host_id").alias("host_id"),
                     F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"),
-                    F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"))
-            .dropDuplicates(["id_a", "id_b"]))
+                    F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"),
+                    F.col("a._toks").alias("toks_a"), F.col("b._toks").alias("toks_b"),
+                    F.col("a._len").alias("len_a"), F.col("b._len").alias("len_b"))
+            .dropDuplicates(["id_a", "id_b"])
+            .filter(F.size(F.array_intersect("toks_a", "toks_b"))
+                    >= F.ceil(F.lit(threshold / 2.0 - 1e-12) * (F.col("len_a") + F.col("len_b"))))
+            .drop("toks_a", "toks_b", "len_a", "len_b"))
 
 
 def near_duplicate_pairs(listings: DataFrame, threshold: float = 0.9) -> DataFrame:

@@ -108,3 +108,20 @@ def test_ridge_matches_numpy(spark):
     want[live] = ws / sd[live]
     assert np.allclose(w, want, rtol=1e-9) and w[3] == 0.0
     assert math.isclose(b0, y.mean() - mu @ want, rel_tol=1e-9)
+
+
+def test_hot_block_is_not_expanded_into_all_pairs(spark):
+    """One host at one address with 1,500 unrelated made-up names: few candidate pairs."""
+    from staylens.operators.near_duplicates import _candidate_pairs, block_keys
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(rng.choice(letters) for _ in range(rng.randint(3, 9))) for _ in range(3000)]
+    rows = [(i, 1, 55.95, -3.19, " ".join(rng.sample(words, 4))) for i in range(1500)]
+    rows += [(2000 + i, 1, 55.95, -3.19, f"Serviced apartment no. {i}") for i in range(10)]
+    named = block_keys(_listings(spark, rows)).select("id", "host_id", "_lat_cell", "_lon_cell", "name")
+    cands = _candidate_pairs(named, 0.9)
+    assert cands.count() < 0.01 * len(rows) * (len(rows) - 1) / 2
+    got = {(r["id_a"], r["id_b"]) for r in cands.filter("id_a >= 2000").collect()}
+    assert {(2000 + i, 2000 + j) for i in range(10) for j in range(i + 1, 10)
+            if difflib.SequenceMatcher(None, f"Serviced apartment no. {i}",
+                                       f"Serviced apartment no. {j}").ratio() >= 0.9} <= got
