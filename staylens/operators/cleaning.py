@@ -51,26 +51,37 @@ def split_on_price(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, rejected
 
 
+def date_columns(df: DataFrame, columns: list[str] = DATE_COLUMNS) -> dict:
+    """Parsed ``host_since``, ``first_review``, ``last_review`` where present."""
+    return {c: parse_iso_date(c) for c in columns if c in df.columns}
+
+
+def categorical_columns() -> dict:
+    return {"room_type": clean_category("room_type"),
+            "neighbourhood_cleansed": clean_category("neighbourhood_cleansed"),
+            "property_type_group": property_type_group("property_type")}
+
+
+def coordinate_columns(cfg: MarketConfig = DEFAULT_CONFIG) -> dict:
+    """Coordinates rounded to 5 decimals, and the box flag on the rounded values
+    (bounds inclusive; null is outside)."""
+    lat = round_half_even_scaled("latitude", 5)
+    lon = round_half_even_scaled("longitude", 5)
+    inside = lat.between(cfg.lat_min, cfg.lat_max) & lon.between(cfg.lon_min, cfg.lon_max)
+    return {"latitude": lat, "longitude": lon, "coord_outside_expected_bbox": ~F.coalesce(inside, F.lit(False))}
+
+
 def parse_dates(df: DataFrame, columns: list[str] = DATE_COLUMNS) -> DataFrame:
-    for c in columns:
-        if c in df.columns:
-            df = df.withColumn(c, parse_iso_date(c))
-    return df
+    return df.withColumns(date_columns(df, columns))
 
 
 def standardize_categoricals(df: DataFrame) -> DataFrame:
-    return (df.withColumn("room_type", clean_category("room_type"))
-            .withColumn("neighbourhood_cleansed", clean_category("neighbourhood_cleansed"))
-            .withColumn("property_type_group", property_type_group("property_type")))
+    return df.withColumns(categorical_columns())
 
 
 def standardize_coordinates(df: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Round to 5 decimals, then flag rows outside the box (null is outside)."""
-    df = (df.withColumn("latitude", round_half_even_scaled("latitude", 5))
-          .withColumn("longitude", round_half_even_scaled("longitude", 5)))
-    inside = (F.col("latitude").between(cfg.lat_min, cfg.lat_max)
-              & F.col("longitude").between(cfg.lon_min, cfg.lon_max))
-    return df.withColumn("coord_outside_expected_bbox", ~F.coalesce(inside, F.lit(False)))
+    return df.withColumns(coordinate_columns(cfg))
 
 
 def flag_outliers(df: DataFrame) -> DataFrame:
@@ -82,9 +93,8 @@ def flag_outliers(df: DataFrame) -> DataFrame:
     cols = [c for c, _ in OUTLIER_FLAGS]
     fences = iqr_fences(df, cols)
     joined = df.crossJoin(F.broadcast(fences))
-    for c, flag in OUTLIER_FLAGS:
-        joined = joined.withColumn(flag, F.coalesce(outlier_test(c), F.lit(False)))
-    return joined.drop(*fences.columns)
+    flags = {flag: F.coalesce(outlier_test(c), F.lit(False)) for c, flag in OUTLIER_FLAGS}
+    return joined.withColumns(flags).drop(*fences.columns)
 
 
 def clean_listings(deduped: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> CleanResult:
@@ -97,9 +107,8 @@ def clean_listings(deduped: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> Cl
     """
     priced = add_price_clean(deduped)
     kept, rejected = split_on_price(priced)
-    kept = parse_dates(kept)
-    kept = standardize_categoricals(kept)
-    kept = standardize_coordinates(kept, cfg)
+    # One projection for all the per-row rewrites (wide rows re-analysed once).
+    kept = kept.withColumns({**date_columns(kept), **categorical_columns(), **coordinate_columns(cfg)})
     kept = materialize(flag_outliers(kept))
     pairs = near_duplicate_pairs(kept, cfg.near_duplicate_threshold)
     kept = flag_pair_members(kept, pairs)

@@ -54,14 +54,15 @@ def enrich_listings(clean: DataFrame, calendar: DataFrame, reviews: DataFrame,
     rev = review_metrics(reviews, cfg)
     out = (clean
            .join(cal.withColumnRenamed("listing_id", "id"), "id", "left")
-           .join(rev.withColumnRenamed("listing_id", "id"), "id", "left")
-           .withColumn("review_count_computed",
-                       F.coalesce(F.col("review_count_computed"), F.lit(0)).cast("bigint")))
+           .join(rev.withColumnRenamed("listing_id", "id"), "id", "left"))
     if revenue == "nights":
         est = F.col("booked_nights").cast("double")
     else:
         est = F.col("price_clean") * F.col("booked_nights")
-    return out.withColumn("estimated_annual_revenue", est)
+    return out.withColumns({
+        "review_count_computed": F.coalesce(F.col("review_count_computed"), F.lit(0)).cast("bigint"),
+        "estimated_annual_revenue": est,
+    })
 
 
 ENRICH_COLUMNS = [

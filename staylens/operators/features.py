@@ -26,19 +26,20 @@ def build_price_features(master: DataFrame, top_k: int = 15) -> DataFrame:
     encodings on all master rows (the rating median and the top
     neighbourhoods are fitted on all rows), then incomplete rows dropped,
     then the log-price label."""
-    df = master.withColumn("nb_trim", strip_unicode("neighbourhood_cleansed"))
-    for name, pattern in AMENITY_PATTERNS:
-        df = df.withColumn(name, amenity_flag("amenities", pattern))
+    df = master.withColumns({"nb_trim": strip_unicode("neighbourhood_cleansed"),
+                             **{name: amenity_flag("amenities", pattern) for name, pattern in AMENITY_PATTERNS}})
     top = top_levels(df, "nb_trim", top_k).withColumn("_top", F.lit(True))
-    df = (df.join(F.broadcast(top), "nb_trim", "left")
-          .withColumn("neighbourhood_top", F.when(F.col("_top"), F.col("nb_trim")).otherwise(F.lit("Other"))))
     med = df.agg(F.median("review_scores_rating").alias("_med"))
-    df = (df.crossJoin(F.broadcast(med))
-          .withColumn("has_no_reviews", F.col("review_scores_rating").isNull().cast("int"))
-          .withColumn("review_scores_rating", F.coalesce("review_scores_rating", "_med"))
-          .withColumn("host_is_superhost", F.when(F.col("host_is_superhost") == "t", 1).otherwise(0))
-          .withColumn("is_entire_home", (F.col("room_type") == "Entire home/apt").cast("int"))
-          .withColumn("entire_home_x_accommodates", F.col("is_entire_home") * F.col("accommodates")))
+    entire = (F.col("room_type") == "Entire home/apt").cast("int")
+    df = (df.join(F.broadcast(top), "nb_trim", "left").crossJoin(F.broadcast(med))
+          .withColumns({
+              "neighbourhood_top": F.when(F.col("_top"), F.col("nb_trim")).otherwise(F.lit("Other")),
+              "has_no_reviews": F.col("review_scores_rating").isNull().cast("int"),
+              "review_scores_rating": F.coalesce("review_scores_rating", "_med"),
+              "host_is_superhost": F.when(F.col("host_is_superhost") == "t", 1).otherwise(0),
+              "is_entire_home": entire,
+              "entire_home_x_accommodates": entire * F.col("accommodates"),
+          }))
     df = df.na.drop(subset=["host_tenure_years", "bedrooms", "bathrooms_numeric", "price_clean"])
     return df.select(
         "id", *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],

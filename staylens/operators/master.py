@@ -32,15 +32,13 @@ def build_master(enriched: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> Dat
     snap = F.lit(cfg.snapshot_date)
     days_first = F.datediff(snap, F.col("first_review_date_computed"))
     n = F.col("review_count_computed")
-    df = (enriched
-          .withColumn("host_tenure_years", F.datediff(snap, F.col("host_since")) / F.lit(365.25))
-          .withColumn("reviews_per_month",
-                      F.when((n > 0) & (days_first > 0), n / (days_first / F.lit(30.44))))
-          .withColumn("price_per_bedroom",
-                      F.when(F.col("bedrooms") != 0, F.col("price_clean") / F.col("bedrooms")))
-          .withColumn("distance_from_centre_km",
-                      haversine_km("latitude", "longitude", F.lit(cfg.centre_lat),
-                                   F.lit(cfg.centre_lon), cfg.earth_radius_km)))
+    df = enriched.withColumns({
+        "host_tenure_years": F.datediff(snap, F.col("host_since")) / F.lit(365.25),
+        "reviews_per_month": F.when((n > 0) & (days_first > 0), n / (days_first / F.lit(30.44))),
+        "price_per_bedroom": F.when(F.col("bedrooms") != 0, F.col("price_clean") / F.col("bedrooms")),
+        "distance_from_centre_km": haversine_km("latitude", "longitude", F.lit(cfg.centre_lat),
+                                                F.lit(cfg.centre_lon), cfg.earth_radius_km),
+    })
     # Bathrooms are chosen for the whole table: the numeric column when it
     # holds any value, else the first number of the text.
     has_numeric = df.agg((F.count("bathrooms") > 0).alias("_has_bath"))

@@ -40,9 +40,8 @@ def gestalt_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def block_keys(listings: DataFrame) -> DataFrame:
     """Add the blocking cells: coordinates as ``printf('%.4f')`` prints them."""
-    return (listings
-            .withColumn("_lat_cell", printf_cell("latitude", 4))
-            .withColumn("_lon_cell", printf_cell("longitude", 4)))
+    return listings.withColumns({"_lat_cell": printf_cell("latitude", 4),
+                                 "_lon_cell": printf_cell("longitude", 4)})
 
 
 def _name_tokens(threshold: float) -> tuple[Column, Column, Column]:
