@@ -83,7 +83,7 @@ def levene_parts(values: DataFrame) -> DataFrame:
 
 def levene_from_parts(parts: list) -> tuple[float | None, float | None]:
     k = len(parts)
-    n_tot = sum(p["n"] for p in parts)
+    n_tot = int(sum(p["n"] for p in parts))
     if k < 2 or n_tot <= k:
         return None, None
     grand = sum(p["n"] * p["zbar"] for p in parts) / n_tot
@@ -95,43 +95,70 @@ def levene_from_parts(parts: list) -> tuple[float | None, float | None]:
     return w, f_sf(w, k - 1, n_tot - k)
 
 
+def _collect_parts(parts: dict[str, DataFrame]) -> dict[str, list]:
+    """Collect several small aggregates in one job: each is packed into
+    ``(part, g, values)`` rows and the packs are unioned."""
+    packed = None
+    for name, df in parts.items():
+        cols = [c for c in df.columns if c != "g"]
+        g = F.col("g").cast("string") if "g" in df.columns else F.lit(None).cast("string")
+        row = df.select(F.lit(name).alias("part"), g.alias("g"),
+                        F.array(*[F.col(c).cast("double") for c in cols]).alias("vals"),
+                        F.array(*[F.lit(c) for c in cols]).alias("names"))
+        packed = row if packed is None else packed.unionByName(row)
+    out: dict[str, list] = {name: [] for name in parts}
+    for r in packed.collect():
+        rec = dict(zip(r["names"], r["vals"]))
+        rec["g"] = r["g"]
+        out[r["part"]].append(rec)
+    return out
+
+
 def two_group_test(values: DataFrame, a_label: str, b_label: str):
     """Moments, Levene, one-sided Mann–Whitney (a greater), rank-biserial r and Cohen's d.
 
-    ``values`` has columns ``g`` (group label) and ``x`` (value).
+    ``values`` has columns ``g`` (group label) and ``x`` (value).  The four
+    aggregates (moments, Levene parts, rank sums, ties) are collected in one
+    job; each is a few numbers per group.
     """
     spark = values.sparkSession
     v = values.filter(F.col("g").isin(a_label, b_label) & F.col("x").isNotNull()).select("g", "x")
-    moments = {r["g"]: r for r in v.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.median("x").alias("median"),
-        F.skewness("x").alias("skew"), F.var_samp("x").alias("var")).collect()}
-    lev = levene_parts(v).collect()
     per_group, tie = rank_sums(v, "x", "g")
-    ranks = {r["g"]: r for r in per_group.collect()}
-    tie_row = tie.first()
+    got = _collect_parts({
+        "moments": v.groupBy("g").agg(
+            F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.median("x").alias("median"),
+            F.skewness("x").alias("skew"), F.var_samp("x").alias("var")),
+        "levene": levene_parts(v),
+        "ranks": per_group,
+        "ties": tie,
+    })
+    moments = {r["g"]: r for r in got["moments"]}
+    ranks = {r["g"]: r for r in got["ranks"]}
+    tie_row = got["ties"][0] if got["ties"] else {"T": 0.0, "N": 0}
     a, b = moments.get(a_label), moments.get(b_label)
-    na = a["n"] if a else 0
-    nb = b["n"] if b else 0
+    na = int(a["n"]) if a else 0
+    nb = int(b["n"]) if b else 0
 
     def skew(m):
-        if not m or m["n"] < 3 or m["skew"] is None:
+        if not m or m["n"] < 3 or m["skew"] is None or math.isnan(m["skew"]):
             return None
         n = m["n"]
         return m["skew"] * math.sqrt(n * (n - 1)) / (n - 2)
 
-    w, wp = levene_from_parts(lev) if a and b else (None, None)
+    w, wp = levene_from_parts(got["levene"]) if a and b else (None, None)
     u = z = p = r = d = None
     if na > 0 and nb > 0:
         ra = ranks[a_label]["rank_sum"]
         u = ra - na * (na + 1) / 2.0
         n_all = na + nb
         t_term = tie_row["T"] or 0.0
-        var = na * nb / 12.0 * (n_all + 1 - t_term / (n_all * (n_all - 1)))
+        var = na * nb / 12.0 * (n_all + 1 - t_term / (n_all * (n_all - 1))) if n_all > 1 else 0.0
         if var > 0:
             z = (u - na * nb / 2.0 - 0.5) / math.sqrt(var)
             p = normal_sf(z)
         r = 1.0 - 2.0 * u / (na * nb)
-        if na + nb > 2 and a["var"] is not None and b["var"] is not None:
+        if na + nb > 2 and a["var"] is not None and b["var"] is not None \
+                and not math.isnan(a["var"]) and not math.isnan(b["var"]):
             pooled = math.sqrt(((na - 1) * a["var"] + (nb - 1) * b["var"]) / (na + nb - 2))
             d = (a["mean"] - b["mean"]) / pooled if pooled > 0 else None
     row = (na, nb, a["mean"] if a else None, b["mean"] if b else None, a["median"] if a else None,
@@ -158,8 +185,9 @@ def hypothesis_superhost_rating(spark: SparkSession, tables_dir: str) -> DataFra
 def kruskal_wallis(vals: DataFrame):
     """``(N, levene_w, levene_p, H, df, p, epsilon²)`` for groups ``g`` of values ``x``."""
     per_group, tie = rank_sums(vals, "x", "g")
-    groups = per_group.collect()
-    tie_row = tie.first()
+    got = _collect_parts({"ranks": per_group, "ties": tie, "levene": levene_parts(vals)})
+    groups = got["ranks"]
+    tie_row = got["ties"][0] if got["ties"] else {"T": 0.0, "N": 0}
     k = len(groups)
     n = int(tie_row["N"] or 0)
     h = dfree = p = eps = w = wp = None
@@ -169,7 +197,7 @@ def kruskal_wallis(vals: DataFrame):
         dfree = k - 1
         p = chi2_sf(h, dfree)
         eps = h / (n - 1)
-        w, wp = levene_from_parts(levene_parts(vals).collect())
+        w, wp = levene_from_parts(got["levene"])
     return n, w, wp, h, dfree, p, eps
 
 
