@@ -3,7 +3,8 @@
 Each ``sql/NAME.sql`` file computes the result of the job ``NAME`` over
 the raw tables registered as views under their own names.  Files that
 need the cleaned and master rows start with ``WITH {master}``, which is
-filled with the common table expressions of ``sql/master_ctes.sql``.
+filled with the common table expressions of ``sql/master_ctes.sql``;
+``{star}`` likewise brings in the star tables of ``sql/star_ctes.sql``.
 """
 
 from __future__ import annotations
@@ -23,9 +24,12 @@ def query_sql(name: str) -> str:
     text = _read(f"{name}.sql")
     if "{master}" in text:
         text = text.replace("{master}", _read("master_ctes.sql"))
+    if "{star}" in text:
+        text = text.replace("{star}", _read("star_ctes.sql"))
     return text
 
 
 def all_sql() -> dict[str, str]:
-    names = sorted(f[:-4] for f in os.listdir(_SQL_DIR) if f.endswith(".sql") and f != "master_ctes.sql")
+    shared = {"master_ctes.sql", "star_ctes.sql"}
+    names = sorted(f[:-4] for f in os.listdir(_SQL_DIR) if f.endswith(".sql") and f not in shared)
     return {n: query_sql(n) for n in names}
