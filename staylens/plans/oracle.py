@@ -4,8 +4,8 @@ Each ``sql/NAME.sql`` file computes the result of the job ``NAME`` over
 the raw tables registered as views under their own names.  Files that
 need the cleaned and master rows start with ``WITH {master}``, which is
 filled with the common table expressions of ``sql/master_ctes.sql``;
-``{star}`` and ``{hex}`` likewise bring in the star tables of
-``sql/star_ctes.sql`` and the hexagon cells of ``sql/hex_ctes.sql``.
+``{star}``, ``{hex}`` and ``{features}`` likewise bring in the star tables,
+hexagon cells and price-model feature rows of the matching ``*_ctes.sql``.
 """
 
 from __future__ import annotations
@@ -29,10 +29,12 @@ def query_sql(name: str) -> str:
         text = text.replace("{star}", _read("star_ctes.sql"))
     if "{hex}" in text:
         text = text.replace("{hex}", _read("hex_ctes.sql"))
+    if "{features}" in text:
+        text = text.replace("{features}", _read("features_ctes.sql"))
     return text
 
 
 def all_sql() -> dict[str, str]:
-    shared = {"master_ctes.sql", "star_ctes.sql", "hex_ctes.sql"}
+    shared = {"master_ctes.sql", "star_ctes.sql", "hex_ctes.sql", "features_ctes.sql"}
     names = sorted(f[:-4] for f in os.listdir(_SQL_DIR) if f.endswith(".sql") and f not in shared)
     return {n: query_sql(n) for n in names}
