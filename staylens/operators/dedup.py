@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def latest_per_id(listings: DataFrame, key: str = "id", order_col: str = "last_scraped") -> DataFrame:
     """Collapse exact copies and keep the latest ``last_scraped`` row of each id.
 
-    Rows of one id that differ but share a ``last_scraped`` are ordered by
-    their price text, then yearly availability (the fields a re-scrape
-    changes), then a hash of the whole row, so the choice depends only on
-    row content, not on file or partition order, and the sort key stays
-    narrow.
-    The window shuffles on ``id`` only; repeated ids are rare, so
-    partitions stay balanced.
+    "Latest" compares the parsed scrape dates (text that is not a date
+    counts as oldest).  Rows of one id that differ but share a scrape day
+    are ordered by their price text, then yearly availability (the fields
+    a re-scrape changes), then a hash of the whole row, so the choice
+    depends only on row content, never on file or partition order.
+
+    The pick is an aggregation (``min_by`` over the whole row), so each task
+    reduces its rows of an id to one before the shuffle: an id repeated in
+    a large share of the rows costs no single task more than its own part.
     """
-    ties = [F.col(c).asc_nulls_first() for c in ("price", "availability_365") if c in listings.columns]
-    w = Window.partitionBy(key).orderBy(F.col(order_col).desc_nulls_last(), *ties, F.col("_row_hash"))
-    return (listings.withColumn("_row_hash", row_hash(listings))
-            .withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") == 1).drop("_rn", "_row_hash"))
+    from staylens.functions.text import parse_iso_date
+    cols = listings.columns
+    ties = [F.col(c) for c in ("price", "availability_365") if c in cols]
+    newest_first = F.coalesce(-F.unix_date(parse_iso_date(order_col)), F.lit(2 ** 31 - 1))
+    order = F.struct(newest_first.alias("_d"), *ties, row_hash(listings).alias("_h"))
+    picked = listings.groupBy(key).agg(F.min_by(F.struct(*[F.col(f"`{c}`") for c in cols]), order).alias("_row"))
+    return picked.select(*[F.col("_row").getField(c).alias(c) for c in cols])
 
 
 def row_hash(df: DataFrame) -> Column:

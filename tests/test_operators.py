@@ -125,3 +125,16 @@ def test_hot_block_is_not_expanded_into_all_pairs(spark):
     assert {(2000 + i, 2000 + j) for i in range(10) for j in range(i + 1, 10)
             if difflib.SequenceMatcher(None, f"Serviced apartment no. {i}",
                                        f"Serviced apartment no. {j}").ratio() >= 0.9} <= got
+
+
+def test_latest_per_id_with_a_hot_id(spark):
+    """Made-up re-scrapes: one id holds most rows, with copies, ties and bad dates."""
+    from staylens.operators.dedup import latest_per_id
+    rows = [(7, f"2025-09-{d:02d}", f"${100 + d}.00", d) for d in range(1, 29)] * 3
+    rows += [(7, "2025-09-28", "$99.00", 5), (7, "not a date", "$1.00", 1), (8, "2025-01-01", "$5.00", 2)]
+    df = spark.createDataFrame(rows, "id long, last_scraped string, price string, availability_365 long")
+    got = {r["id"]: tuple(r) for r in latest_per_id(df.repartition(6)).collect()}
+    assert got[7] == (7, "2025-09-28", "$128.00", 28)
+    assert got[8] == (8, "2025-01-01", "$5.00", 2)
+    plan = latest_per_id(df)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min_by" in plan
