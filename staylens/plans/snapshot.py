@@ -54,7 +54,15 @@ class MarketSnapshot:
 
     # ----------------------------------------------------------------- stages
     def listings_one_per_id(self) -> DataFrame:
-        return self._memo("dedup", lambda: latest_per_id(self.raw("listings")))
+        """Raw listings reduced to one row per id, materialised once (the
+        cleaning job and the raw pair searches all start from it)."""
+        return self._memo("dedup", lambda: materialize(latest_per_id(self.raw("listings"))))
+
+    def raw_near_duplicate_pairs(self) -> DataFrame:
+        """Near-duplicate pairs of the raw one-per-id listings, materialised once."""
+        from staylens.operators.near_duplicates import near_duplicate_pairs
+        return self._memo("raw_pairs", lambda: materialize(
+            near_duplicate_pairs(self.listings_one_per_id(), self.cfg.near_duplicate_threshold)))
 
     def cleaned(self) -> CleanResult:
         def build():
