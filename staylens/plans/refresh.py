@@ -4,8 +4,8 @@ Stages run in order and each reads the previous stage's *written* table,
 so a rerun after a stop picks up from disk.  A stage is redone when its
 output is missing or older than any of its inputs; every output is
 overwritten whole (never appended).  The run writes the stage audit
-(``stage_audit``) and the key audit (``key_audit``), and fails if a
-primary key is violated.
+(``stage_audit``), the facts without a listing (``orphan_facts``) and the
+key audit (``key_audit``), and fails if a primary key is violated.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from staylens.operators.enrichment import enrich_listings
 from staylens.operators.features import build_price_features
 from staylens.operators.master import build_master
 from staylens.operators.quality import stage_audit
-from staylens.operators.warehouse import build_star_schema, key_audit
+from staylens.operators.warehouse import build_star_schema, key_audit, orphan_count
 from staylens.session import checkpoint_dir
 from staylens.sources.raw import empty_raw, load_raw, table_path
 from staylens.sources.schemas import RAW_TABLES
@@ -111,6 +111,10 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str, out_dir: str,
         store.read("landed_listings"), store.read("listings_clean"), store.read("rejected_rows"), master,
         build_price_features(master, cfg.top_neighbourhoods)))
     star_written = {name: store.read(name) for name in STAR_TABLES}
+    orphans = [orphan_count(star_written[fact], star_written["dim_listing"]).select(
+        F.lit(fact).alias("table_name"), F.col("n_orphans").cast("bigint").alias("n_orphans"))
+        for fact in ("fact_listing_snapshot", "fact_calendar_daily")]
+    store.write("orphan_facts", orphans[0].unionByName(orphans[1]))
     audit = key_audit(star_written)
     store.write("key_audit", audit)
     audit = store.read("key_audit")
