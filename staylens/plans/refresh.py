@@ -135,7 +135,8 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str, out_dir: str,
 
 def refresh_market_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild everything for the snapshot in ``tables_dir`` under the shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    checkpoint_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for the written tables")
     tag = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -34,7 +35,12 @@ def build_session(master: str = "local[*]", app_name: str = "staylens",
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    A single-machine session (``local`` master) without one gets a fresh
+    folder of its own, as tests do; on a cluster the setting is required,
+    because a machine-local folder is not shared by the executors.
+    """
     try:
         found = spark.sparkContext.getCheckpointDir()
     except Exception:
@@ -42,6 +48,9 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if found:
         return found
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and spark.sparkContext.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="staylens-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir()

@@ -21,7 +21,8 @@ from staylens.session import checkpoint_dir
 
 def stream_base(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for a streaming job over ``source`` under the shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    checkpoint_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("streaming jobs need spark.checkpoint.dir set to a shared folder")
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
