@@ -76,3 +76,17 @@ def test_refresh_reruns_only_stale_stages(spark, sf001):
     assert os.path.getmtime(marker) > stamp
     names = {r[0] for r in first}
     assert {"landed_listings", "listings_clean", "rejected_rows", "listings_master", "fact_calendar_daily"} <= names
+
+
+def test_refresh_stops_on_a_primary_key_violation(spark, data_root):
+    """The odd tables repeat (listing, night) with differing rows: the daily
+    fact keeps them, the key audit counts them and the run fails."""
+    import pytest
+    from staylens.plans.warehouse import warehouse_key_audit
+    odd = os.path.join(data_root, "odd")
+    audit = {r["constraint_name"]: r["violations"] for r in warehouse_key_audit(spark, odd).collect()}
+    assert audit["pk_fact_calendar_daily"] > 0
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(RuntimeError, match="pk_fact_calendar_daily"):
+        refresh_snapshot(spark, odd, out)
+    assert os.path.exists(os.path.join(out, "key_audit", "_SUCCESS"))
