@@ -60,14 +60,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a shared checkpoint folder the rows are written there (reliable
-    checkpoint), so losing an executor later costs no recomputation of the
-    upstream joins.  Without one, the rows are persisted to memory and disk
-    and lineage stays intact, which still survives executor loss.
+    The rows are written as a Parquet table in the shared checkpoint folder
+    and read back, so a lost executor costs no recomputation of the
+    upstream joins, and every later reader gets column pruning and filter
+    pushdown (a wide table read for two columns scans two).  Without a
+    shared folder the rows are persisted to memory and disk and lineage
+    stays intact, which still survives executor loss.
     """
     spark = df.sparkSession
     if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
+        path = scratch_path(spark, "table")
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
