@@ -15,9 +15,11 @@ from staylens.session import materialize
 
 MODEL_NAMES = {"ridge": "Ridge Regression", "forest": "Random Forest", "boosted": "Gradient Boosting"}
 
-# Tree settings of the price models.
+# Tree settings of the price models.  ``maxMemoryInMB`` and ``cacheNodeIds``
+# only change how MLlib schedules the growth of deep trees (more nodes split
+# per pass over the data, node positions kept with the rows), not the trees.
 FOREST_PARAMS = dict(numTrees=200, maxDepth=12, featureSubsetStrategy="all", subsamplingRate=1.0,
-                     bootstrap=True, seed=42, maxBins=64)
+                     bootstrap=True, seed=42, maxBins=64, maxMemoryInMB=1024, cacheNodeIds=True)
 BOOSTED_PARAMS = dict(maxIter=200, maxDepth=3, stepSize=0.05, lossType="squared", subsamplingRate=1.0,
                       featureSubsetStrategy="all", seed=42, maxBins=64)
 
