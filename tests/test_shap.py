@@ -67,3 +67,21 @@ def test_boosting_sums_to_prediction(spark):
         assert abs(base + r["sum(shap_value)"] - r["first(prediction)"]) < 1e-9
     row = x[30]
     assert np.allclose(shap_values(row[None, :], bg, leaves, 4)[0], _brute_force(model, row, bg, 4), atol=1e-9)
+
+
+def test_job_laws_on_sample_tables(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from staylens.plans.models import design, tree_shap_importance
+    df = tree_shap_importance(spark, sf001)
+    _, names = design(spark, sf001)
+    n_ids = df.select("id").distinct().count()
+    assert df.count() == n_ids * len(names)
+    worst = (df.groupBy("id").agg((F.first("base_value") + F.sum("shap_value") - F.first("prediction"))
+                                  .alias("gap")).agg(F.max(F.abs("gap"))).first()[0])
+    assert worst < 1e-6
+    ranks = df.groupBy("feature").agg(F.first("importance_rank").alias("r"),
+                                      F.avg(F.abs("shap_value")).alias("imp")).toPandas()
+    ranks = ranks.sort_values("r")
+    assert list(ranks.r) == list(range(1, len(names) + 1))
+    assert all(ranks.imp.to_numpy()[:-1] >= ranks.imp.to_numpy()[1:] - 1e-15)
