@@ -75,13 +75,15 @@ def design_columns(features: DataFrame, dummies: list[tuple[str, str, str]]) ->
     return cols
 
 
-def with_folds(df: DataFrame, k: int = 5, seed: int = 42, buckets: int = 64) -> DataFrame:
+def with_folds(df: DataFrame, k: int = 5, seed: int = 42, buckets: int = 1024) -> DataFrame:
     """Assign folds 0..k-1 of near-equal size, independent of the label.
 
     Rows are ordered by a seeded hash of ``id`` inside hash buckets; a
     bucket's offset is the row count of earlier buckets (a table with one
     row per bucket), so each row's global position is known without a
-    single-partition window.  The fold is the position modulo ``k``.
+    single-partition window.  The fold is the position modulo ``k``.  The
+    bucket count is fixed (not taken from the cluster's settings), so the
+    folds are the same on every cluster.
     """
     h = F.xxhash64(F.col("id"), F.lit(seed))
     keyed = df.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))

@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_ranks(df: DataFrame, value: str, group: str, buckets: int = 64) -> DataFrame:
+def value_ranks(df: DataFrame, value: str, group: str, buckets: int | None = None) -> DataFrame:
     """``(v, g, c, t, mid_rank)``: count ``c`` of group ``g`` at value ``v``,
-    total ties ``t`` at ``v`` and its pooled mid-rank."""
+    total ties ``t`` at ``v`` and its pooled mid-rank.  The bucket count
+    (default: the shuffle partition count, at least 64) changes only how the
+    work is spread, never the ranks."""
+    if buckets is None:
+        setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "64")
+        buckets = max(64, int(setting)) if str(setting).isdigit() else 64
     counts = (df.filter(F.col(value).isNotNull())
               .groupBy(F.col(value).cast("double").alias("v"), F.col(group).alias("g"))
               .agg(F.count(F.lit(1)).alias("c")))
