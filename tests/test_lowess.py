@@ -5,7 +5,7 @@ import numpy as np
 from staylens.plans.smoothing import lowess_curve
 
 
-def _reference(x, y, frac=2 / 3, iters=3):
+def _numpy_lowess(x, y, frac=2 / 3, iters=3):
     n = len(x)
     k = int(frac * n)
     grid = np.unique(x)
@@ -36,14 +36,14 @@ def _reference(x, y, frac=2 / 3, iters=3):
     return f
 
 
-def test_matches_reference(spark):
+def test_matches_numpy_definition(spark):
     rng = np.random.default_rng(11)
     x = rng.integers(1, 12, size=80).astype(float)
     y = 20 * x + rng.normal(scale=15, size=80)
     y[:4] += 400  # outliers the robustness passes should damp
     df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
     got = {r["x"]: r["fitted"] for r in lowess_curve(df).collect()}
-    want = _reference(x, y)
+    want = _numpy_lowess(x, y)
     assert set(got) == set(want)
     for v in want:
         assert abs(got[v] - want[v]) < 1e-6 * max(1.0, abs(want[v]))
