@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from staylens.llm import line_rules
 from staylens.llm.compression_quality import score_quality
+from staylens.llm.labelled import is_held_out
+from staylens.llm.language_model import score_texts
 from staylens.llm.neighbours import nearest_neighbours
 from staylens.llm.pieces import encode_pieces
 from staylens.llm.placement import place
+from staylens.llm.similar_texts import similar_texts
 from staylens.llm.source_mixing import mix_sources
 from staylens.llm.token_files import read_token_files, write_token_files
 from staylens.llm.toxicity import score_toxicity
@@ -39,11 +42,23 @@ def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies of every document and the number of documents it is linked to."""
+    return similar_texts(read(spark, tables_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
 def document_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document, out of 64."""
     return place(read(spark, tables_dir, "documents"), "doc_id", SHARDS).select("doc_id", "slot", "shard")
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probabilities of every document, by a model of six sevenths of them."""
+    held_out = is_held_out(F.col("doc_id"), 7, 2)
+    found = score_texts(read(spark, tables_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document."""
     return score_quality(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")).select(*SCORES)
