@@ -186,7 +186,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
     keys = [F.col("id").asc_nulls_first(), F.xxhash64("text")]
     # One row for each task.
     done = (kept.repartitionByRange(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(run, "part int, path string, n_tokens long").collect())
+            .mapInArrow(run, "part long, path string, n_tokens long").collect())
     files, start = [], 0
     for row in sorted(done):
         files.append(TokenFile(row.path, start, row.n_tokens))
