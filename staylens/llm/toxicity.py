@@ -114,7 +114,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, threshold: float = 0.5,
-                   max_examples: int = 10_000, label: str = "toxic", id_col: str = "doc_id",
+                   max_examples: int = 5_000, label: str = "toxic", id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Add ``held_out``, ``score`` (0 to 1, high for toxic text) and ``predicted`` to every row of ``docs``.
 
@@ -129,8 +129,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     counts = (sample.where(~F.col("calibrates")).select("text", "label")
               .mapInArrow(_count, "gram string, ordinary long, toxic long")
               .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-              .where(F.expr("ordinary + toxic > 1")).collect())
-    model = docs.sparkSession.sparkContext.broadcast(ToxicWords([tuple(r) for r in counts]) if counts else None)
+              .where(F.expr("ordinary + toxic > 1")).toArrow())
+    model = docs.sparkSession.sparkContext.broadcast(
+        ToxicWords(list(zip(*(c.to_pylist() for c in counts.columns)))) if len(counts) else None)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         most = model.value.measure()
@@ -139,7 +140,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
             yield pa.RecordBatch.from_arrays([pa.array(measures, pa.list_(pa.float64())), batch.column("label")],
                                              ["measures", "label"])
 
-    score = calibrated([] if not counts else sample.where("calibrates").select("text", "label").mapInArrow(
+    score = calibrated([] if not len(counts) else sample.where("calibrates").select("text", "label").mapInArrow(
         measure, "measures array<double>, label int").collect(), default=0.0)
     return add_scores(docs, lambda: model.value.measure() if model.value else (lambda text: 0.0), score, folds,
                       held_out, threshold, id_col, text_col)
