@@ -28,9 +28,15 @@ def latest_per_id(listings: DataFrame, key: str = "id", order_col: str = "last_s
     return picked.select(*[F.col("_row").getField(c).alias(c) for c in cols])
 
 
+def _hashed_columns(df: DataFrame) -> list[Column]:
+    """Every column and which of them are null; Spark's hashes alone skip nulls."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    return [F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in cols]), *cols]
+
+
 def row_hash(df: DataFrame) -> Column:
-    """A 64-bit hash of every column of the row."""
-    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    """A 64-bit hash of every column of the row, nulls and their places included."""
+    return F.xxhash64(*_hashed_columns(df))
 
 
 def drop_exact_copies(df: DataFrame, keep: list[str]) -> DataFrame:
@@ -42,6 +48,6 @@ def drop_exact_copies(df: DataFrame, keep: list[str]) -> DataFrame:
     match needs two different rows with equal kept columns to collide in
     both hashes.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
+    cols = _hashed_columns(df)
     keyed = df.select(*keep, F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
     return keyed.distinct().drop("_h1", "_h2")
