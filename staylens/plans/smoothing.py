@@ -65,53 +65,32 @@ def _tricube(d: Column, h: Column) -> Column:
         u < 1.0, F.pow(1.0 - F.pow(u, 3), 3)).otherwise(F.lit(0.0))
 
 
-def _interpolate(x: Column, gx: Column, gy: Column) -> Column:
-    """Linear interpolation of ``x`` in sorted grid arrays ``gx``/``gy`` (clamped at the ends)."""
-    j = F.size(F.filter(gx, lambda g: g <= x))
-    x0, y0 = F.element_at(gx, F.greatest(j, F.lit(1))), F.element_at(gy, F.greatest(j, F.lit(1)))
-    x1 = F.element_at(gx, F.least(j + 1, F.size(gx)))
-    y1 = F.element_at(gy, F.least(j + 1, F.size(gy)))
-    t = F.when(x1 > x0, (x - x0) / (x1 - x0)).otherwise(F.lit(0.0))
-    return y0 + t * (y1 - y0)
-
-
-def lowess_curve(points: DataFrame, frac: float = 2.0 / 3.0, iterations: int = 3,
-                 max_grid: int = 1000) -> DataFrame:
+def lowess_curve(points: DataFrame, frac: float = 2.0 / 3.0, iterations: int = 3) -> DataFrame:
     """Robust LOWESS of ``y`` on ``x`` (Cleveland 1979), one row per distinct ``x``.
 
-    Local fits are evaluated on a grid: every distinct ``x`` when there are
-    at most ``max_grid`` of them (exact), else ``max_grid`` quantile points
-    with linear interpolation between them, as Cleveland's ``delta``
-    shortcut does.  The grid is bounded, so each row is paired with the
-    grid by exploding a broadcast one-row array, and each local fit is a
-    weighted aggregate per grid point with map-side partial aggregation;
-    the work grows linearly with the rows.  The bandwidth at a grid point
-    is the exact ``k``-th smallest distance and the robustness scale the
-    exact median absolute residual, both from the two-pass exact quantile.
+    Every distinct ``x`` gets its own fit, whatever their number, so a curve
+    is the same on any size of table.  Each row is paired with each distinct
+    ``x``, and each local fit is a weighted aggregate with map-side partial
+    aggregation.  The bandwidth is the exact ``k``-th smallest distance and
+    the robustness scale the exact median absolute residual.
     """
     spark = points.sparkSession
     pts = materialize(points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
                       .select(F.monotonically_increasing_id().alias("rid"), "x", "y"))
-    counts = pts.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("x").alias("d")).first()
-    n, n_distinct = counts["n"], counts["d"]
+    counts = pts.agg(F.count(F.lit(1)).alias("n")).first()
+    n = counts["n"]
     if n == 0:
         return spark.createDataFrame([], "x double, fitted double, n_at_x bigint")
     k = max(int(frac * n), 1)
     distinct_x = pts.groupBy("x").agg(F.count(F.lit(1)).alias("n_at_x"))
-    exact_grid = n_distinct <= max_grid
-    if exact_grid:
-        grid = distinct_x.select(F.col("x").alias("x0"))
-    else:
-        probs = [i / (max_grid - 1) for i in range(max_grid)]
-        grid = pts.agg(F.percentile_approx("x", probs, 10000).alias("g")).select(
-            F.explode("g").alias("x0")).distinct()
+    grid = distinct_x.select(F.col("x").alias("x0"))
     grid_row = grid.agg(F.sort_array(F.collect_list("x0")).alias("grid"))
     pairs = (pts.crossJoin(F.broadcast(grid_row)).select("rid", "x", "y", F.explode("grid").alias("x0"))
              .withColumn("d", F.abs(F.col("x") - F.col("x0"))))
     p = (k - 1) / (n - 1) if n > 1 else 0.0
     bw = exact_percentiles(pairs, "d", [p], ["x0"]).select("x0", F.col("q0").alias("h"))
     bw = materialize(bw)
-    weighted = pairs.join(F.broadcast(bw), "x0").withColumn("tw", _tricube(F.col("d"), F.col("h")))
+    weighted = pairs.join(bw, "x0").withColumn("tw", _tricube(F.col("d"), F.col("h")))
     weighted = weighted.filter(F.col("tw") > 0).select("rid", "x", "y", "x0", "tw")
     robust = None
     fitted = None
@@ -130,26 +109,14 @@ def lowess_curve(points: DataFrame, frac: float = 2.0 / 3.0, iterations: int = 3
         fitted = materialize(s.select("x0", (ybar + slope * (F.col("x0") - xbar)).alias("fitted")))
         if it == iterations:
             break
-        if exact_grid:
-            resid = pts.join(F.broadcast(fitted.withColumnRenamed("x0", "x")), "x")
-        else:
-            arrays = fitted.agg(F.sort_array(F.collect_list(F.struct("x0", "fitted"))).alias("g")).select(
-                F.col("g.x0").alias("gx"), F.col("g.fitted").alias("gy"))
-            resid = pts.crossJoin(F.broadcast(arrays)).withColumn(
-                "fitted", _interpolate(F.col("x"), F.col("gx"), F.col("gy")))
+        resid = pts.join(fitted.withColumnRenamed("x0", "x"), "x")
         resid = resid.select("rid", (F.col("y") - F.col("fitted")).alias("e"))
         med = exact_percentiles(resid.select(F.abs("e").alias("ae")), "ae", [0.5]).select(F.col("q0").alias("s"))
         scaled = F.col("e") / (6 * F.col("s"))
         robust = materialize(resid.crossJoin(F.broadcast(med)).select(
             "rid", F.when(F.col("s") == 0, F.when(F.col("e") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
             .when(F.abs(scaled) < 1, F.pow(1 - scaled * scaled, 2)).otherwise(F.lit(0.0)).alias("r")))
-    if exact_grid:
-        return distinct_x.join(F.broadcast(fitted.withColumnRenamed("x0", "x")), "x", "left").select(
-            "x", "fitted", "n_at_x")
-    arrays = fitted.agg(F.sort_array(F.collect_list(F.struct("x0", "fitted"))).alias("g")).select(
-        F.col("g.x0").alias("gx"), F.col("g.fitted").alias("gy"))
-    return distinct_x.crossJoin(F.broadcast(arrays)).select(
-        "x", _interpolate(F.col("x"), F.col("gx"), F.col("gy")).alias("fitted"), "n_at_x")
+    return distinct_x.join(fitted.withColumnRenamed("x0", "x"), "x", "left").select("x", "fitted", "n_at_x")
 
 
 def lowess_price_curves(spark: SparkSession, tables_dir: str) -> DataFrame:

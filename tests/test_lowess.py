@@ -47,3 +47,13 @@ def test_matches_numpy_definition(spark):
     assert set(got) == set(want)
     for v in want:
         assert abs(got[v] - want[v]) < 1e-6 * max(1.0, abs(want[v]))
+
+
+def test_more_than_a_thousand_different_x(spark):
+    rng = np.random.default_rng(12)
+    x = rng.uniform(0, 10, 1100)
+    y = np.sin(x) + rng.normal(scale=0.2, size=1100)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
+    got = {r["x"]: r["fitted"] for r in lowess_curve(df).collect()}
+    want = _numpy_lowess(x, y)
+    assert len(got) == 1100 and max(abs(got[v] - want[v]) for v in want) < 1e-6
