@@ -2,7 +2,8 @@
 
 Stages run in order and each reads the previous stage's *written* table,
 so a rerun after a stop picks up from disk.  A stage is redone when its
-output is missing or older than any of its inputs; every output is
+output is missing or older than any of its inputs, or when the parameters or
+source files differ from the last run's; every output is
 overwritten whole (never appended).  The run writes the stage audit
 (``stage_audit``), the facts without a listing (``orphan_facts``) and the
 key audit (``key_audit``), and fails if a primary key is violated.
@@ -24,7 +25,7 @@ from staylens.operators.master import build_master
 from staylens.operators.quality import stage_audit
 from staylens.operators.warehouse import build_star_schema, key_audit, orphan_count
 from staylens.session import checkpoint_dir
-from staylens.sources.raw import empty_raw, load_raw, table_path
+from staylens.sources.raw import empty_raw, load_raw, source_files, table_path
 from staylens.sources.schemas import RAW_TABLES
 
 STAR_TABLES = ["dim_host", "dim_neighbourhood", "dim_listing", "dim_date", "fact_listing_snapshot",
@@ -71,9 +72,15 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str, out_dir: str,
     raw_time = {t: store.source_time(table_path(tables_dir, t)) if table_path(tables_dir, t) else 0
                 for t in RAW_TABLES}
 
+    # Other parameters or source files make every output stale: their record is an input of each stage.
+    settings = repr((cfg, source_files(tables_dir)))
+    if store.written_at("settings") is None or store.read("settings").first()[0] != settings:
+        store.write("settings", spark.createDataFrame([(settings,)], "settings string"))
+    settings_time = store.written_at("settings")
+
     def stale(outputs: list[str], input_times: list[int]) -> bool:
         times = [store.written_at(o) for o in outputs]
-        return any(t is None for t in times) or min(times) < max(input_times + [0])
+        return any(t is None for t in times) or min(times) < max([*input_times, settings_time])
 
     # Land.
     for t in RAW_TABLES:

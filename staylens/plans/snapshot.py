@@ -9,7 +9,6 @@ starts from it rather than from the raw scrape.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from staylens.operators.enrichment import enrich_listings
 from staylens.operators.master import build_master
 from staylens.operators.warehouse import StarSchema, build_star_schema
 from staylens.session import materialize
-from staylens.sources.raw import empty_raw, load_raw
+from staylens.sources.raw import empty_raw, load_raw, source_files, table_path
 
 
 class MarketSnapshot:
@@ -49,7 +48,6 @@ class MarketSnapshot:
         return self._memo(f"raw:{table}:{land}", build)
 
     def has_table(self, table: str) -> bool:
-        from staylens.sources.raw import table_path
         return table_path(self.tables_dir, table) is not None
 
     # ----------------------------------------------------------------- stages
@@ -95,9 +93,8 @@ _GLOBAL_LOCK = threading.Lock()
 
 
 def snapshot(spark: SparkSession, tables_dir: str, cfg: MarketConfig = DEFAULT_CONFIG) -> MarketSnapshot:
-    """The shared snapshot of ``tables_dir`` for this session."""
-    key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(tables_dir)
-           if "://" not in tables_dir else tables_dir, cfg)
+    """The shared snapshot of ``tables_dir`` for this session, as long as its files stay the same."""
+    key = (id(spark), spark.sparkContext.applicationId, tables_dir.rstrip("/"), source_files(tables_dir), cfg)
     with _GLOBAL_LOCK:
         snap = _SNAPSHOTS.get(key)
         if snap is None:

@@ -8,8 +8,6 @@ that say how.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,17 +18,40 @@ from staylens.sources.schemas import RAW_TABLES, struct_type
 NULL_TOKENS = ["", "N/A", "NA", "None", "null", "nan"]
 
 
+def _hadoop(path: str):
+    """Spark's file system for a path, and the path in it."""
+    context = SparkSession.active().sparkContext
+    found = context._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(context._jsc.hadoopConfiguration()), found
+
+
 def table_path(tables_dir: str, name: str) -> str | None:
-    """Location of a raw table in a folder: ``name.parquet``, ``name.csv`` or ``name.csv.gz``."""
+    """Location of a raw table in a folder: ``name.parquet``, ``name.csv`` or ``name.csv.gz``.
+
+    Spark's own file system is asked, so a path without a scheme means the
+    cluster's default store, not the driver's disk.
+    """
     for suffix in (".parquet", ".csv", ".csv.gz"):
-        path = os.path.join(tables_dir, name + suffix)
-        if os.path.exists(path):
+        path = f"{tables_dir.rstrip('/')}/{name}{suffix}"
+        files, found = _hadoop(path)
+        if files.exists(found):
             return path
-    if "://" in tables_dir:
-        return os.path.join(tables_dir, name + ".parquet")
     return None
 
 
+def source_files(tables_dir: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and time of every file of the raw tables; it changes when any of them does."""
+    listed = []
+    for name in RAW_TABLES:
+        path = table_path(tables_dir, name)
+        if path:
+            files, found = _hadoop(path)
+            listed += [(s.getPath().toString(), s.getLen(), s.getModificationTime())
+                       for s in ([files.getFileStatus(found)] if files.getFileStatus(found).isFile()
+                                 else files.listStatus(found))]
+    return tuple(sorted(listed))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read one raw file.  CSV is read as text with quoted multi-line fields;
     a gzipped file is not splittable, so callers should land it once."""

@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet, whole."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def export_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as headed CSV (quoted fields, escaped quotes)
     for readers that cannot take Parquet."""
