@@ -59,23 +59,8 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = 6371.0) -> Column:
     return F.lit(2 * radius_km) * F.asin(F.sqrt(a))
 
 
-def equal_width_bin(x, lo, hi, bins: int) -> Column:
-    """0-based equal-width bin of ``x`` in [lo, hi]; the last bin also holds ``hi``.
-
-    ``lo``/``hi`` are columns (typically broadcast extremes).  The caller
-    widens a constant range beforehand.
-    """
-    x, lo, hi = _col(x), _col(lo), _col(hi)
-    width = (hi - lo) / F.lit(float(bins))
-    raw = F.floor((x - lo) / width).cast("int")
-    return F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
-
-
 def widen_constant_range(lo, hi) -> tuple[Column, Column]:
     """A zero-width range becomes [lo - 0.5, hi + 0.5]."""
     lo, hi = _col(lo), _col(hi)
     same = lo == hi
     return (F.when(same, lo - 0.5).otherwise(lo), F.when(same, hi + 0.5).otherwise(hi))
-
-
-SQRT3 = math.sqrt(3.0)

@@ -71,19 +71,6 @@ def coordinate_columns(cfg: MarketConfig = DEFAULT_CONFIG) -> dict:
     return {"latitude": lat, "longitude": lon, "coord_outside_expected_bbox": ~F.coalesce(inside, F.lit(False))}
 
 
-def parse_dates(df: DataFrame, columns: list[str] = DATE_COLUMNS) -> DataFrame:
-    return df.withColumns(date_columns(df, columns))
-
-
-def standardize_categoricals(df: DataFrame) -> DataFrame:
-    return df.withColumns(categorical_columns())
-
-
-def standardize_coordinates(df: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Round to 5 decimals, then flag rows outside the box (null is outside)."""
-    return df.withColumns(coordinate_columns(cfg))
-
-
 def flag_outliers(df: DataFrame) -> DataFrame:
     """Flag IQR outliers of the clean rows; null values are not flagged.
 

@@ -94,18 +94,6 @@ def profile_columns(df: DataFrame, table_name: str, approximate: bool = False,
 
 # --------------------------------------------------------------------------- duplicates
 
-def full_row_duplicates(df: DataFrame) -> DataFrame:
-    """Every copy of a fully repeated row, the first copy included."""
-    w = Window.partitionBy(*[F.col(f"`{c}`") for c in df.columns])
-    return df.withColumn("_n", F.count(F.lit(1)).over(w)).filter("_n > 1").drop("_n")
-
-
-def repeated_key_rows(df: DataFrame, key: str = "id") -> DataFrame:
-    """Every row whose key value occurs more than once."""
-    return (df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
-            .filter("_n > 1").drop("_n"))
-
-
 def count_full_row_duplicates(df: DataFrame) -> DataFrame:
     """One row: rows that have an identical copy (all copies counted).
 
@@ -236,8 +224,7 @@ def date_parse_loss(df: DataFrame, columns: list[str] = DATE_COLUMNS) -> DataFra
                      F.col(f"{c}__ok").alias("n_parsed"),
                      (F.col(f"{c}__nn") - F.col(f"{c}__ok")).alias("n_lost")) for c in present]
     return agg.select(F.explode(F.array(*rows)).alias("r")).select(
-        "r.column_name", F.col("r.n_non_null").cast("bigint"), F.col("r.n_parsed").cast("bigint"),
-        F.col("r.n_lost").cast("bigint"))
+        "r.column_name", *[F.col(f"r.{c}").cast("bigint").alias(c) for c in ("n_non_null", "n_parsed", "n_lost")])
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -20,7 +20,8 @@ MODEL_NAMES = {"ridge": "Ridge Regression", "forest": "Random Forest", "boosted"
 # per pass over the data, node positions kept with the rows), not the trees.
 FOREST_PARAMS = dict(numTrees=200, maxDepth=12, featureSubsetStrategy="all", subsamplingRate=1.0,
                      bootstrap=True, seed=42, maxBins=64, maxMemoryInMB=1024, cacheNodeIds=True)
-BOOSTED_PARAMS = dict(maxIter=200, maxDepth=3, stepSize=0.05, lossType="squared", subsamplingRate=1.0,
+# MLlib fits each later tree to twice the residual, so a step of 0.025 scales residual trees by 0.05.
+BOOSTED_PARAMS = dict(maxIter=200, maxDepth=3, stepSize=0.025, lossType="squared", subsamplingRate=1.0,
                       featureSubsetStrategy="all", seed=42, maxBins=64)
 
 

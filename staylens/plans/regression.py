@@ -171,21 +171,34 @@ def _dagostino_k2(skew: float, kurt: float, n: float):
     return zs * zs + zk * zk
 
 
+def inflation_factors(cross: np.ndarray) -> list[float | None]:
+    """1 / (1 - R²) of each variable on the others, from their centred cross-products.
+
+    Null for a constant variable and for one that the others give exactly;
+    collinearity among the others does not matter to a variable.
+    """
+    spread = np.sqrt(np.diag(cross))
+    varies = spread > 0
+    found: list[float | None] = []
+    for j in range(len(cross)):
+        others = varies & (np.arange(len(cross)) != j)
+        if not varies[j]:
+            found.append(None)
+            continue
+        scale = spread[others]
+        r = cross[j, others] / (spread[j] * scale)
+        explained = r @ np.linalg.pinv(cross[np.ix_(others, others)] / np.outer(scale, scale), rcond=1e-10, hermitian=True) @ r
+        found.append(float(1 / (1 - explained)) if 1 - explained > 1e-9 else None)
+    return found
+
+
 def predictor_vif(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variance inflation factor of each regression predictor, largest first."""
     rows, terms, g, xtx, beta, n = _fit(spark, tables_dir)
     p = len(terms)
     sx = g[0, 1:p]
     s = g[1:p, 1:p] - np.outer(sx, sx) / n
-    out = []
-    try:
-        inv = np.linalg.inv(s)
-        bad = not np.all(np.isfinite(inv)) or np.linalg.cond(s) > 1e14
-    except np.linalg.LinAlgError:
-        inv, bad = None, True
-    for j, term in enumerate(terms[1:]):
-        v = None if bad or s[j, j] <= 0 else float(s[j, j] * inv[j, j])
-        out.append(_floats((term, v)))
+    out = [_floats((term, v)) for term, v in zip(terms[1:], inflation_factors(s))]
     df = spark.createDataFrame(out, "term string, vif double")
     order = [F.col("vif").desc_nulls_first(), F.col("term").asc()]
     return (df.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -191,9 +191,10 @@ def kruskal_wallis(vals: DataFrame):
     k = len(groups)
     n = int(tie_row["N"] or 0)
     h = dfree = p = eps = w = wp = None
-    if k >= 2 and n > 1:
+    untied = 1 - (tie_row["T"] or 0.0) / (n ** 3 - n) if n > 1 else 0.0
+    if k >= 2 and untied > 0:  # no statistic exists when all values are equal
         s = sum(g["rank_sum"] ** 2 / g["n"] for g in groups)
-        h = (12.0 / (n * (n + 1)) * s - 3 * (n + 1)) / (1 - (tie_row["T"] or 0.0) / (n ** 3 - n))
+        h = (12.0 / (n * (n + 1)) * s - 3 * (n + 1)) / untied
         dfree = k - 1
         p = chi2_sf(h, dfree)
         eps = h / (n - 1)
