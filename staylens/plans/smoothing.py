@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.operators.bootstrap import replicate_sums
 from staylens.operators.quantiles import exact_percentiles
 from staylens.plans.regression import OLS_NUMERIC
 from staylens.plans.snapshot import snapshot
-from staylens.plans.stats import hash_uniform, poisson1
 from staylens.session import materialize
 
 TREND_PREDICTORS = ["distance_from_centre_km", "host_tenure_years"]
@@ -31,18 +31,11 @@ def price_trend_bands(spark: SparkSession, tables_dir: str, replicates: int = 10
     fit = long.groupBy("predictor").agg(
         F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
         F.min("x").alias("lo"), F.max("x").alias("hi"))
-    w = poisson1(hash_uniform(F.lit(seed), F.col("predictor"), F.col("id"), F.col("rep")))
-    boot = (long.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-            .withColumn("w", w).filter(F.col("w") > 0)
-            .groupBy("predictor", "rep")
-            .agg(F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("swx"),
-                 F.sum(F.col("w") * F.col("y")).alias("swy"),
-                 F.sum(F.col("w") * F.col("x") * F.col("x")).alias("swxx"),
-                 F.sum(F.col("w") * F.col("x") * F.col("y")).alias("swxy")))
-    den = F.col("sw") * F.col("swxx") - F.col("swx") * F.col("swx")
-    boot = (boot.filter(den > 0)
-            .withColumn("b1", (F.col("sw") * F.col("swxy") - F.col("swx") * F.col("swy")) / den)
-            .withColumn("b0", (F.col("swy") - F.col("b1") * F.col("swx")) / F.col("sw")))
+    products = long.withColumns({"xx": F.col("x") * F.col("x"), "xy": F.col("x") * F.col("y")})
+    sums = replicate_sums(products, ["predictor"], ["x", "y", "xx", "xy"], replicates, seed)
+    den = F.col("w") * F.col("xx") - F.col("x") * F.col("x")
+    boot = (sums.filter(den > 0).withColumn("b1", (F.col("w") * F.col("xy") - F.col("x") * F.col("y")) / den)
+            .select("predictor", "b1", ((F.col("y") - F.col("b1") * F.col("x")) / F.col("w")).alias("b0")))
     points = fit.select("predictor", "slope", "intercept", "lo", "hi",
                         F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("k"))
     step = (F.col("hi") - F.col("lo")) / F.lit(float(grid - 1))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.special import chi2_sf, f_sf, normal_sf
 from staylens.functions.text import strip_unicode
+from staylens.operators.bootstrap import replicate_sums
 from staylens.operators.ranks import rank_sums
 from staylens.plans.snapshot import snapshot
 
@@ -220,31 +221,12 @@ def hypothesis_neighbourhood_price(spark: SparkSession, tables_dir: str, min_siz
 
 # --------------------------------------------------------------------------- bootstrap
 
-def poisson1(u):
-    """Poisson(1) draw from a uniform ``u`` by inverting the CDF."""
-    cdf, term, expr = 0.0, math.exp(-1.0), None
-    for k in range(0, 12):
-        cdf += term
-        cond = u < F.lit(cdf)
-        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
-        term /= (k + 1)
-    return expr.otherwise(F.lit(12))
-
-
-def hash_uniform(*cols):
-    """A uniform in [0, 1) from a hash of the columns (partitioning-independent)."""
-    h = F.xxhash64(*cols)
-    return (F.pmod(h, F.lit(1 << 52)).cast("double")) / F.lit(float(1 << 52))
-
-
 def bootstrap_mean_intervals(spark: SparkSession, tables_dir: str, replicates: int = 5000,
                              seed: int = 42) -> DataFrame:
     """95% percentile intervals of group means from a Poisson bootstrap.
 
-    Each row gets an independent Poisson(1) weight per replicate, derived
-    from a hash of (seed, id, replicate), so results do not depend on
-    partitioning; a replicate's mean is Σwx/Σw, aggregated per
-    (test, group, replicate) with partial aggregation.
+    Each row gets an independent Poisson(1) weight per replicate, and a
+    replicate's mean is the weighted mean of its group.
     """
     m = snapshot(spark, tables_dir).master()
     a = m.select("id", F.lit("room_type_price").alias("test"), strip_unicode("room_type").alias("group_value"),
@@ -254,11 +236,8 @@ def bootstrap_mean_intervals(spark: SparkSession, tables_dir: str, replicates: i
                  F.col("review_scores_rating").alias("x")).filter(F.col("group_value").isin("t", "f"))
     vals = a.unionByName(b).filter(F.col("x").isNotNull())
     exact = vals.groupBy("test", "group_value").agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"))
-    w = poisson1(hash_uniform(F.lit(seed), F.col("test"), F.col("id"), F.col("rep")))
-    boot = (vals.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))).withColumn("w", w)
-            .groupBy("test", "group_value", "rep")
-            .agg(F.sum(F.col("w") * F.col("x")).alias("swx"), F.sum("w").alias("sw"))
-            .filter(F.col("sw") > 0).withColumn("bm", F.col("swx") / F.col("sw")))
+    boot = (replicate_sums(vals, ["test", "group_value"], ["x"], replicates, seed)
+            .filter("w > 0").withColumn("bm", F.col("x") / F.col("w")))
     ci = boot.groupBy("test", "group_value").agg(
         F.percentile("bm", F.array(F.lit(0.025), F.lit(0.975))).alias("ci"))
     return (exact.join(ci, ["test", "group_value"])
