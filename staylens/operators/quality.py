@@ -19,15 +19,15 @@ def _type_name(dtype: T.DataType) -> str:
 
 
 def profile_columns(df: DataFrame, table_name: str, approximate: bool = False,
-                    rsd: float = 0.02, exact_below: int = 2000) -> DataFrame:
+                    rsd: float = 0.01, exact_up_to: int = 100) -> DataFrame:
     """One row per column: declared type, null share and distinct count.
 
     The exact count unpivots the table to ``(column, value)`` cells and
     counts distinct values per column with a shuffle on both, so no single
     task holds a column's values; doubles are normalised so -0.0 and 0.0 are
     one value.  The approximate count uses HyperLogLog++ (relative standard
-    deviation ``rsd``) and is made exact for columns estimated at or below
-    ``exact_below`` values; it never exceeds the non-null count.
+    deviation ``rsd``), except that columns of up to ``exact_up_to`` values are
+    counted exactly; it never exceeds the non-null count.
     """
     cols = df.columns
     n_cols = len(cols)
@@ -45,13 +45,11 @@ def profile_columns(df: DataFrame, table_name: str, approximate: bool = False,
         return col
 
     def cell(c: str) -> Column:
-        # Text longer than 32 bytes is compared by its length and two
-        # independent hashes, so long free text is never shuffled.
+        # Long text is compared by its SHA-256 digest, which differs whenever a
+        # byte does, so free text is never shuffled; shorter text can't equal a digest.
         v = norm(c).cast("string")
         if isinstance(df.schema[c].dataType, T.StringType):
-            v = F.when(F.octet_length(v) > 32, F.concat_ws(
-                ":", F.lit("#"), F.octet_length(v).cast("string"), F.xxhash64(v).cast("string"),
-                F.hash(v).cast("string"))).otherwise(v)
+            v = F.when(F.octet_length(v) >= 64, F.sha2(v, 256)).otherwise(v)
         return v
 
     cells = df.select(F.explode(F.array(*[
@@ -69,7 +67,8 @@ def profile_columns(df: DataFrame, table_name: str, approximate: bool = False,
         # exact count, which is cheap precisely because they are small.
         est = (cells.groupBy(F.col("pos").alias("column_position"))
                .agg(F.approx_count_distinct("v", rsd).alias("est")))
-        small = [r["column_position"] for r in est.filter(F.col("est") <= exact_below).collect()]
+        # Twice the limit leaves room for the estimate's error.
+        small = [r["column_position"] for r in est.filter(F.col("est") <= 2 * exact_up_to).collect()]
         exact_part = exact(cells.filter(F.col("pos").isin(small))) if small else None
         distinct_long = est.select("column_position", F.col("est").alias("n_distinct"))
         if exact_part is not None:
@@ -97,8 +96,7 @@ def profile_columns(df: DataFrame, table_name: str, approximate: bool = False,
 def count_full_row_duplicates(df: DataFrame) -> DataFrame:
     """One row: rows that have an identical copy (all copies counted).
 
-    Groups by a 128-bit hash of the row plus the row itself, so the
-    shuffle is on all columns, with partial aggregation.
+    Groups by all columns, with partial aggregation.
     """
     grouped = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
     return grouped.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))

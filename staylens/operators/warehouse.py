@@ -172,3 +172,10 @@ def orphan_count(fact: DataFrame, dim_listing: DataFrame) -> DataFrame:
     """Facts with no ``dim_listing`` row."""
     return (fact.join(dim_listing.select("listing_id"), "listing_id", "left_anti")
             .agg(F.count(F.lit(1)).alias("n_orphans")))
+
+
+def orphan_facts(star: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each fact table with no ``dim_listing`` row."""
+    counts = [orphan_count(star[fact], star["dim_listing"]).select(F.lit(fact).alias("table_name"), "n_orphans")
+              for fact in ("fact_listing_snapshot", "fact_calendar_daily")]
+    return counts[0].unionByName(counts[1])

@@ -22,8 +22,8 @@ from staylens.operators.dedup import latest_per_id
 from staylens.operators.enrichment import enrich_listings
 from staylens.operators.features import build_price_features
 from staylens.operators.master import build_master
-from staylens.operators.quality import stage_audit
-from staylens.operators.warehouse import build_star_schema, key_audit, orphan_count
+from staylens.operators.quality import date_parse_loss, stage_audit
+from staylens.operators.warehouse import build_star_schema, key_audit, orphan_facts
 from staylens.session import checkpoint_dir
 from staylens.sources.raw import empty_raw, load_raw, source_files, table_path
 from staylens.sources.schemas import RAW_TABLES
@@ -95,6 +95,7 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str, out_dir: str,
         res = clean_listings(latest_per_id(store.read("landed_listings")), cfg)
         store.write("listings_clean", res.clean)
         store.write("rejected_rows", res.rejected)
+        store.write("date_parse_loss", date_parse_loss(store.read("landed_listings")))
 
     # Enrich.
     if stale(["listings_enriched"], [store.written_at("listings_clean"), landed_t["calendar"],
@@ -118,10 +119,7 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str, out_dir: str,
         store.read("landed_listings"), store.read("listings_clean"), store.read("rejected_rows"), master,
         build_price_features(master, cfg.top_neighbourhoods)))
     star_written = {name: store.read(name) for name in STAR_TABLES}
-    orphans = [orphan_count(star_written[fact], star_written["dim_listing"]).select(
-        F.lit(fact).alias("table_name"), F.col("n_orphans").cast("bigint").alias("n_orphans"))
-        for fact in ("fact_listing_snapshot", "fact_calendar_daily")]
-    store.write("orphan_facts", orphans[0].unionByName(orphans[1]))
+    store.write("orphan_facts", orphan_facts(star_written))
     audit = key_audit(star_written)
     store.write("key_audit", audit)
     audit = store.read("key_audit")

@@ -44,7 +44,10 @@ class MarketSnapshot:
         """A raw table bound to its declared schema (landed: null tokens as null)."""
         def build():
             df = load_raw(self.spark, self.tables_dir, table, land=land)
-            return df if df is not None else empty_raw(self.spark, table)
+            if df is None:
+                return empty_raw(self.spark, table)
+            # CSV is parsed once; every job then reads only the columns it uses.
+            return df if not land or table_path(self.tables_dir, table).endswith(".parquet") else materialize(df)
         return self._memo(f"raw:{table}:{land}", build)
 
     def has_table(self, table: str) -> bool:

@@ -2,7 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+
+from staylens.session import checkpoint_dir
+
+
+def results_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where the results of one scrape folder are kept, under the shared checkpoint folder."""
+    own = checkpoint_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or own
+    if not base:
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+    return f"{base.rstrip('/')}/staylens-results/{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def save_results(spark: SparkSession, tables_dir: str, tables: dict[str, DataFrame]) -> None:
+    """Write result tables as Parquet, each replacing that of an earlier run whole, in the given order."""
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{results_folder(spark, tables_dir)}/{name}")
 
 
 def export_csv(df: DataFrame, path: str) -> None:
