@@ -274,3 +274,26 @@ def approx_neighbourhood_price_quantiles(spark: SparkSession, tables_dir: str,
             .select("neighbourhood_cleansed", "n", "min_price", F.col("q")[0].alias("p25"),
                     F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), F.col("q")[3].alias("p90"),
                     "max_price"))
+
+
+def calendar_unavailable_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive unavailable nights of each listing as runs, to tell long host blocks from likely bookings.
+
+    Repeated rows collapse to one night first, so a listing's window holds no
+    more than its calendar dates.  ``is_cut_off`` marks runs that touch the
+    listing's first or last date and may be longer in truth.
+    """
+    nights = (snapshot(spark, tables_dir).raw("calendar")
+              .groupBy("listing_id", parse_iso_date("date").alias("night"))
+              .agg(F.bool_or(F.coalesce(F.col("available") == "f", F.lit(False))).alias("taken"))
+              .where(F.col("night").isNotNull()))
+    listing = Window.partitionBy("listing_id")
+    # Nights less their place among the taken ones stay equal within a run.
+    place = F.row_number().over(Window.partitionBy("listing_id", "taken").orderBy("night"))
+    marked = nights.select("listing_id", "night", "taken", F.min("night").over(listing).alias("first"),
+                           F.max("night").over(listing).alias("last"), F.date_sub("night", place).alias("run"))
+    return (marked.where("taken").groupBy("listing_id", "run")
+            .agg(F.min("night").alias("run_start"), F.max("night").alias("run_end"),
+                 F.count(F.lit(1)).cast("int").alias("n_nights"),
+                 F.bool_or((F.col("night") == F.col("first")) | (F.col("night") == F.col("last"))).alias("is_cut_off"))
+            .drop("run"))

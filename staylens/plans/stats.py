@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.functions.special import chi2_sf, f_sf, normal_sf
 from staylens.functions.text import strip_unicode
 from staylens.operators.bootstrap import replicate_sums
 from staylens.operators.ranks import rank_sums
 from staylens.plans.snapshot import snapshot
+from staylens.session import materialize
 
 CORRELATION_COLUMNS = [
     "price_clean", "accommodates", "bedrooms", "bathrooms_numeric", "minimum_nights",
@@ -203,15 +206,20 @@ def kruskal_wallis(vals: DataFrame):
     return n, w, wp, h, dfree, p, eps
 
 
-def hypothesis_neighbourhood_price(spark: SparkSession, tables_dir: str, min_size: int = 20) -> DataFrame:
-    """Do prices differ across neighbourhoods with more than 20 listings (Levene, Kruskal–Wallis)?"""
+def _neighbourhood_prices(spark: SparkSession, tables_dir: str, min_size: int) -> tuple[DataFrame, DataFrame]:
+    """Listings per neighbourhood ``g``, and the prices ``x`` of those with more than ``min_size``."""
     m = snapshot(spark, tables_dir).master().withColumn("g", strip_unicode("neighbourhood_cleansed"))
     sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("size"))
-    kept_groups = sizes.filter(F.col("size") > min_size)
+    vals = (m.join(sizes.filter(F.col("size") > min_size).select("g"), "g", "left_semi")
+            .filter(F.col("price_clean").isNotNull()).select("g", F.col("price_clean").alias("x")))
+    return sizes, vals
+
+
+def hypothesis_neighbourhood_price(spark: SparkSession, tables_dir: str, min_size: int = 20) -> DataFrame:
+    """Do prices differ across neighbourhoods with more than 20 listings (Levene, Kruskal–Wallis)?"""
+    sizes, vals = _neighbourhood_prices(spark, tables_dir, min_size)
     counts = sizes.agg(F.count_if(F.col("size") > min_size).alias("kept"),
                        F.count_if(F.col("size") <= min_size).alias("excluded")).first()
-    vals = (m.join(kept_groups.select("g"), "g", "left_semi")
-            .filter(F.col("price_clean").isNotNull()).select("g", F.col("price_clean").alias("x")))
     n, w, wp, h, dfree, p, eps = kruskal_wallis(vals)
     return spark.createDataFrame(
         [(int(counts["kept"]), int(counts["excluded"]), n, w, wp, h, dfree, p, eps)],
@@ -219,6 +227,42 @@ def hypothesis_neighbourhood_price(spark: SparkSession, tables_dir: str, min_siz
         "h_statistic double, degrees_of_freedom int, p_value double, epsilon_squared double")
 
 
+@F.pandas_udf(T.DoubleType())
+def _two_sided_p(z: pd.Series) -> pd.Series:
+    return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2)), na_action="ignore")
+
+
+def dunn_pairs(vals: DataFrame) -> DataFrame:
+    """Dunn's test of every two groups ``g`` of the values ``x``, with Holm's correction.
+
+    Values are reduced to one rank sum per group before groups are paired.
+    Without any difference between values there is no statistic.
+    """
+    per_group, ties = rank_sums(vals, "x", "g")
+    groups = materialize(per_group.select("g", "n", (F.col("rank_sum") / F.col("n")).alias("mean_rank")))
+    a, b = (groups.select(F.col("g").alias(f"g_{s}"), F.col("n").alias(f"n_{s}"),
+                          F.col("mean_rank").alias(f"mean_rank_{s}")) for s in "ab")
+    size = F.col("N").cast("double")
+    spread = ties.select(F.when(F.col("T") < size ** 3 - size, size * (size + 1) / 12 - F.col("T") / (12 * (size - 1)))
+                         .alias("spread"))
+    z = (F.col("mean_rank_a") - F.col("mean_rank_b")) / F.sqrt(F.col("spread") * (1 / F.col("n_a") + 1 / F.col("n_b")))
+    pairs = (a.join(b, F.col("g_a") < F.col("g_b")).crossJoin(F.broadcast(spread)).withColumn("z", z)
+             .withColumn("p_value", _two_sided_p("z")))
+    pairs = materialize(pairs)  # a row for each two groups
+    ascending = Window.orderBy("p_value", "g_a", "g_b")
+    step = F.least(F.lit(1.0), F.col("p_value") * (F.lit(pairs.count()) - F.row_number().over(ascending) + 1))
+    steps = pairs.withColumn("_step", F.when(F.col("p_value").isNotNull(), step))
+    return steps.withColumn("p_adjusted", F.max("_step").over(ascending)).drop("_step", "spread")
+
+
+def neighbourhood_price_posthoc(spark: SparkSession, tables_dir: str, min_size: int = 20) -> DataFrame:
+    """Which two neighbourhoods with more than 20 listings differ in price?"""
+    _, vals = _neighbourhood_prices(spark, tables_dir, min_size)
+    return dunn_pairs(vals).select(
+        F.col("g_a").alias("neighbourhood_a"), F.col("g_b").alias("neighbourhood_b"), "n_a", "n_b",
+        "mean_rank_a", "mean_rank_b", "z", "p_value", "p_adjusted")
+
+
 # --------------------------------------------------------------------------- bootstrap
 
 def bootstrap_mean_intervals(spark: SparkSession, tables_dir: str, replicates: int = 5000,

@@ -52,6 +52,15 @@ def source_files(tables_dir: str) -> tuple[tuple[str, int, int], ...]:
     return tuple(sorted(listed))
 
 
+def finished_folders(folder: str) -> list[str]:
+    """Names of the tables in ``folder`` that were written to their end; none if it doesn't exist."""
+    files, found = _hadoop(folder)
+    if not files.exists(found):
+        return []
+    written = [s.getPath() for s in files.listStatus(found) if s.isDirectory()]
+    return sorted(p.getName() for p in written if files.exists(_hadoop(f"{p.toString()}/_SUCCESS")[1]))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read one raw file.  CSV is read as text with quoted multi-line fields;
     a gzipped file is not splittable, so callers should land it once."""
