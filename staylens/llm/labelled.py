@@ -52,11 +52,15 @@ class Calibration:
     weights: np.ndarray  # the first is the constant
 
     @classmethod
-    def fit(cls, measures: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> Calibration:
-        """Logistic regression by Newton's method; each class weighs the same."""
+    def fit(cls, measures: np.ndarray, labels: np.ndarray, balanced: bool, ridge: float = 0.1) -> Calibration:
+        """Logistic regression by Newton's method.
+
+        Scores are probabilities as often as the labels occur; ``balanced``
+        counts both labels as equally frequent, which finds more of a rare one.
+        """
         centre, scale = measures.mean(axis=0), measures.std(axis=0) + 1e-12
         x = np.column_stack([np.ones(len(labels)), (measures - centre) / scale])
-        share = labels.mean()
+        share = labels.mean() if balanced else 0.5
         weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
         w = np.zeros(x.shape[1])
         for _ in range(50):
@@ -72,12 +76,12 @@ class Calibration:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def calibrated(examples_measured: list, default: float):
+def calibrated(examples_measured: list, default: float, balanced: bool = False):
     """A calibration from rows of ``(measures, label)``, or ``default`` for all texts if a label is missing."""
     labels = np.array([r[1] for r in examples_measured], dtype=float)
     if not len(labels) or labels.min() == labels.max():
         return lambda measures: np.full(len(measures), default)
-    return Calibration.fit(np.array([r[0] for r in examples_measured], dtype=float), labels)
+    return Calibration.fit(np.array([r[0] for r in examples_measured], dtype=float), labels, balanced)
 
 
 def add_scores(docs: DataFrame, make_measure: Callable, score: Callable, folds: int, held_out: int, threshold: float,

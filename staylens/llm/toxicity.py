@@ -141,6 +141,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
                                              ["measures", "label"])
 
     score = calibrated([] if not len(counts) else sample.where("calibrates").select("text", "label").mapInArrow(
-        measure, "measures array<double>, label int").collect(), default=0.0)
+        measure, "measures array<double>, label int").collect(), default=0.0, balanced=True)
     return add_scores(docs, lambda: model.value.measure() if model.value else (lambda text: 0.0), score, folds,
                       held_out, threshold, id_col, text_col)
