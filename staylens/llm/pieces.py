@@ -107,8 +107,10 @@ class PieceCodec:
         return text.removeprefix(" ")
 
     def _chunk_ids(self, chunk: str) -> bytes:
-        if chunk[-2:] not in self._inside and len(chunk) > 1:  # as with a comma after a word
-            return self._known[chunk[:-1]] + self._known[chunk[-1]]
+        inside = self._inside
+        cuts = [i for i in range(1, len(chunk)) if chunk[i - 1:i + 1] not in inside]  # as before a comma after a word
+        if cuts:
+            return b"".join([self._known[chunk[a:b]] for a, b in zip([0, *cuts], [*cuts, len(chunk)])])
         if self._letters.issuperset(chunk):
             return self._scan(chunk)
         ids, run = b"", 0

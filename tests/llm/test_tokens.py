@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from staylens.llm.pieces import encode_pieces
+from staylens.llm.pieces import PieceCodec, Vocabulary, encode_pieces
 from staylens.llm.token_files import read_token_files, write_token_files
 from staylens.session import scratch_path
 
@@ -39,6 +39,16 @@ def test_pieces_match_the_library(docs):
     assert encode_pieces(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("run", ["0", "\t", "中文字符很长", "한국어", "🎉", "a0,"])
+def test_long_runs_without_spaces(run):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, text = sentencepiece.SentencePieceProcessor(model_file=file), "start " + (run * 5000)[:5000] + " end"
+    codec = PieceCodec(Vocabulary.load(file))
+    ids = np.frombuffer(codec.encode(text), np.int32)
+    assert ids.tolist() == model.encode(text) + [model.eos_id()]
+    assert codec.decode(ids) == text
+
+
 def test_token_files_hold_every_document_in_order(spark, docs):
     model = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     files = write_token_files(docs, scratch_path(spark, "tokens"), length=64)
