@@ -4,11 +4,13 @@ A bounded sample of the vectors is joined into a graph of near neighbours, and
 the graph is cut into parts of equal size that keep neighbours together.  A
 small classifier learns to tell a vector's part; it files every vector under
 its likeliest part and sends each query to several, where the candidates are
-compared exactly.
+compared exactly.  How many parts that takes is measured on a sample of queries
+whose exact neighbours are known.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from staylens.session import materialize
 
 _BLOCK = 4096  # vectors, and queries, that meet in one task
+_MEASURED = 300  # queries that are answered exactly to measure recall
 
 
 def _lifted(x: np.ndarray, longest: float) -> np.ndarray:
@@ -121,12 +124,47 @@ def _nearest(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarra
                                    & np.isfinite(row))
             score = (x[found] * query).sum(axis=1)
             best = np.lexsort((ids[found], -score))[:k]
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[found][best], "score": score[best]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            out.append((np.full(len(best), query_id), ids[found][best], score[best]))
+    columns = map(np.concatenate, zip(*out)) if out else ([], [], [])
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
+
+
+def _parts_needed(index: DataFrame, router: Router, parts: int, k: int, recall: float) -> int:
+    """The fewest likeliest parts that hold a mean share ``recall`` of the queries' true neighbours.
+
+    A sample of the queries is compared with every vector.  Three standard
+    errors of the sample's mean count against the recall.
+    """
+    asked = index.where("asks").orderBy(F.xxhash64("id"), "id").limit(_MEASURED).select("id", "v").collect()
+    if parts == 1 or not asked:
+        return 1
+    query_ids, q = np.array([r.id for r in asked]), np.array([r.v for r in asked])
+
+    def exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = []
+        for x in batches:
+            if len(x):
+                near = _nearest(x["id"].to_numpy(), np.stack(x["v"]), query_ids, q, k)
+                near["part"] = x.set_index("id")["part"].loc[near["vec_id"]].to_numpy()
+                best = [pd.concat([*best, near]).sort_values(["score", "vec_id"], ascending=[False, True])
+                        .groupby("query_id").head(k)]
+        yield from best
+
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    near = (index.select("id", "v", "part").mapInPandas(exact, "query_id long, vec_id long, score double, part int")
+            .withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "part").toPandas())
+    row = pd.Series(np.arange(len(q)), query_ids).loc[near["query_id"]].to_numpy()
+    place = np.argsort(router.order(q, queries=True), axis=1)[row, near["part"]]
+    held = np.zeros((len(q), parts))
+    np.add.at(held, (row, place), 1)
+    found = np.cumsum(held, axis=1) / held.sum(axis=1, keepdims=True)
+    sure = found.mean(axis=0) - 3 * found.std(axis=0) / np.sqrt(len(q))
+    return int(np.argmax(sure >= recall)) + 1
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, probes: int = 12, parts: int = 64,
-                       max_sample: int = 8192, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+                       max_sample: int = 8192, recall: float = 0.9, id_col: str = "vec_id",
+                       vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows of each query row, by inner product in double precision.
 
     ``is_query`` is a condition on ``vectors``; every other row is a candidate.
@@ -135,7 +173,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, probes
     component or another dimension than most take no part; rows that share an
     id count as one, with the smallest vector.  With at most ``k`` candidates
     all are returned.  The parts are learned from at most about ``max_sample`` vectors;
-    every vector is indexed.  Large parts are searched in blocks, so no task
+    every vector is indexed.  Each query searches ``probes`` parts, or more where
+    a mean ``recall`` of the true neighbours takes more.  Large parts are searched in blocks, so no task
     holds a whole part.
     """
     given = vectors.select(vectors[id_col].cast("long").alias("id"), vectors[vector_col].cast("array<double>").alias("v"),
@@ -165,6 +204,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, probes
         return pd.Series(router.order(np.stack(v))[:, 0])
 
     index = materialize(valid.withColumn("part", filed("v")))
+    probes = max(probes, _parts_needed(index, router, parts, k, recall))
     rows = {r["part"]: (r["count"], r["asks"]) for r in index.groupBy("part").agg(
         F.count("*").alias("count"), F.sum(F.col("asks").cast("int")).alias("asks")).collect()}
     held = np.array([rows.get(p, (0, 0))[0] for p in range(parts)])

@@ -26,6 +26,19 @@ def test_recall_against_brute_force(spark, data_root):
     assert np.mean(hits) >= 0.9
 
 
+def test_recall_where_all_parts_are_used(spark, data_root):
+    given = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet")).select("embedding").collect()
+    given = np.array([r[0] for r in given], dtype=float)
+    # Made up: random vectors with the mean and covariance of the sample's.
+    x = np.random.default_rng(5).multivariate_normal(given.mean(axis=0), np.cov(given.T), 8000)
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(df, F.col("vec_id") % 20 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = [len(v & set(brute(np.arange(len(x)), x, q, 20))) / 20 for q, v in found.items()]
+    assert len(found) == 400 and np.mean(hits) >= 0.9
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 2.0], "c") for i in range(1, 40)] + [(0, [2.0, 1.0], "c"), (50, [9.0, 9.0], "c")]
