@@ -1,6 +1,6 @@
-"""An interpolated modified Kneser-Ney word model of a whole corpus.
+"""An interpolated modified Kneser-Ney model of three-word runs of a whole corpus.
 
-Pairs of neighbouring words are counted in Spark, summed in shards and written
+Runs of three words are counted in Spark, summed in shards and written
 as sorted arrays of 64-bit hashes to the shared folder.  Workers map those
 files into memory and look up only what a text needs, so the model may be
 larger than any worker's memory and no task or driver ever holds it.
@@ -24,23 +24,28 @@ from staylens.session import scratch_path
 
 _START, _END = np.uint64(0x5374617274), np.uint64(0x456E64)  # hashes that no word gets but by chance
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
-_PAIRS_A_TURN = 2_000_000
-_CHARS_A_SHARD = 24_000_000
-#: Of each word: its count, different words before it, its count as a context, and
+_TOKENS_A_TURN = 2_000_000
+_CHARS_A_SHARD = 12_000_000
+#: Of each pair: its count, different words before it, its count as a context, and
 #: different words after it that were seen once, twice and more often.
+_LINK = np.dtype([("first", "u8"), ("second", "u8"), ("count", "u8"), ("before", "u4"), ("follows", "u8"),
+                  ("once", "u4"), ("twice", "u4"), ("more", "u4")])
+#: The same of each word, but its pairs count by the different words before them.
 _WORD = np.dtype([("key", "u8"), ("count", "u8"), ("before", "u4"), ("follows", "u8"),
                   ("once", "u4"), ("twice", "u4"), ("more", "u4")])
 
 
-def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """First text, tokens of each text, and every token with the one before it."""
+def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """First text, tokens of each text, and every token after the two before it; texts begin with two starts."""
     for found in words(column, lower=True):
         ends = np.cumsum(found.counts)
         token = np.insert(found.hashes, ends, _END)
         starts = ends - found.counts + np.arange(len(ends))
         before = np.concatenate([[_START], token[:-1]])
         before[starts] = _START
-        yield found.first, found.counts + 1, before, token
+        older = np.concatenate([[_START], before[:-1]])
+        older[starts] = _START
+        yield found.first, found.counts + 1, older, before, token
 
 
 def _word_shard(key: np.ndarray, shards: int) -> np.ndarray:
@@ -57,6 +62,39 @@ def _pair_key(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(before * _PAIR + token)
 
 
+def _triple_shard(older: np.ndarray, before: np.ndarray, token: np.ndarray, shards: int, hot: np.ndarray) -> np.ndarray:
+    """By the middle word, so that most pairs on either side are summed in one place."""
+    return _pair_shard(before, _pair_key(older, token), shards, hot)
+
+
+def _write(path: str, key: np.ndarray, columns: list[np.ndarray]) -> str:
+    """Sorted keys, then each column in as few bytes as its largest value takes; the name ends with these widths."""
+    order = np.argsort(key)
+    kinds = [np.min_scalar_type(c.max(initial=0)) for c in columns]
+    path = f"{path}-{uuid.uuid4().hex}.{''.join(str(k.itemsize) for k in kinds)}"
+    with storage.create(path) as out:
+        for values, kind in zip([key, *columns], [key.dtype, *kinds]):
+            out.write(values[order].astype(kind).tobytes())
+    return path
+
+
+def _mapped(path: str) -> list[np.ndarray]:
+    data, widths = storage.memory_map(path), [8, *map(int, path.rpartition(".")[2])]
+    ends = np.cumsum(widths) * (len(data) // sum(widths))
+    return [data[end - len(data) // sum(widths) * w:end].view(f"u{w}") for w, end in zip(widths, ends)]
+
+
+def _followers(n: np.ndarray, at: np.ndarray, stats: np.ndarray) -> None:
+    """Sum up what follows each context; those begin at ``at``."""
+    stats["follows"] = np.add.reduceat(n, at)
+    for name, is_it in (("once", n == 1), ("twice", n == 2), ("more", n > 2)):
+        stats[name] = np.add.reduceat(is_it.astype(np.uint32), at)
+
+
+def _joined(rows: pd.DataFrame, kind: np.dtype) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(c[i] for c in rows["columns"]), kind[i]) for i in range(len(kind))]
+
+
 def _summed(keys: list[np.ndarray], values: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Sum the rows of ``values`` over equal keys; the keys come out sorted."""
     order = np.lexsort(keys[::-1])
@@ -85,11 +123,13 @@ class WordModel:
 
     shards: int
     hot: np.ndarray
-    pairs: dict[int, str] = field(default_factory=dict)  # files by shard
+    triples: dict[int, str] = field(default_factory=dict)  # files by shard
+    pairs: dict[int, str] = field(default_factory=dict)
     words: dict[int, str] = field(default_factory=dict)
     tokens: int = 0  # all training tokens
     kinds: int = 0  # different ones
     pair_kinds: int = 0
+    triple_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     pair_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     spare: float = 0.0  # what the words give up, for each of them and one unknown word
@@ -107,7 +147,7 @@ def train(texts: DataFrame, folder: str) -> WordModel:
 
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, before, _ in _tokens(batch.column(0)):
+            for _, _, _, before, _ in _tokens(batch.column(0)):
                 key, n = np.unique(before, return_counts=True)
                 often = n * 4 * shards > len(before)
                 yield pa.RecordBatch.from_arrays([pa.array(key[often].view(np.int64)), pa.array(n[often]), pa.array(
@@ -120,44 +160,61 @@ def train(texts: DataFrame, folder: str) -> WordModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
         for batch in batches:
-            for _, _, before, token in _tokens(batch.column(0)):
-                waiting.append((before, token))
-                held += len(token)
-                if held >= _PAIRS_A_TURN:
+            for _, _, *run in _tokens(batch.column(0)):
+                waiting.append(run)
+                held += len(run[0])
+                if held >= _TOKENS_A_TURN:
                     yield from flush(waiting)
                     waiting, held = [], 0
         if waiting:
             yield from flush(waiting)
 
     def flush(waiting: list) -> Iterator[pa.RecordBatch]:
-        before, token = (np.concatenate(x) for x in zip(*waiting))
-        (before, token), n = _summed([before, token], np.ones(len(token), np.uint32))
-        shard = _pair_shard(before, token, shards, hot)
+        run = [np.concatenate(x) for x in zip(*waiting)]
+        run, n = _summed(run, np.ones(len(run[0]), np.uint32))
+        shard = _triple_shard(*run, shards, hot)
         order = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(shards + 1))
         for k in np.flatnonzero(np.diff(cuts)):
             at = order[cuts[k]:cuts[k + 1]]
             yield pa.RecordBatch.from_pydict({"shard": pa.array([k], pa.int32()), **{
                 name: [x[at].tobytes()] for name, x in (
-                    ("before", before), ("token", token), ("n", n.astype(np.uint32)))}})
+                    *zip(("older", "before", "token"), run), ("n", n.astype(np.uint32)))}})
+
+    def sum_triples(rows: pd.DataFrame) -> pd.DataFrame:
+        older, before, token, n = (np.frombuffer(b"".join(rows[c]), t) for c, t in (
+            ("older", "u8"), ("before", "u8"), ("token", "u8"), ("n", "u4")))
+        (older, before, token), n = _summed([older, before, token], n.astype(np.uint64))
+        path = _write(f"{folder}/triples", _pair_key(_pair_key(older, before), token), [n])
+        at = np.flatnonzero((np.diff(older, prepend=~older[:1]) != 0) | (np.diff(before, prepend=~before[:1]) != 0))
+        context = np.zeros(len(at), _LINK)
+        context["first"], context["second"] = older[at], before[at]
+        _followers(n, at, context)
+        (first, second), both = _summed([before, token], np.column_stack([n, np.ones(len(n), np.uint64)]))
+        after = np.zeros(len(first), _LINK)
+        after["first"], after["second"], after["count"], after["before"] = first, second, both[:, 0], both[:, 1]
+        links = np.concatenate([context, after])
+        shard = _pair_shard(links["first"], links["second"], shards, hot)
+        links = links[np.argsort(shard, kind="stable")]
+        cuts = np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=shards))])
+        # Every shard of pairs hears of every file of triples.
+        return pd.DataFrame([{"to": k, "shard": int(rows["shard"].iloc[0]), "path": path,
+                              "kinds": [int((n == x).sum()) for x in (1, 2, 3, 4)] if k == 0 else [],
+                              "columns": [links[name][cuts[k]:cuts[k + 1]].tobytes() for name in _LINK.names]}
+                             for k in range(shards)])
 
     def sum_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        before, token, n = (np.frombuffer(b"".join(rows[c]), t)
-                            for c, t in (("before", "u8"), ("token", "u8"), ("n", "u4")))
-        (before, token), n = _summed([before, token], n.astype(np.uint64))
-        key = _pair_key(before, token)
-        order = np.argsort(key)
-        width = 4 if n.max() < 1 << 32 else 8
-        path = f"{folder}/pairs-{uuid.uuid4().hex}.{width}"  # bytes of a count
-        with storage.create(path) as out:
-            out.write(key[order].tobytes())
-            out.write(n[order].astype(f"u{width}").tobytes())
+        to, columns = int(rows["to"].iloc[0]), _joined(rows, _LINK)
+        (before, token), sums = _summed(columns[:2], np.column_stack(columns[2:]).astype(np.uint64))
+        path = _write(f"{folder}/pairs", _pair_key(before, token), list(sums.T[1:]))
+        seen = sums[:, 1] > 0  # two starts are only a context
+        before, token, count, n = before[seen], token[seen], sums[seen, 0], sums[seen, 1]
         at = np.flatnonzero(np.diff(before, prepend=~before[:1]))
         stats = np.zeros(len(at), _WORD)
-        stats["key"], stats["follows"] = before[at], np.add.reduceat(n, at)
-        for name, is_it in (("once", n == 1), ("twice", n == 2), ("more", n > 2)):
-            stats[name] = np.add.reduceat(is_it.astype(np.uint32), at)
-        (second,), both = _summed([token], np.column_stack([n, np.ones(len(n), np.uint64)]))
+        stats["key"] = before[at]
+        if len(at):
+            _followers(n, at, stats)
+        (second,), both = _summed([token], np.column_stack([count, np.ones(len(n), np.uint64)]))
         after = np.zeros(len(second), _WORD)
         after["key"], after["count"], after["before"] = second, both[:, 0], both[:, 1]
         kinds = [int((n == k).sum()) for k in (1, 2, 3, 4)]
@@ -166,11 +223,17 @@ def train(texts: DataFrame, folder: str) -> WordModel:
             cuts = np.searchsorted(_word_shard(part["key"], shards), np.arange(shards + 1))
             out += [(k, part[cuts[k]:cuts[k + 1]]) for k in range(shards)]
         # Every shard of words hears of every file of pairs.
-        return pd.DataFrame([{"to": k, "shard": int(rows["shard"].iloc[0]), "path": path, "kinds": kinds,
-                              "columns": [p[name].tobytes() for name in _WORD.names]} for k, p in out])
+        found = pd.DataFrame([{"to": k, "shard": to, "path": path, "kinds": kinds,
+                               "columns": [p[name].tobytes() for name in _WORD.names]} for k, p in out])
+        # The first shards of pairs and of words hand on the files of triples.
+        tells = [to == 0 and k == 0 for k in found["to"]]
+        found["triple_shards"] = [rows["shard"].tolist() if t else [] for t in tells]
+        found["triple_paths"] = [rows["path"].tolist() if t else [] for t in tells]
+        found["triple_kinds"] = [np.sum(rows["kinds"].tolist(), axis=0).tolist() if t else [] for t in tells]
+        return found
 
     def sum_words(rows: pd.DataFrame) -> pd.DataFrame:
-        columns = [np.frombuffer(b"".join(c[i] for c in rows["columns"]), _WORD[i]) for i in range(len(_WORD))]
+        columns = _joined(rows, _WORD)
         (key,), sums = _summed([columns[0]], np.column_stack(columns[1:]).astype(np.uint64))
         path = f"{folder}/words-{uuid.uuid4().hex}"
         with storage.create(path) as out:
@@ -186,22 +249,28 @@ def train(texts: DataFrame, folder: str) -> WordModel:
             "known": [int((count > 0).sum())], "before": [int(before.sum())],
             "word_kinds": [[int((before == k).sum()) for k in (1, 2, 3, 4)]], "above": [int((before > 2).sum())],
             "pair_shards": [files["shard"].tolist()], "pair_paths": [files["path"].tolist()],
-            "pair_kinds": [np.sum(np.stack(files["kinds"]), axis=0).tolist()]})
+            "pair_kinds": [np.sum(np.stack(files["kinds"]), axis=0).tolist()],
+            **{c: [[x for found in files[c] for x in found]] for c in ("triple_shards", "triple_paths", "triple_kinds")}})
 
     # One row for each shard.
-    done = (texts.mapInArrow(count, "shard int, before binary, token binary, n binary")
-            .groupBy("shard").applyInPandas(sum_pairs, "to int, shard int, path string, kinds array<long>, columns array<binary>")
+    sums = "to int, shard int, path string, kinds array<long>, columns array<binary>"
+    triples = ", triple_shards array<int>, triple_paths array<string>, triple_kinds array<long>"
+    done = (texts.mapInArrow(count, "shard int, older binary, before binary, token binary, n binary")
+            .groupBy("shard").applyInPandas(sum_triples, sums)
+            .groupBy("to").applyInPandas(sum_pairs, sums + triples)
             .groupBy("to").applyInPandas(sum_words, "shard int, path string, tokens long, known long, before long, "
                                          "word_kinds array<long>, above long, pair_shards array<int>, "
-                                         "pair_paths array<string>, pair_kinds array<long>").collect())
+                                         "pair_paths array<string>, pair_kinds array<long>" + triples).collect())
     if not done:
         return WordModel(shards, hot)
     word_kinds = np.sum([r.word_kinds for r in done], axis=0)
     discounts, kinds = _discounts(word_kinds), sum(r.known for r in done)
     given_up = discounts[1] * word_kinds[0] + discounts[2] * word_kinds[1] + discounts[3] * sum(r.above for r in done)
-    return WordModel(shards, hot, dict(zip(done[0].pair_shards, done[0].pair_paths)), {r.shard: r.path for r in done},
+    first = min(done, key=lambda r: r.shard)
+    return WordModel(shards, hot, dict(zip(first.triple_shards, first.triple_paths)),
+                     dict(zip(first.pair_shards, first.pair_paths)), {r.shard: r.path for r in done},
                      sum(r.tokens for r in done), kinds, sum(r.before for r in done),
-                     _discounts(np.array(done[0].pair_kinds)), discounts, float(given_up) / (kinds + 1))
+                     _discounts(np.array(first.triple_kinds)), _discounts(np.array(first.pair_kinds)), discounts, float(given_up) / (kinds + 1))
 
 
 class Scorer:
@@ -210,12 +279,8 @@ class Scorer:
     def __init__(self, model: WordModel):
         self.model = model
         self._words = {k: storage.memory_map(p).view(_WORD) for k, p in model.words.items()}
-        self._pairs = {}
-        for k, path in model.pairs.items():
-            data = storage.memory_map(path)
-            width = int(path[-1])
-            keys = len(data) // (8 + width) * 8
-            self._pairs[k] = data[:keys].view(np.uint64), data[keys:].view(f"u{width}")
+        self._pairs = {k: _mapped(p) for k, p in model.pairs.items()}
+        self._triples = {k: _mapped(p) for k, p in model.triples.items()}
 
     def _find_words(self, keys: np.ndarray) -> np.ndarray:
         """Rows of sorted ``keys``; unknown words have zeros."""
@@ -228,17 +293,26 @@ class Scorer:
             found[cuts[k]:cuts[k + 1]] = np.where(rows["key"] == asked, rows, np.zeros(1, _WORD))
         return found
 
-    def _find_pairs(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
-        keys, shard = _pair_key(before, token), _pair_shard(before, token, self.model.shards, self.model.hot)
+    def _find(self, tables: dict[int, list[np.ndarray]], keys: np.ndarray, shard: np.ndarray) -> list[np.ndarray]:
+        """Each column of ``tables`` for ``keys``; unknown ones have zeros."""
         order = np.lexsort([keys, shard])
-        cuts, found = np.searchsorted(shard[order], np.arange(self.model.shards + 1)), np.zeros(len(keys))
-        for k, (table, counts) in self._pairs.items():
+        cuts = np.searchsorted(shard[order], np.arange(self.model.shards + 1))
+        found = [np.zeros(len(keys)) for _ in next(iter(tables.values()))[1:]]
+        for k, (table, *columns) in tables.items():
             asked = order[cuts[k]:cuts[k + 1]]
-            at = np.minimum(np.searchsorted(table, keys[asked]), len(table) - 1)
-            found[asked] = np.where(table[at] == keys[asked], counts[at], 0)
+            if len(table) and len(asked):
+                at = np.minimum(np.searchsorted(table, keys[asked]), len(table) - 1)
+                known = table[at] == keys[asked]
+                for values, column in zip(found, columns):
+                    values[asked] = np.where(known, column[at], 0)
         return found
 
-    def __call__(self, before: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _find_pairs(self, before: np.ndarray, token: np.ndarray) -> list[np.ndarray]:
+        return self._find(self._pairs, _pair_key(before, token),
+                          _pair_shard(before, token, self.model.shards, self.model.hot))
+
+    def __call__(self, older: np.ndarray, before: np.ndarray,
+                 token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Whether each token is known, and its base-10 log-probability by the single-word and the full model."""
         m = self.model
         different, where = np.unique(np.concatenate([before, token]), return_inverse=True)
@@ -249,14 +323,21 @@ class Scorer:
         share = (np.maximum(seen - m.word_discounts[np.minimum(word["before"], 3)], 0) + m.spare) / max(m.pair_kinds, 1)
         if not m.tokens:
             return word["count"] > 0, single, single
-        pairs, follows = self._find_pairs(before, token), context["follows"].astype(float)
-        d = m.pair_discounts
-        rest = d[1] * context["once"] + d[2] * context["twice"] + d[3] * context["more"]
-        own = np.maximum(pairs - d[np.minimum(pairs, 3).astype(int)], 0)
-        full = np.where(follows > 0, (own + rest * share) / np.maximum(follows, 1), share)
+        share = _interpolated(self._find_pairs(before, token)[0], [context[c] for c in _WORD.names[3:]],
+                              m.pair_discounts, share)
+        triples, = self._find(self._triples, _pair_key(_pair_key(older, before), token),
+                              _triple_shard(older, before, token, m.shards, m.hot))
+        full = _interpolated(triples, self._find_pairs(older, before)[1:], m.triple_discounts, share)
         return word["count"] > 0, single, np.log10(full)
 
 
+def _interpolated(n: np.ndarray, context: list[np.ndarray], d: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Probabilities from counts in a context, which leaves what the discounts ``d`` take to the shorter one's ``share``."""
+    follows, once, twice, more = (c.astype(float) for c in context)
+    own = np.maximum(n - d[np.minimum(n, 3).astype(int)], 0)
+    return np.where(follows > 0, (own + (d[1] * once + d[2] * twice + d[3] * more) * share) / np.maximum(follows, 1), share)
+
+
 def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text with a model learned from the rows where ``trains`` holds.
 
@@ -274,9 +355,9 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = Scorer(model)
         for batch in batches:
-            for first, counts, before, token in _tokens(batch.column(1)):
+            for first, counts, *run in _tokens(batch.column(1)):
                 firsts = np.cumsum(counts) - counts
-                known, single, full = (np.add.reduceat(x.astype(float), firsts) for x in score(before, token))
+                known, single, full = (np.add.reduceat(x.astype(float), firsts) for x in score(*run))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(counts)), pa.array(counts, pa.int64()),
                      pa.array(known.astype(np.int64)), pa.array(np.full(len(counts), model.tokens, np.int64)),

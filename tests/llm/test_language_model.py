@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from staylens.llm import language_model
 from staylens.llm.language_model import _discounts, score_texts
 
 
@@ -17,14 +18,18 @@ def tokens(text):
 
 
 def plain_scores(train, texts):
-    single, pairs = Counter(), Counter()
+    single, triples = Counter(), Counter()
     for t in train:
         found = tokens(t)
         single.update(found)
-        pairs.update(zip(["<start>", *found], found))
+        triples.update(zip(["<start>", "<start>", *found], ["<start>", *found], found))
+    pairs, longer = Counter((v, w) for _, v, w in triples), defaultdict(Counter)
+    for (u, v, w), n in triples.items():
+        longer[u, v][w] = n
     before, after = Counter(w for _, w in pairs), defaultdict(Counter)
     for (v, w), n in pairs.items():
         after[v][w] = n
+    d3 = _discounts([sum(n == k for n in triples.values()) for k in (1, 2, 3, 4)])
     d2 = _discounts([sum(n == k for n in pairs.values()) for k in (1, 2, 3, 4)])
     d1 = _discounts([sum(n == k for n in before.values()) for k in (1, 2, 3, 4)])
     spare = sum(d1[min(n, 3)] for n in before.values()) / (len(single) + 1)
@@ -34,15 +39,21 @@ def plain_scores(train, texts):
 
     # All words and one unknown word share everything.
     assert abs(sum(map(share, single)) + share("?") - 1) < 1e-9
-    totals = {v: (sum(n.values()), sum(d2[min(x, 3)] for x in n.values())) for v, n in after.items()}
-    out = []
+    totals = [{v: (sum(n.values()), sum(d[min(x, 3)] for x in n.values())) for v, n in counts.items()}
+              for counts, d in ((after, d2), (longer, d3))]
+
+    def mixed(n, d, context, lower):
+        total, rest = context
+        return (max(n - d[min(n, 3)], 0) + rest * lower) / total if total else lower
+
+    out, n_train = [], sum(single.values())
     for t in texts:
         found, base, full = tokens(t), 0.0, 0.0
-        for v, w in zip(["<start>", *found], found):
-            base += math.log10((single[w] + 1) / (sum(single.values()) + len(single) + 1))
-            (total, rest), n = totals.get(v, (0, 0)), pairs[v, w]
-            full += math.log10((max(n - d2[min(n, 3)], 0) + rest * share(w)) / total if total else share(w))
-        out.append((len(found), sum(single[w] > 0 for w in found), sum(single.values()), base, full))
+        for u, v, w in zip(["<start>", "<start>", *found], ["<start>", *found], found):
+            base += math.log10((single[w] + 1) / (n_train + len(single) + 1))
+            lower = mixed(pairs[v, w], d2, totals[0].get(v, (0, 0)), share(w))
+            full += math.log10(mixed(triples[u, v, w], d3, totals[1].get((u, v), (0, 0)), lower))
+        out.append((len(found), sum(single[w] > 0 for w in found), n_train, base, full))
     return out
 
 
@@ -56,6 +67,14 @@ def test_scores_match_plain_counts(spark, sf001):
         assert tuple(found[i, w[0]])[1:6] == pytest.approx(w, rel=1e-9)
 
 
+def test_several_shards_score_as_one(spark, sf001, monkeypatch):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    one = dict(score_texts(docs, F.col("doc_id") % 3 != 0).select("doc_id", "score").collect())
+    monkeypatch.setattr(language_model, "_CHARS_A_SHARD", 700_000)
+    many = dict(score_texts(docs, F.col("doc_id") % 3 != 0).select("doc_id", "score").collect())
+    assert many == pytest.approx(one, rel=1e-9)
+
+
 def test_tables_without_texts_or_training(spark):
     docs = spark.createDataFrame([(None, None), (1, "a b")], "doc_id long, text string")
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
