@@ -15,6 +15,7 @@ from staylens.llm.compression_quality import score_quality
 from staylens.llm.labelled import is_held_out
 from staylens.llm.language_model import score_texts
 from staylens.llm.neighbours import nearest_neighbours
+from staylens.llm.packing import pack_documents
 from staylens.llm.pieces import encode_pieces
 from staylens.llm.placement import place
 from staylens.llm.similar_texts import similar_texts
@@ -95,3 +96,8 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth id."""
     return nearest_neighbours(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens lie in sequences of 1024."""
+    return pack_documents(read(spark, tables_dir, "documents"))
