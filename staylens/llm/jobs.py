@@ -16,6 +16,7 @@ from staylens.llm.labelled import is_held_out
 from staylens.llm.language_model import score_texts
 from staylens.llm.neighbours import nearest_neighbours
 from staylens.llm.packing import pack_documents
+from staylens.llm.phrases import mine_phrases
 from staylens.llm.pieces import encode_pieces
 from staylens.llm.placement import place
 from staylens.llm.similar_texts import similar_texts
@@ -101,3 +102,8 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's tokens lie in sequences of 1024."""
     return pack_documents(read(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language over all documents."""
+    return mine_phrases(read(spark, tables_dir, "documents"))
