@@ -19,6 +19,7 @@ from staylens.llm.packing import pack_documents
 from staylens.llm.phrases import mine_phrases
 from staylens.llm.pieces import encode_pieces
 from staylens.llm.placement import place
+from staylens.llm.ranked_search import search
 from staylens.llm.similar_texts import similar_texts
 from staylens.llm.source_mixing import mix_sources
 from staylens.llm.token_files import read_token_files, write_token_files
@@ -107,3 +108,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 strongest phrases of each language over all documents."""
     return mine_phrases(read(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    return search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
