@@ -1,68 +1,34 @@
-"""Byte-level token ids of whole texts, with a memory of what each word becomes."""
+"""Byte-level token ids of whole texts."""
 
 from __future__ import annotations
 
-import os
-import re
+import base64
+from functools import lru_cache
 
 import numpy as np
 
-_UNITS_A_TEXT = 200
-_KEPT_UNITS, _KEPT_LENGTH = 500_000, 64
-#: White space as the tokenizers see it: U+001C to U+001F are not.
-_WHITE = r"[^\S\x1c-\x1f]"
-#: A byte-level vocabulary's words may begin with white space but never hold any after
-#: another character, so a text can be cut wherever white space begins.
-_UNIT = re.compile(rf"{_WHITE}*[\S\x1c-\x1f]+|{_WHITE}+")
-_CLOSED = re.compile(rf"{_WHITE}.*[\S\x1c-\x1f]", re.DOTALL)
-_workers: dict[str, ByteTokenizer] = {}
+#: The vocabulary's end mark; in a text it is a token of its own, after all others.
+END_MARK = "<|endoftext|>"
+#: How the vocabulary's words are parted: contractions, letters, digits, other characters, white space.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class ByteTokenizer:
-    """Encodes texts to little-endian unsigned 32-bit ids, exactly as the tokenizers library does."""
+    """Encodes texts to little-endian unsigned 32-bit ids; ``ranks`` holds a token in base 64 and its id on each line."""
 
-    def __init__(self, spec: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        from tokenizers import Tokenizer
+    def __init__(self, ranks: str):
+        from tiktoken import Encoding
 
-        self.model = Tokenizer.from_str(spec)
-        vocabulary = self.model.get_vocab()
-        self.bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for piece, i in vocabulary.items():
-            self.bytes_of[i] = len(piece)  # a byte is written as one character
-        self.known: dict[str, bytes] = {}
+        tokens = {base64.b64decode(token): int(i) for token, i in map(str.split, ranks.splitlines())}
+        self._model = Encoding("bytes", pat_str=WORDS, mergeable_ranks=tokens, special_tokens={END_MARK: len(tokens)})
 
-    @classmethod
-    def of_worker(cls, spec: str) -> ByteTokenizer:
-        """The worker process's tokenizer, kept from task to task."""
-        if spec not in _workers:
-            _workers.clear()
-            _workers[spec] = cls(spec)
-        return _workers[spec]
+    def encode(self, text: str | None) -> bytes:
+        text = text or ""
+        ids = self._model.encode(text, allowed_special="all") if END_MARK in text else self._model.encode_ordinary(text)
+        return np.array(ids, dtype="<u4").tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        parts = [_UNIT.findall(t) if t else [] for t in texts]
-        known = self.known
-        new = [u for u in set().union(*parts) if u not in known]
-        # Units that white space begins and does not end don't affect each other in one text.
-        joined, alone = [], []
-        for unit in new:
-            (joined if _CLOSED.fullmatch(unit) else alone).append(unit)
-        self._learn(joined, _UNITS_A_TEXT)
-        self._learn(alone, 1)
-        found = [b"".join(map(known.__getitem__, p)) for p in parts]
-        for unit in new:
-            if len(unit) > _KEPT_LENGTH:
-                del known[unit]
-        if len(known) > _KEPT_UNITS:
-            known.clear()
-        return found
 
-    def _learn(self, units: list[str], size: int) -> None:
-        groups = [units[i:i + size] for i in range(0, len(units), size)]
-        for group, e in zip(groups, self.model.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
-            ids = np.array(e.ids, dtype="<u4")
-            ends = np.cumsum([len(u.encode()) for u in group])
-            cuts = (np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1).tolist() if len(group) > 1 else [len(ids)]
-            packed = ids.tobytes()
-            self.known.update((u, packed[4 * a:4 * b]) for u, a, b in zip(group, [0, *cuts], cuts))
+@lru_cache(maxsize=1)
+def worker_tokenizer(ranks: str) -> ByteTokenizer:
+    """The worker process's tokenizer, kept from task to task."""
+    return ByteTokenizer(ranks)

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.byte_tokens import ByteTokenizer
+from staylens.llm.byte_tokens import worker_tokenizer
 from staylens.session import materialize
 
 _TEXTS_A_CALL = 200
@@ -106,21 +106,21 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
     Returns for each piece ``id_col``, ``piece``, ``start`` (the document's
     tokens before it), ``length``, ``ids_crc32`` of its ids as little-endian
     unsigned 32-bit integers, ``sequence_id`` and its ``offset`` there.
-    ``tokenizer_file`` defaults to ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``
-    and must be byte-level.
+    ``tokenizer_file`` lists the ranks of a byte-level vocabulary and defaults to
+    ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR``.
     """
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        spec = docs.sparkSession.sparkContext.broadcast(f.read())
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as f:
+        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, task = ByteTokenizer.of_worker(spec.value), TaskContext.get().partitionId()
+        tokenizer, task = worker_tokenizer(ranks.value), TaskContext.get().partitionId()
         turn, ids, found = 0, [], []
         for batch in batches:
             for at in range(0, len(batch), _TEXTS_A_CALL):
                 part = batch.slice(at, _TEXTS_A_CALL)
                 rows = []
-                for k, tokens in enumerate(tokenizer.encode(part.column(1).to_pylist())):
+                for k, tokens in enumerate(map(tokenizer.encode, part.column(1).to_pylist())):
                     tokens += end
                     n = len(tokens) // 4
                     cuts = [0, *range(n % capacity or min(n, capacity), n + 1, capacity)]
