@@ -22,6 +22,8 @@ from staylens.operators.quality import DATE_COLUMNS, iqr_fences, outlier_test
 from staylens.session import materialize
 
 REJECT_REASON = "price missing or <= 0"
+#: Columns that the reject log shows as delivered.
+REJECT_TEXTS = ("name", "price")
 
 # Fields whose IQR outliers are flagged on clean rows: (source, flag).
 OUTLIER_FLAGS = [
@@ -43,12 +45,13 @@ def add_price_clean(df: DataFrame) -> DataFrame:
 
 def split_on_price(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(kept, rejected)``: kept rows have ``price_clean > 0``; the reject log
-    keeps id, raw name and raw price text with a constant reason."""
+    keeps id, raw name and raw price text with a constant reason.  Where landing
+    kept the texts as delivered (``name_text``, ``price_text``), the log has those."""
     valid = F.coalesce(F.col("price_clean") > 0, F.lit(False))
     kept = df.filter(valid)
-    rejected = df.filter(~valid).select(
-        "id", "name", "price", F.lit(REJECT_REASON).alias("reason"))
-    return kept, rejected
+    texts = [F.col(f"{c}_text" if f"{c}_text" in df.columns else c).alias(c) for c in REJECT_TEXTS]
+    rejected = df.filter(~valid).select("id", *texts, F.lit(REJECT_REASON).alias("reason"))
+    return kept.drop(*[f"{c}_text" for c in REJECT_TEXTS]), rejected
 
 
 def date_columns(df: DataFrame, columns: list[str] = DATE_COLUMNS) -> dict:

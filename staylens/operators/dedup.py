@@ -10,20 +10,24 @@ def latest_per_id(listings: DataFrame, key: str = "id", order_col: str = "last_s
     """Collapse exact copies and keep the latest ``last_scraped`` row of each id.
 
     "Latest" compares the parsed scrape dates (text that is not a date
-    counts as oldest).  Rows of one id that differ but share a scrape day
-    are ordered by their price text, then yearly availability (the fields
-    a re-scrape changes), then a hash of the whole row, so the choice
-    depends only on row content, never on file or partition order.
+    counts as oldest).  Of rows of one id that differ but share a scrape day,
+    one with a positive price wins, then the lowest price, then the lowest
+    yearly availability (the fields a re-scrape changes), then a hash of the
+    whole row, so the choice depends only on row content, never on file or
+    partition order.
 
     The pick is an aggregation (``min_by`` over the whole row), so each task
     reduces its rows of an id to one before the shuffle: an id repeated in
     a large share of the rows costs no single task more than its own part.
     """
-    from staylens.functions.text import parse_iso_date
+    from staylens.functions.text import parse_iso_date, parse_price
     cols = listings.columns
-    ties = [F.col(c) for c in ("price", "availability_365") if c in cols]
+    ties = [F.col("availability_365")] if "availability_365" in cols else []
+    if "price" in cols:
+        price = parse_price("price")
+        ties = [F.coalesce(price > 0, F.lit(False)) == F.lit(False), price, *ties]
     newest_first = F.coalesce(-F.unix_date(parse_iso_date(order_col)), F.lit(2 ** 31 - 1))
-    order = F.struct(newest_first.alias("_d"), *ties, row_hash(listings).alias("_h"))
+    order = F.struct(newest_first.alias("_d"), *[c.alias(f"_t{i}") for i, c in enumerate(ties)], row_hash(listings).alias("_h"))
     picked = listings.groupBy(key).agg(F.min_by(F.struct(*[F.col(f"`{c}`") for c in cols]), order).alias("_row"))
     return picked.select(*[F.col("_row").getField(c).alias(c) for c in cols])
 

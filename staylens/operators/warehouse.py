@@ -98,12 +98,12 @@ def build_fact_listing_snapshot(master: DataFrame) -> DataFrame:
 
 
 def build_fact_calendar_daily(calendar: DataFrame, dim_listing: DataFrame) -> DataFrame:
-    """Calendar rows of known listings: parsed date and price, boolean availability."""
-    kept = calendar.join(dim_listing.select("listing_id"), "listing_id", "left_semi").dropDuplicates()
+    """Calendar rows of known listings: parsed date and price, boolean availability; rows equal in these count once."""
+    kept = calendar.join(dim_listing.select("listing_id"), "listing_id", "left_semi")
     return kept.select(
         "listing_id", parse_iso_date("date").alias("date"),
         parse_price("price").alias("price"),
-        (F.col("available") == "t").alias("available"))
+        (F.col("available") == "t").alias("available")).distinct()
 
 
 def build_star_schema(master: DataFrame, calendar: DataFrame) -> StarSchema:

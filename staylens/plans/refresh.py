@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.config import DEFAULT_CONFIG, MarketConfig
-from staylens.operators.cleaning import clean_listings
+from staylens.operators.cleaning import REJECT_TEXTS, clean_listings
 from staylens.operators.dedup import latest_per_id
 from staylens.operators.enrichment import enrich_listings
 from staylens.operators.features import build_price_features
@@ -86,7 +86,7 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str, out_dir: str,
     for t in RAW_TABLES:
         name = f"landed_{t}"
         if stale([name], [raw_time[t]]):
-            df = load_raw(spark, tables_dir, t)
+            df = load_raw(spark, tables_dir, t, keep_texts=REJECT_TEXTS if t == "listings" else ())
             store.write(name, df if df is not None else empty_raw(spark, t))
     landed_t = {t: store.written_at(f"landed_{t}") for t in RAW_TABLES}
 

@@ -14,7 +14,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.config import DEFAULT_CONFIG, MarketConfig
-from staylens.operators.cleaning import CleanResult, clean_listings
+from staylens.operators.cleaning import REJECT_TEXTS, CleanResult, clean_listings
 from staylens.operators.dedup import latest_per_id
 from staylens.operators.enrichment import enrich_listings
 from staylens.operators.master import build_master
@@ -57,7 +57,10 @@ class MarketSnapshot:
     def listings_one_per_id(self) -> DataFrame:
         """Raw listings reduced to one row per id, materialised once (the
         cleaning job and the raw pair searches all start from it)."""
-        return self._memo("dedup", lambda: materialize(latest_per_id(self.raw("listings"))))
+        def build():
+            listings = load_raw(self.spark, self.tables_dir, "listings", keep_texts=REJECT_TEXTS)
+            return materialize(latest_per_id(self.raw("listings") if listings is None else listings))
+        return self._memo("dedup", build)
 
     def raw_near_duplicate_pairs(self) -> DataFrame:
         """Near-duplicate pairs of the raw one-per-id listings, materialised once."""

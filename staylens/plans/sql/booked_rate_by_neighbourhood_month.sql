@@ -1,6 +1,7 @@
 -- Booked-or-blocked night share per neighbourhood and calendar month.
 WITH {master}, fact AS (
-    SELECT DISTINCT c.* FROM calendar c WHERE c.listing_id IN (SELECT id FROM master)
+    SELECT DISTINCT c.listing_id, c.date, c.available, TRY_CAST(NULLIF(regexp_replace(c.price, '[^0-9.]', '', 'g'), '') AS DOUBLE) AS price
+    FROM calendar c WHERE c.listing_id IN (SELECT id FROM master)
 )
 SELECT m.neighbourhood_cleansed, month(TRY_CAST(f.date AS DATE))::INTEGER AS month, count(*) AS n_nights,
        count(*) FILTER (WHERE f.available = 'f') AS n_booked,

@@ -3,14 +3,12 @@
 -- out: its name similarity has no SQL form.
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC NULLS LAST,
-                                 price NULLS FIRST, availability_365 NULLS FIRST) AS rn_
-    FROM listings
-),
-one_per_id AS (SELECT * EXCLUDE (rn_) FROM ranked WHERE rn_ = 1),
-priced AS (
-    SELECT *, TRY_CAST(NULLIF(regexp_replace(price, '[^0-9.]', '', 'g'), '') AS DOUBLE) AS price_clean
-    FROM one_per_id
+                                 coalesce(price_clean > 0, false) DESC, price_clean NULLS FIRST,
+                                 availability_365 NULLS FIRST) AS rn_
+    FROM (SELECT *, TRY_CAST(NULLIF(regexp_replace(price, '[^0-9.]', '', 'g'), '') AS DOUBLE) AS price_clean
+          FROM listings)
 ),
+priced AS (SELECT * EXCLUDE (rn_) FROM ranked WHERE rn_ = 1),
 kept AS (
     SELECT * REPLACE (
         round_even(latitude * 100000, 0) / 100000 AS latitude,

@@ -11,8 +11,9 @@ dim_neighbourhood AS (SELECT DISTINCT neighbourhood_cleansed FROM master),
 dim_listing AS (SELECT id AS listing_id, host_id, neighbourhood_cleansed FROM master),
 fact_listing_snapshot AS (SELECT id AS listing_id FROM master),
 fact_calendar_daily AS (
-    SELECT listing_id,
+    SELECT DISTINCT listing_id, available = 't' AS available,
+           TRY_CAST(NULLIF(regexp_replace(price, '[^0-9.]', '', 'g'), '') AS DOUBLE) AS price,
            CASE WHEN regexp_matches(trim(date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$')
                 THEN TRY_CAST(TRY_STRPTIME(substr(trim(date), 1, 10), '%Y-%m-%d') AS DATE) END AS date
-    FROM (SELECT DISTINCT * FROM calendar WHERE listing_id IN (SELECT id FROM master))
+    FROM calendar WHERE listing_id IN (SELECT id FROM master)
 )

@@ -124,16 +124,22 @@ def null_token_count(df: DataFrame) -> Column:
     return total
 
 
-def load_raw(spark: SparkSession, tables_dir: str, table: str, land: bool = True) -> DataFrame | None:
+def load_raw(spark: SparkSession, tables_dir: str, table: str, land: bool = True,
+             keep_texts: tuple[str, ...] = ()) -> DataFrame | None:
     """A raw table bound to its declared schema; ``None`` when the folder lacks it.
 
-    With ``land`` the null tokens are turned into nulls as well.
+    With ``land`` the null tokens are turned into nulls as well; the columns in
+    ``keep_texts`` also stay as delivered, under their names with ``_text`` added.
     """
     path = table_path(tables_dir, table)
     if path is None:
         return None
     df = bind_columns(read_table(spark, path), table)
-    return null_tokens_to_null(df) if land else df
+    if not land:
+        return df
+    as_delivered = {f"{c}_text": F.struct(c) for c in keep_texts}  # a struct is no text, so its tokens stay
+    return null_tokens_to_null(df.withColumns(as_delivered)).withColumns(
+        {f"{c}_text": F.col(f"{c}_text").getField(c) for c in keep_texts})
 
 
 def empty_raw(spark: SparkSession, table: str) -> DataFrame:

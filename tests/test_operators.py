@@ -134,7 +134,36 @@ def test_latest_per_id_with_a_hot_id(spark):
     rows += [(7, "2025-09-28", "$99.00", 5), (7, "not a date", "$1.00", 1), (8, "2025-01-01", "$5.00", 2)]
     df = spark.createDataFrame(rows, "id long, last_scraped string, price string, availability_365 long")
     got = {r["id"]: tuple(r) for r in latest_per_id(df.repartition(6)).collect()}
-    assert got[7] == (7, "2025-09-28", "$128.00", 28)
+    assert got[7] == (7, "2025-09-28", "$99.00", 5)
     assert got[8] == (8, "2025-01-01", "$5.00", 2)
     plan = latest_per_id(df)._jdf.queryExecution().executedPlan().toString()
     assert "partial_min_by" in plan
+
+
+def test_a_valid_price_wins_on_the_same_day(spark):
+    """Made-up re-scrapes of one day: missing, zero, tied and text-ordered prices."""
+    from staylens.operators.dedup import latest_per_id
+    day = "2025-09-21"
+    rows = [(1, day, None, 3), (1, day, "$50.00", 9), (2, day, "$100.00", 1), (2, day, "$99.00", 2),
+            (3, day, "$0.00", 1), (3, day, None, 1), (3, day, "$7.00", 5), (3, day, "$7.00", 4), (4, day, "$0.00", 8)]
+    df = spark.createDataFrame(rows, "id long, last_scraped string, price string, availability_365 long")
+    got = {r.id: (r.price, r.availability_365) for r in latest_per_id(df.repartition(5)).collect()}
+    assert got == {1: ("$50.00", 9), 2: ("$99.00", 2), 3: ("$7.00", 4), 4: ("$0.00", 8)}
+
+
+def test_rejected_rows_keep_delivered_texts(spark, sf001, tmp_path):
+    """Made-up listings whose name and price are null tokens."""
+    from staylens.plans.pipeline import rejected_price_rows
+    listings = spark.read.parquet(f"{sf001}/listings.parquet").limit(3).toPandas()
+    listings["id"], listings["name"], listings["price"] = [1, 2, 3], ["None", "Loft", None], ["N/A", "$80.00", ""]
+    spark.createDataFrame(listings, spark.read.parquet(f"{sf001}/listings.parquet").schema).write.parquet(f"{tmp_path}/listings.parquet")
+    got = {r.id: (r.name, r.price) for r in rejected_price_rows(spark, str(tmp_path)).collect()}
+    assert got == {1: ("None", "N/A"), 3: (None, "")}
+
+
+def test_nights_that_differ_in_unkept_columns_are_one_fact(spark):
+    from staylens.operators.warehouse import build_fact_calendar_daily
+    rows = [(1, "2025-09-21", "t", "$80.00", 2), (1, "2025-09-21", "t", "$80", 3), (1, "2025-09-22", "f", None, 2), (9, "2025-09-22", "f", None, 2)]
+    calendar = spark.createDataFrame(rows, "listing_id long, date string, available string, price string, minimum_nights long")
+    fact = build_fact_calendar_daily(calendar, spark.createDataFrame([(1,)], "listing_id long"))
+    assert sorted((str(r.date), r.price, r.available) for r in fact.collect()) == [("2025-09-21", 80.0, True), ("2025-09-22", None, False)]
