@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.bootstrap import replicate_sums
-from staylens.operators.quantiles import exact_percentiles
+from staylens.operators.local_lines import lowess_curve
 from staylens.plans.regression import OLS_NUMERIC
 from staylens.plans.snapshot import snapshot
-from staylens.session import materialize
 
 TREND_PREDICTORS = ["distance_from_centre_km", "host_tenure_years"]
 
@@ -52,66 +51,6 @@ def price_trend_bands(spark: SparkSession, tables_dir: str, replicates: int = 10
             .orderBy("predictor", "k"))
 
 
-def _tricube(d: Column, h: Column) -> Column:
-    u = d / h
-    return F.when(h == 0, F.when(d == 0, F.lit(1.0)).otherwise(F.lit(0.0))).when(
-        u < 1.0, F.pow(1.0 - F.pow(u, 3), 3)).otherwise(F.lit(0.0))
-
-
-def lowess_curve(points: DataFrame, frac: float = 2.0 / 3.0, iterations: int = 3) -> DataFrame:
-    """Robust LOWESS of ``y`` on ``x`` (Cleveland 1979), one row per distinct ``x``.
-
-    Every distinct ``x`` gets its own fit, whatever their number, so a curve
-    is the same on any size of table.  Each row is paired with each distinct
-    ``x``, and each local fit is a weighted aggregate with map-side partial
-    aggregation.  The bandwidth is the exact ``k``-th smallest distance and
-    the robustness scale the exact median absolute residual.
-    """
-    spark = points.sparkSession
-    pts = materialize(points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-                      .select(F.monotonically_increasing_id().alias("rid"), "x", "y"))
-    counts = pts.agg(F.count(F.lit(1)).alias("n")).first()
-    n = counts["n"]
-    if n == 0:
-        return spark.createDataFrame([], "x double, fitted double, n_at_x bigint")
-    k = max(int(frac * n), 1)
-    distinct_x = pts.groupBy("x").agg(F.count(F.lit(1)).alias("n_at_x"))
-    grid = distinct_x.select(F.col("x").alias("x0"))
-    grid_row = grid.agg(F.sort_array(F.collect_list("x0")).alias("grid"))
-    pairs = (pts.crossJoin(F.broadcast(grid_row)).select("rid", "x", "y", F.explode("grid").alias("x0"))
-             .withColumn("d", F.abs(F.col("x") - F.col("x0"))))
-    p = (k - 1) / (n - 1) if n > 1 else 0.0
-    bw = exact_percentiles(pairs, "d", [p], ["x0"]).select("x0", F.col("q0").alias("h"))
-    bw = materialize(bw)
-    weighted = pairs.join(bw, "x0").withColumn("tw", _tricube(F.col("d"), F.col("h")))
-    weighted = weighted.filter(F.col("tw") > 0).select("rid", "x", "y", "x0", "tw")
-    robust = None
-    fitted = None
-    for it in range(iterations + 1):
-        wts = weighted if robust is None else weighted.join(robust, "rid").withColumn(
-            "tw", F.col("tw") * F.col("r")).filter(F.col("tw") > 0)
-        s = wts.groupBy("x0").agg(
-            F.sum("tw").alias("sw"), F.sum(F.col("tw") * F.col("x")).alias("swx"),
-            F.sum(F.col("tw") * F.col("y")).alias("swy"), F.sum(F.col("tw") * F.col("x") ** 2).alias("swxx"),
-            F.sum(F.col("tw") * F.col("x") * F.col("y")).alias("swxy"))
-        xbar = F.col("swx") / F.col("sw")
-        ybar = F.col("swy") / F.col("sw")
-        sxx = F.col("swxx") / F.col("sw") - xbar * xbar
-        sxy = F.col("swxy") / F.col("sw") - xbar * ybar
-        slope = F.when(sxx > 1e-12 * F.greatest(F.lit(1.0), xbar * xbar), sxy / sxx).otherwise(F.lit(0.0))
-        fitted = materialize(s.select("x0", (ybar + slope * (F.col("x0") - xbar)).alias("fitted")))
-        if it == iterations:
-            break
-        resid = pts.join(fitted.withColumnRenamed("x0", "x"), "x")
-        resid = resid.select("rid", (F.col("y") - F.col("fitted")).alias("e"))
-        med = exact_percentiles(resid.select(F.abs("e").alias("ae")), "ae", [0.5]).select(F.col("q0").alias("s"))
-        scaled = F.col("e") / (6 * F.col("s"))
-        robust = materialize(resid.crossJoin(F.broadcast(med)).select(
-            "rid", F.when(F.col("s") == 0, F.when(F.col("e") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-            .when(F.abs(scaled) < 1, F.pow(1 - scaled * scaled, 2)).otherwise(F.lit(0.0)).alias("r")))
-    return distinct_x.join(fitted.withColumnRenamed("x0", "x"), "x", "left").select("x", "fitted", "n_at_x")
-
-
 def lowess_price_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """LOWESS of price on capacity, and of price below 1000 on distance, over
     the regression's complete cases."""

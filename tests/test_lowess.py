@@ -1,8 +1,10 @@
 """LOWESS against a direct NumPy implementation of the same definition on made-up rows."""
 
 import numpy as np
+import pytest
 
-from staylens.plans.smoothing import lowess_curve
+from staylens.operators import local_lines
+from staylens.operators.local_lines import lowess_curve
 
 
 def _numpy_lowess(x, y, frac=2 / 3, iters=3):
@@ -57,3 +59,21 @@ def test_more_than_a_thousand_different_x(spark):
     got = {r["x"]: r["fitted"] for r in lowess_curve(df).collect()}
     want = _numpy_lowess(x, y)
     assert len(got) == 1100 and max(abs(got[v] - want[v]) for v in want) < 1e-6
+
+
+@pytest.mark.parametrize("shape", ["even", "clusters", "tail", "ties"])
+def test_many_small_blocks(spark, monkeypatch, shape):
+    """Made-up points whose windows cross many blocks, gaps, far outliers and ties."""
+    monkeypatch.setattr(local_lines, "_VALUES_A_BLOCK", 7)
+    rng = np.random.default_rng(13)
+    x = {"even": rng.uniform(-3, 3, 300), "clusters": np.concatenate([rng.normal(0, 1e-3, 170), rng.normal(50, 2, 130)]),
+         "tail": rng.pareto(1.2, 300) * 10, "ties": np.concatenate([np.full(230, 4.0), rng.uniform(0, 9, 70)])}[shape]
+    y = np.cos(x) * 50 + rng.normal(scale=9, size=300)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double").repartition(3)
+    got = {r.x: r.fitted for r in lowess_curve(df, iterations=2).collect()}
+    want = _numpy_lowess(x, y, iters=2)
+    assert len(got) == len(want) and max(abs(got[v] - want[v]) for v in want) < 1e-6
+
+
+def test_no_points(spark):
+    assert lowess_curve(spark.createDataFrame([(None, 1.0)], "x double, y double")).count() == 0
