@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from staylens.operators.quantiles import exact_percentiles
 from staylens.session import materialize
 
-_VALUES_A_BLOCK = 1024
+_VALUES_A_BLOCK = 256
 _MOST_BLOCKS = 1 << 14
 _POWERS = 12  # a squared distance times the weight's ninth power, and 0
 _COMB = np.array([[comb(p, q) for q in range(_POWERS)] for p in range(_POWERS)], dtype="float64")
@@ -126,14 +126,16 @@ def _local_lines(by_x: DataFrame, n: int, k: int, size: int) -> DataFrame:
                 for power in range(3):
                     w = sum(c * d[:, :, power + 3 * j] / scale[:, None] ** (3 * j) for j, c in enumerate((1, -3, 3, -1)))
                     total[:, power] += np.where(h > 0, w.T, 0) * (-1 if side == 0 else 1) ** power
+        by_value = np.column_stack(weights)
         for at in range(0, len(points), 64):
             part = slice(at, at + 64)
             d = x - points[part, None]
             u = np.abs(d) / scale[part, None]
-            w = np.where(h[part, None] > 0, np.where(u < 1, (1 - u ** 3) ** 3, 0), d == 0)
-            for i, weight in enumerate(weights):
-                for power in range(3):
-                    total[i, power, part] += (w * d ** power) @ weight
+            w = np.maximum(1 - u * u * u, 0)
+            w = np.where(h[part, None] > 0, w * w * w, d == 0)
+            for power in range(3):
+                total[:, power, part] += (w @ by_value).T
+                w = w * d
         with np.errstate(divide="ignore", invalid="ignore"):
             (_, mean, square), (y, xy, _) = total / total[0, 0]
             spread = square - mean * mean
