@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.text import AMENITY_PATTERNS, amenity_flag, strip_unicode
+from staylens.operators.quantiles import exact_percentiles
 
 NUMERIC_FEATURES = [
     "accommodates", "bedrooms", "bathrooms_numeric", "minimum_nights", "review_scores_rating",
@@ -21,17 +22,15 @@ def top_levels(df: DataFrame, col: str, k: int) -> DataFrame:
     return counts.orderBy(F.col("_n").desc(), F.col(col).asc()).limit(k).select(col)
 
 
-def build_price_features(master: DataFrame, top_k: int = 15) -> DataFrame:
-    """Feature table keyed by ``id``, in the established order: flags and
-    encodings on all master rows (the rating median and the top
-    neighbourhoods are fitted on all rows), then incomplete rows dropped,
-    then the log-price label."""
-    df = master.withColumns({"nb_trim": strip_unicode("neighbourhood_cleansed"),
-                             **{name: amenity_flag("amenities", pattern) for name, pattern in AMENITY_PATTERNS}})
-    top = top_levels(df, "nb_trim", top_k).withColumn("_top", F.lit(True))
-    med = df.agg(F.median("review_scores_rating").alias("_med"))
+def encode_features(listings: DataFrame, master: DataFrame, top_k: int = 15) -> DataFrame:
+    """Flags and encodings of ``listings``; the rating median and the top
+    neighbourhoods are those of ``master``."""
+    area = {"nb_trim": strip_unicode("neighbourhood_cleansed")}
+    df = listings.withColumns({**area, **{name: amenity_flag("amenities", pattern) for name, pattern in AMENITY_PATTERNS}})
+    top = top_levels(master.withColumns(area), "nb_trim", top_k).withColumn("_top", F.lit(True))
+    med = exact_percentiles(master, "review_scores_rating", [0.5]).select(F.col("q0").alias("_med"))
     entire = (F.col("room_type") == "Entire home/apt").cast("int")
-    df = (df.join(F.broadcast(top), "nb_trim", "left").crossJoin(F.broadcast(med))
+    return (df.join(F.broadcast(top), "nb_trim", "left").crossJoin(F.broadcast(med))
           .withColumns({
               "neighbourhood_top": F.when(F.col("_top"), F.col("nb_trim")).otherwise(F.lit("Other")),
               "has_no_reviews": F.col("review_scores_rating").isNull().cast("int"),
@@ -40,12 +39,21 @@ def build_price_features(master: DataFrame, top_k: int = 15) -> DataFrame:
               "is_entire_home": entire,
               "entire_home_x_accommodates": entire * F.col("accommodates"),
           }))
-    df = df.na.drop(subset=["host_tenure_years", "bedrooms", "bathrooms_numeric", "price_clean"])
-    return df.select(
-        "id", *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
-        *[F.col(c).cast("int").alias(c) for c in BINARY_FEATURES],
-        "room_type", "property_type_group", "neighbourhood_top",
-        F.log1p("price_clean").alias("label"))
+
+
+def feature_columns() -> list[Column]:
+    return [F.col("id"), *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
+            *[F.col(c).cast("int").alias(c) for c in BINARY_FEATURES],
+            *[F.col(c) for c, _ in CATEGORICAL_FEATURES]]
+
+
+def build_price_features(master: DataFrame, top_k: int = 15) -> DataFrame:
+    """Feature table keyed by ``id``, in the established order: flags and
+    encodings on all master rows, then incomplete rows dropped, then the
+    log-price label."""
+    df = encode_features(master, master, top_k).na.drop(
+        subset=["host_tenure_years", "bedrooms", "bathrooms_numeric", "price_clean"])
+    return df.select(*feature_columns(), F.log1p("price_clean").alias("label"))
 
 
 def dummy_levels(features: DataFrame) -> list[tuple[str, str, str]]:
@@ -65,10 +73,12 @@ def dummy_levels(features: DataFrame) -> list[tuple[str, str, str]]:
 def design_columns(features: DataFrame, dummies: list[tuple[str, str, str]]) -> list[tuple[str, object]]:
     """Named feature expressions; a null numeric value (e.g. a missing
     coordinate) becomes the column's median over all rows."""
-    meds = features.agg(*[F.median(c).alias(c) for c in NUMERIC_FEATURES]).first()
+    cells = features.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in NUMERIC_FEATURES]))
+                            .alias("cell")).select("cell.*")
+    meds = {r.feature: r.q0 for r in exact_percentiles(cells, "value", [0.5], ["feature"]).collect()}
     cols = []
     for c in NUMERIC_FEATURES:
-        fill = meds[c] if meds[c] is not None else 0.0
+        fill = meds.get(c, 0.0)
         cols.append((c, F.coalesce(F.col(c), F.lit(float(fill)))))
     cols += [(c, F.col(c).cast("double")) for c in BINARY_FEATURES]
     cols += [(name, (F.col(col) == F.lit(lvl)).cast("double")) for col, lvl, name in dummies]

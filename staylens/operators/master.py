@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.config import DEFAULT_CONFIG, MarketConfig
@@ -26,6 +26,21 @@ def neighbourhood_measures(df: DataFrame) -> DataFrame:
     return df.groupBy("neighbourhood_cleansed").agg(*aggs)
 
 
+def place_and_tenure(cfg: MarketConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """Host tenure and distance from the centre of clean listings."""
+    return {"host_tenure_years": F.datediff(F.lit(cfg.snapshot_date), F.col("host_since")) / F.lit(365.25),
+            "distance_from_centre_km": haversine_km("latitude", "longitude", F.lit(cfg.centre_lat),
+                                                    F.lit(cfg.centre_lon), cfg.earth_radius_km)}
+
+
+def with_bathrooms(df: DataFrame, table: DataFrame) -> DataFrame:
+    """Add ``bathrooms_numeric``, chosen for the whole of ``table``: the numeric
+    column when it holds any value there, else the first number of the text."""
+    has_numeric = table.agg((F.count("bathrooms") > 0).alias("_has_bath"))
+    number = F.when(F.col("_has_bath"), F.col("bathrooms")).otherwise(first_number("bathrooms_text"))
+    return df.crossJoin(F.broadcast(has_numeric)).withColumn("bathrooms_numeric", number).drop("_has_bath")
+
+
 def build_master(enriched: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add tenure, review frequency, price per bedroom, bathrooms, distance
     from the centre, and the neighbourhood measures of every row."""
@@ -33,20 +48,11 @@ def build_master(enriched: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> Dat
     days_first = F.datediff(snap, F.col("first_review_date_computed"))
     n = F.col("review_count_computed")
     df = enriched.withColumns({
-        "host_tenure_years": F.datediff(snap, F.col("host_since")) / F.lit(365.25),
+        **place_and_tenure(cfg),
         "reviews_per_month": F.when((n > 0) & (days_first > 0), n / (days_first / F.lit(30.44))),
         "price_per_bedroom": F.when(F.col("bedrooms") != 0, F.col("price_clean") / F.col("bedrooms")),
-        "distance_from_centre_km": haversine_km("latitude", "longitude", F.lit(cfg.centre_lat),
-                                                F.lit(cfg.centre_lon), cfg.earth_radius_km),
     })
-    # Bathrooms are chosen for the whole table: the numeric column when it
-    # holds any value, else the first number of the text.
-    has_numeric = df.agg((F.count("bathrooms") > 0).alias("_has_bath"))
-    df = (df.crossJoin(F.broadcast(has_numeric))
-          .withColumn("bathrooms_numeric",
-                      F.when(F.col("_has_bath"), F.col("bathrooms"))
-                      .otherwise(first_number("bathrooms_text")))
-          .drop("_has_bath"))
+    df = with_bathrooms(df, df)
     stats = neighbourhood_measures(df)
     return df.join(stats, "neighbourhood_cleansed", "left")
 

@@ -11,10 +11,11 @@ fits submitted concurrently.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,6 +92,26 @@ def ridge_from_gram(g: np.ndarray, alpha: float = 1.0) -> tuple[float, np.ndarra
     return float(ybar - mean @ w), w
 
 
+@dataclass
+class LinearModel:
+    """``base`` plus the features times their ``slopes``."""
+
+    base: float
+    slopes: np.ndarray
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return self.base + x @ self.slopes
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        terms = [(-1, float(self.base)), *enumerate(map(float, self.slopes))]
+        spark.createDataFrame(terms, "feature int, slope double").coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LinearModel:
+        terms = [r.slope for r in spark.read.parquet(path).orderBy("feature").collect()]
+        return cls(terms[0], np.array(terms[1:]))
+
+
 def ridge_standardised_coefficients(g: np.ndarray, alpha: float = 1.0) -> np.ndarray:
     """Coefficients on the standardised scale (slope × population std)."""
     n = g[0, 0]

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.numeric import round_half_even_scaled
-from staylens.operators.features import build_price_features, design_columns, dummy_levels, with_folds
-from staylens.operators.models import (assemble, error_metrics, fold_gram, ridge_cv,
+from staylens.operators.boosting import boost
+from staylens.operators.cleaning import add_price_clean, categorical_columns, coordinate_columns, date_columns
+from staylens.operators.features import (build_price_features, design_columns, dummy_levels, encode_features,
+                                         feature_columns, with_folds)
+from staylens.operators.master import place_and_tenure, with_bathrooms
+from staylens.operators.models import (LinearModel, assemble, error_metrics, fold_gram, ridge_cv, ridge_from_gram,
                                        ridge_standardised_coefficients, tree_cv)
+from staylens.operators.quality import union_all
+from staylens.operators.trees import TreeModel, from_mllib, shap_table, with_predictions
 from staylens.plans.distributions import box_stats
 from staylens.plans.snapshot import snapshot
-from staylens.session import materialize
+from staylens.session import materialize, scratch_path
+from staylens.sources.sinks import results
 
 MODEL_NAMES = {"ridge": "Ridge Regression", "forest": "Random Forest", "boosted": "Gradient Boosting"}
 
@@ -20,9 +32,7 @@ MODEL_NAMES = {"ridge": "Ridge Regression", "forest": "Random Forest", "boosted"
 # per pass over the data, node positions kept with the rows), not the trees.
 FOREST_PARAMS = dict(numTrees=200, maxDepth=12, featureSubsetStrategy="all", subsamplingRate=1.0,
                      bootstrap=True, seed=42, maxBins=64, maxMemoryInMB=1024, cacheNodeIds=True)
-# MLlib fits each later tree to twice the residual, so a step of 0.025 scales residual trees by 0.05.
-BOOSTED_PARAMS = dict(maxIter=200, maxDepth=3, stepSize=0.025, lossType="squared", subsamplingRate=1.0,
-                      featureSubsetStrategy="all", seed=42, maxBins=64)
+BOOSTED_PARAMS = dict(rounds=200, depth=3, rate=0.05)
 
 
 def price_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,13 +51,18 @@ def design(spark: SparkSession, tables_dir: str):
     snap = snapshot(spark, tables_dir)
 
     def build():
-        feats = price_feature_table(spark, tables_dir)
-        cols = design_columns(feats, dummy_levels(feats))
-        rows = materialize(assemble(with_folds(feats), cols, ["id", "fold", "label"]))
+        cols = model_inputs(spark, tables_dir)
+        rows = materialize(assemble(with_folds(price_feature_table(spark, tables_dir)), cols, ["id", "fold", "label"]))
         return rows, [n for n, _ in cols]
     return snap.shared("design", build)
 
 
+def model_inputs(spark: SparkSession, tables_dir: str) -> list[tuple[str, Column]]:
+    """The models' inputs by name, as expressions over rows with the columns of the feature table."""
+    feats = price_feature_table(spark, tables_dir)
+    return snapshot(spark, tables_dir).shared("model inputs", lambda: design_columns(feats, dummy_levels(feats)))
+
+
 def ridge_price_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold out-of-fold ridge predictions (penalty 1, standardised features)."""
     snap = snapshot(spark, tables_dir)
@@ -60,7 +75,6 @@ def ridge_price_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forest_price_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold out-of-fold random-forest predictions (200 trees, depth 12, all features)."""
-    from pyspark.ml.regression import RandomForestRegressor
     snap = snapshot(spark, tables_dir)
 
     def build():
@@ -70,14 +84,13 @@ def forest_price_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def boosted_price_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five-fold out-of-fold gradient-boosting predictions (200 rounds, depth 3, rate 0.05)."""
-    from pyspark.ml.regression import GBTRegressor
-    snap = snapshot(spark, tables_dir)
-
+    """Five-fold out-of-fold gradient-boosting predictions (200 rounds, depth 3, every tree scaled by 0.05)."""
     def build():
-        rows, _ = design(spark, tables_dir)
-        return materialize(tree_cv(rows, lambda: GBTRegressor(**BOOSTED_PARAMS)))
-    return snap.shared("cv:boosted", build)
+        rows, names = design(spark, tables_dir)
+        models = boost(rows, len(names), list(range(5)), **BOOSTED_PARAMS)
+        return materialize(union_all([with_predictions(rows.where(F.col("fold") == fold), model, ["id", "fold", "label"])
+                                      for fold, model in enumerate(models)]))
+    return snapshot(spark, tables_dir).shared("cv:boosted", build)
 
 
 _CV = {"ridge": ridge_price_cv, "forest": forest_price_cv, "boosted": boosted_price_cv}
@@ -169,50 +182,75 @@ def ridge_top_coefficients(spark: SparkSession, tables_dir: str, k: int = 10) ->
             .filter(F.col("rank_no") <= k).select("rank_no", "feature", "coefficient").orderBy("rank_no"))
 
 
-def _ensemble_leaves(spark: SparkSession, model, kind: str):
-    """Leaves of every tree with its ensemble weight, read from the model's saved node table."""
-    from staylens.operators.shap import leaves_from_nodes
-    from staylens.session import scratch_path
-    path = scratch_path(spark, "tree-model")
-    model.write().overwrite().save(path)
-    nodes = (spark.read.parquet(f"{path}/data")
-             .select("treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
-                     F.col("nodeData.split.featureIndex").alias("featureIndex"),
-                     F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold"))
-             .toPandas())
-    weights = list(model.treeWeights)
-    scale = 1.0 / len(weights) if kind == "forest" else 1.0
-    leaves = []
-    for tree_id, part in nodes.groupby("treeID"):
-        leaves += leaves_from_nodes(part, weights[int(tree_id)] * scale)
-    return leaves
-
-
-def tree_shap_importance(spark: SparkSession, tables_dir: str, background_rows: int = 100,
-                         seed: int = 42) -> DataFrame:
-    """Refit the better tree model on all feature rows and attribute every
-    prediction to the features with exact interventional Shapley values
-    against a seeded background of at most 100 rows; rank features by mean
-    absolute value."""
-    import numpy as np
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-
-    from staylens.operators.shap import predict, shap_table
-
-    kind = best_model_key(spark, tables_dir, trees_only=True)
-    rows, names = design(spark, tables_dir)
-    est = RandomForestRegressor(**FOREST_PARAMS) if kind == "forest" else GBTRegressor(**BOOSTED_PARAMS)
-    model = est.fit(rows.select("label", array_to_vector("x").alias("features")))
-    leaves = _ensemble_leaves(spark, model, kind)
-    picked = (rows.orderBy(F.xxhash64(F.col("id"), F.lit(seed)), "id").limit(background_rows)
-              .select("x").collect())
-    background = np.array([r["x"] for r in picked], dtype="float64").reshape(len(picked), len(names))
-    base = float(predict(background, leaves).mean()) if len(picked) else 0.0
-    values = shap_table(rows, leaves, background, names)
-    values = materialize(values.withColumn("base_value", F.lit(base)))
+def fitted_model(spark: SparkSession, tables_dir: str, kind: str) -> TreeModel | LinearModel:
+    """A price model refitted on all feature rows, stored as the result table ``price_model_KIND`` and read back."""
+    store = results(spark, tables_dir)
+
+    def build():
+        rows, names = design(spark, tables_dir)
+        if kind == "ridge":
+            model = LinearModel(*ridge_from_gram(fold_gram(rows.withColumn("fold", F.lit(0)), len(names))[0]))
+        elif kind == "boosted":
+            model, = boost(rows, len(names), [-1], **BOOSTED_PARAMS)
+        else:
+            forest = RandomForestRegressor(**FOREST_PARAMS).fit(rows.select("label", array_to_vector("x").alias("features")))
+            model = from_mllib(spark, forest, scratch_path(spark, "forest"))
+        version = f"price_model_{kind}/{uuid.uuid4().hex[:12]}"
+        model.save(spark, f"{store.root}/{version}")
+        store.publish({f"price_model_{kind}": version})
+        return type(model).load(spark, store.path(f"price_model_{kind}"))
+    return snapshot(spark, tables_dir).shared(f"model:{kind}", build)
+
+
+def suggest_listing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A suggested nightly price for every listing, rejected ones included, and how far the asking price lies from it.
+
+    Listings that the models learn from get the best model's out-of-fold
+    prediction, so no asking price shapes its own suggestion.  The others are
+    scored with the stored model; their missing features are read as medians,
+    and categories the model never saw as its first ones.
+    """
+    snap, kind = snapshot(spark, tables_dir), best_model_key(spark, tables_dir)
+    known = _CV[kind](spark, tables_dir).select("id", "predicted", F.lit(True).alias("is_out_of_fold"))
+    listings = add_price_clean(snap.listings_one_per_id())
+    others = listings.join(known, "id", "left_anti")
+    others = others.withColumns({**date_columns(others), **categorical_columns(), **coordinate_columns(snap.cfg)})
+    others = with_bathrooms(others.withColumns(place_and_tenure(snap.cfg)), snap.master())
+    encoded = encode_features(others, snap.master(), snap.cfg.top_neighbourhoods).select(*feature_columns())
+    inputs = [(name, F.coalesce(value, F.lit(0.0))) for name, value in model_inputs(spark, tables_dir)]
+    scored = with_predictions(assemble(encoded, inputs, ["id"]), fitted_model(spark, tables_dir, kind), ["id"])
+    price = F.col("suggested_price")
+    return (listings.select("id", F.when(F.col("price_clean") > 0, F.col("price_clean")).alias("price_clean"))
+            .join(known.unionByName(scored.withColumn("is_out_of_fold", F.lit(False))), "id")
+            .withColumn("suggested_price", F.expm1("predicted"))
+            .select("id", "price_clean", "suggested_price",
+                    F.try_divide(F.lit(100.0) * (F.col("price_clean") - price), price).alias("gap_pct"), "is_out_of_fold"))
+
+
+def _explained(spark: SparkSession, tables_dir: str, background_rows: int = 100, seed: int = 42) -> DataFrame:
+    """Shapley values of the better tree model for every feature row, against a seeded background."""
+    def build():
+        rows, names = design(spark, tables_dir)
+        model = fitted_model(spark, tables_dir, best_model_key(spark, tables_dir, trees_only=True))
+        picked = rows.orderBy(F.xxhash64(F.col("id"), F.lit(seed)), "id").limit(background_rows).select("x").collect()
+        background = np.array([r.x for r in picked], dtype="float64").reshape(len(picked), len(names))
+        base = float(model.predict(background).mean()) if picked else 0.0
+        return materialize(shap_table(rows, model, background, names).withColumn("base_value", F.lit(base)))
+    return snapshot(spark, tables_dir).shared("shap", build)
+
+
+def tree_shap_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refit the better tree model on all feature rows, attribute every prediction to
+    the features with exact interventional Shapley values, and rank features by
+    mean absolute value."""
+    values = _explained(spark, tables_dir)
     importance = values.groupBy("feature").agg(F.avg(F.abs("shap_value")).alias("_imp"))
     ranked = importance.withColumn("importance_rank", F.row_number().over(
         Window.orderBy(F.col("_imp").desc(), F.col("feature").asc())).cast("int")).drop("_imp")
     return (values.join(F.broadcast(ranked), "feature")
             .select("id", "feature", "shap_value", "base_value", "prediction", "importance_rank"))
+
+
+def listing_price_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each feature of every listing adds to or takes from its predicted log price, next to the feature's value."""
+    return _explained(spark, tables_dir).select("id", "feature", "feature_value", "shap_value", "base_value", "prediction")

@@ -4,7 +4,7 @@ Stages run in order and each reads the previous stage's *written* table,
 so a rerun after a stop picks up from disk.  A stage is redone when its
 output is missing or older than any of its inputs, or when the parameters or
 source files differ from the last run's; every output is
-overwritten whole (never appended).  The run writes the stage audit
+replaced whole (never appended), and a stage that stops leaves the earlier tables readable.  The run writes the stage audit
 (``stage_audit``), the facts without a listing (``orphan_facts``) and the
 key audit (``key_audit``), and fails if a primary key is violated.
 """
@@ -27,55 +27,23 @@ from staylens.operators.warehouse import build_star_schema, key_audit, orphan_fa
 from staylens.session import checkpoint_dir
 from staylens.sources.raw import empty_raw, load_raw, source_files, table_path
 from staylens.sources.schemas import RAW_TABLES
+from staylens.sources.sinks import TableStore
 
 STAR_TABLES = ["dim_host", "dim_neighbourhood", "dim_listing", "dim_date", "fact_listing_snapshot",
                "fact_calendar_daily"]
 
 
-class _Store:
-    """Written tables under one root, with modification times from the file system."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _mtime(self, location: str) -> int | None:
-        p = self._path(location)
-        fs = p.getFileSystem(self._conf)
-        if not fs.exists(p):
-            return None
-        return fs.getFileStatus(p).getModificationTime()
-
-    def written_at(self, name: str) -> int | None:
-        return self._mtime(self.path(name) + "/_SUCCESS")
-
-    def source_time(self, location: str) -> int:
-        return self._mtime(location) or 0
-
-    def write(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-
 def refresh_snapshot(spark: SparkSession, tables_dir: str, out_dir: str,
                      cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Run every stage into ``out_dir``; one row per written table with its row count."""
-    store = _Store(spark, out_dir)
-    raw_time = {t: store.source_time(table_path(tables_dir, t)) if table_path(tables_dir, t) else 0
+    store = TableStore(spark, out_dir)
+    raw_time = {t: store.modified(table_path(tables_dir, t)) if table_path(tables_dir, t) else 0
                 for t in RAW_TABLES}
 
     # Other parameters or source files make every output stale: their record is an input of each stage.
     settings = repr((cfg, source_files(tables_dir)))
     if store.written_at("settings") is None or store.read("settings").first()[0] != settings:
-        store.write("settings", spark.createDataFrame([(settings,)], "settings string"))
+        store.write({"settings": spark.createDataFrame([(settings,)], "settings string")})
     settings_time = store.written_at("settings")
 
     def stale(outputs: list[str], input_times: list[int]) -> bool:
@@ -87,41 +55,37 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str, out_dir: str,
         name = f"landed_{t}"
         if stale([name], [raw_time[t]]):
             df = load_raw(spark, tables_dir, t, keep_texts=REJECT_TEXTS if t == "listings" else ())
-            store.write(name, df if df is not None else empty_raw(spark, t))
+            store.write({name: df if df is not None else empty_raw(spark, t)})
     landed_t = {t: store.written_at(f"landed_{t}") for t in RAW_TABLES}
 
     # Clean, with the reject log.
     if stale(["listings_clean", "rejected_rows"], [landed_t["listings"]]):
         res = clean_listings(latest_per_id(store.read("landed_listings")), cfg)
-        store.write("listings_clean", res.clean)
-        store.write("rejected_rows", res.rejected)
-        store.write("date_parse_loss", date_parse_loss(store.read("landed_listings")))
+        store.write({"listings_clean": res.clean, "rejected_rows": res.rejected,
+                     "date_parse_loss": date_parse_loss(store.read("landed_listings"))})
 
     # Enrich.
     if stale(["listings_enriched"], [store.written_at("listings_clean"), landed_t["calendar"],
                                      landed_t["reviews"]]):
-        store.write("listings_enriched", enrich_listings(
-            store.read("listings_clean"), store.read("landed_calendar"), store.read("landed_reviews"), cfg))
+        store.write({"listings_enriched": enrich_listings(
+            store.read("listings_clean"), store.read("landed_calendar"), store.read("landed_reviews"), cfg)})
 
     # Derive the master table.
     if stale(["listings_master"], [store.written_at("listings_enriched")]):
-        store.write("listings_master", build_master(store.read("listings_enriched"), cfg))
+        store.write({"listings_master": build_master(store.read("listings_enriched"), cfg)})
 
     # Star schema: dimensions before facts.
     if stale(STAR_TABLES, [store.written_at("listings_master"), landed_t["calendar"]]):
         star = build_star_schema(store.read("listings_master"), store.read("landed_calendar")).tables()
-        for name in STAR_TABLES:
-            store.write(name, star[name])
+        store.write({name: star[name] for name in STAR_TABLES})
 
     # Audits.
     master = store.read("listings_master")
-    store.write("stage_audit", stage_audit(
+    store.write({"stage_audit": stage_audit(
         store.read("landed_listings"), store.read("listings_clean"), store.read("rejected_rows"), master,
-        build_price_features(master, cfg.top_neighbourhoods)))
+        build_price_features(master, cfg.top_neighbourhoods))})
     star_written = {name: store.read(name) for name in STAR_TABLES}
-    store.write("orphan_facts", orphan_facts(star_written))
-    audit = key_audit(star_written)
-    store.write("key_audit", audit)
+    store.write({"orphan_facts": orphan_facts(star_written), "key_audit": key_audit(star_written)})
     audit = store.read("key_audit")
     pk_broken = audit.filter(F.col("constraint_name").startswith("pk_") & (F.col("violations") > 0)).collect()
     if pk_broken:

@@ -19,8 +19,9 @@ from staylens.operators.dedup import latest_per_id
 from staylens.operators.enrichment import enrich_listings
 from staylens.operators.master import build_master
 from staylens.operators.warehouse import StarSchema, build_star_schema
-from staylens.session import materialize
+from staylens.session import checkpoint_dir, materialize
 from staylens.sources.raw import empty_raw, load_raw, source_files, table_path
+from staylens.sources.sinks import stored
 
 
 class MarketSnapshot:
@@ -39,6 +40,10 @@ class MarketSnapshot:
                 self._cache[key] = build()
             return self._cache[key]
 
+    def _kept(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` as a result table; without a shared folder it is only persisted."""
+        return stored(self.spark, self.tables_dir, name, df) if checkpoint_dir(self.spark) else materialize(df)
+
     # ----------------------------------------------------------------- raw
     def raw(self, table: str, land: bool = True) -> DataFrame:
         """A raw table bound to its declared schema (landed: null tokens as null)."""
@@ -65,21 +70,21 @@ class MarketSnapshot:
     def raw_near_duplicate_pairs(self) -> DataFrame:
         """Near-duplicate pairs of the raw one-per-id listings, materialised once."""
         from staylens.operators.near_duplicates import near_duplicate_pairs
-        return self._memo("raw_pairs", lambda: materialize(
+        return self._memo("raw_pairs", lambda: self._kept("near_duplicate_pairs",
             near_duplicate_pairs(self.listings_one_per_id(), self.cfg.near_duplicate_threshold)))
 
     def cleaned(self) -> CleanResult:
         def build():
             res = clean_listings(self.listings_one_per_id(), self.cfg)
-            return CleanResult(materialize(res.clean), res.rejected)
+            return CleanResult(self._kept("listings_clean", res.clean), res.rejected)
         return self._memo("clean", build)
 
     def enriched(self) -> DataFrame:
-        return self._memo("enriched", lambda: enrich_listings(
-            self.cleaned().clean, self.raw("calendar"), self.raw("reviews"), self.cfg))
+        return self._memo("enriched", lambda: self._kept("listings_enriched", enrich_listings(
+            self.cleaned().clean, self.raw("calendar"), self.raw("reviews"), self.cfg)))
 
     def master(self) -> DataFrame:
-        return self._memo("master", lambda: materialize(build_master(self.enriched(), self.cfg)))
+        return self._memo("master", lambda: self._kept("listings_master", build_master(self.enriched(), self.cfg)))
 
     def star(self) -> StarSchema:
         """The star schema; the daily fact (calendar-sized) is materialised once."""

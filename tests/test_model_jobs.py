@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 
 from staylens.operators.features import BINARY_FEATURES, CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from staylens.plans import market, models, regression
+from staylens.plans import market, models, pipeline, regression
 
 
 def _design(feats: pd.DataFrame) -> pd.DataFrame:
@@ -92,3 +92,31 @@ def test_leaderboard_metrics_follow_definitions(spark, sf001):
             med = d.label.median()
             assert math.sqrt(((d.label - d.predicted) ** 2).mean()) < math.sqrt(((d.label - med) ** 2).mean())
             assert naive["n_rows"] == len(d)
+
+
+def test_every_listing_gets_a_price(spark, sf001):
+    raw = spark.read.parquet(os.path.join(sf001, "listings.parquet")).select("id").distinct()
+    got = models.suggest_listing_prices(spark, sf001).toPandas()
+    assert sorted(got["id"]) == sorted(r.id for r in raw.collect())
+    assert got["suggested_price"].notna().all() and (got["suggested_price"] > -1).all()
+    learned = {r.id for r in models.price_features(spark, sf001).select("id").collect()}
+    assert set(got.loc[got["is_out_of_fold"], "id"]) == learned
+    rejected = {r.id for r in pipeline.rejected_price_rows(spark, sf001).collect()}
+    assert set(got.loc[got["price_clean"].isna(), "id"]) == rejected
+    priced = got.dropna(subset=["price_clean"])
+    assert np.allclose(priced["gap_pct"], 100 * (priced["price_clean"] / priced["suggested_price"] - 1))
+
+
+def test_a_stored_model_reads_listings_as_in_training(spark, sf001):
+    rows, names = models.design(spark, sf001)
+    for kind in ("ridge", "boosted"):
+        model = models.fitted_model(spark, sf001, kind)
+        x, y = (np.array(v) for v in zip(*[(r.x, r.label) for r in rows.select("x", "label").collect()]))
+        assert ((model.predict(x) - y) ** 2).mean() < y.var()
+
+
+def test_attributions_show_the_values_that_the_model_reads(spark, sf001):
+    rows, names = models.design(spark, sf001)
+    want = {(r.id, n): v for r in rows.collect() for n, v in zip(names, r.x)}
+    got = {(r.id, r.feature): r.feature_value for r in models.listing_price_attributions(spark, sf001).collect()}
+    assert got == want

@@ -10,6 +10,7 @@ from staylens.operators.enrichment import calendar_metrics, review_metrics
 from staylens.plans.refresh import refresh_snapshot
 from staylens.streaming.jobs import stream_calendar_occupancy, stream_monthly_review_counts, stream_review_metrics
 from staylens.plans.market import monthly_counts
+from staylens.sources.sinks import TableStore
 from staylens.functions.text import parse_iso_date
 
 
@@ -62,10 +63,10 @@ def test_refresh_reruns_only_stale_stages(spark, sf001):
         spark.read.parquet(os.path.join(sf001, f"{t}.parquet")).write.parquet(os.path.join(src, f"{t}.parquet"))
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = _rows(refresh_snapshot(spark, src, out))
-    marker = os.path.join(out, "listings_master", "_SUCCESS")
-    stamp = os.path.getmtime(marker)
+    store = TableStore(spark, out)
+    stamp = store.written_at("listings_master")
     assert _rows(refresh_snapshot(spark, src, out)) == first
-    assert os.path.getmtime(marker) == stamp
+    assert store.written_at("listings_master") == stamp
     # A newer delivery of the listings redoes the stages that depend on it.
     listings = spark.read.parquet(os.path.join(src, "listings.parquet"))
     newer = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -73,7 +74,7 @@ def test_refresh_reruns_only_stale_stages(spark, sf001):
     for t in ("calendar", "reviews", "neighbourhoods"):
         spark.read.parquet(os.path.join(src, f"{t}.parquet")).write.parquet(os.path.join(newer, f"{t}.parquet"))
     assert _rows(refresh_snapshot(spark, newer, out)) == first
-    assert os.path.getmtime(marker) > stamp
+    assert store.written_at("listings_master") > stamp
     names = {r[0] for r in first}
     assert {"landed_listings", "listings_clean", "rejected_rows", "listings_master", "fact_calendar_daily"} <= names
 
@@ -89,4 +90,4 @@ def test_refresh_stops_on_a_primary_key_violation(spark, data_root):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with pytest.raises(RuntimeError, match="pk_fact_calendar_daily"):
         refresh_snapshot(spark, odd, out)
-    assert os.path.exists(os.path.join(out, "key_audit", "_SUCCESS"))
+    assert TableStore(spark, out).written_at("key_audit")

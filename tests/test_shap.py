@@ -6,17 +6,16 @@ import math
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 
-from staylens.operators.shap import predict, shap_table, shap_values
-from staylens.plans.models import _ensemble_leaves
+from staylens.operators.boosting import boost
+from staylens.operators.trees import from_mllib, shap_table
+from staylens.session import scratch_path
 
 
 def _brute_force(model, x, background, p):
-    from pyspark.ml.linalg import Vectors
-
     def f(v):
-        return model.predict(Vectors.dense(v))
+        return model.predict(np.array([v]))[0]
 
     phi = np.zeros(p)
     for z in background:
@@ -44,29 +43,27 @@ def test_forest_matches_enumeration(spark):
     x, df = _data(spark, rng)
     model = RandomForestRegressor(numTrees=3, maxDepth=4, seed=5, featureSubsetStrategy="all").fit(
         df.select("label", array_to_vector("x").alias("features")))
-    leaves = _ensemble_leaves(spark, model, "forest")
+    trees = from_mllib(spark, model, scratch_path(spark, "forest"))
     bg = x[:7]
-    phi = shap_values(x[10:14], bg, leaves, 4)
+    phi = trees.shap_values(x[10:14], bg)
     for r, row in enumerate(x[10:14]):
-        assert np.allclose(phi[r], _brute_force(model, row, bg, 4), atol=1e-9)
+        assert np.allclose(phi[r], _brute_force(trees, row, bg, 4), atol=1e-9)
     from pyspark.ml.linalg import Vectors
-    assert np.allclose(predict(x[:20], leaves), [model.predict(Vectors.dense(v)) for v in x[:20]], atol=1e-12)
+    assert np.allclose(trees.predict(x[:20]), [model.predict(Vectors.dense(v)) for v in x[:20]], atol=1e-12)
 
 
 def test_boosting_sums_to_prediction(spark):
     rng = np.random.default_rng(2)
     x, df = _data(spark, rng)
-    model = GBTRegressor(maxIter=5, maxDepth=2, stepSize=0.3, seed=3).fit(
-        df.select("label", array_to_vector("x").alias("features")))
-    leaves = _ensemble_leaves(spark, model, "boosted")
+    model, = boost(df.selectExpr("*", "0 fold"), 4, [-1], rounds=5, depth=2, rate=0.3)
     bg = x[:9]
-    base = predict(bg, leaves).mean()
-    got = {r["id"]: r for r in shap_table(df, leaves, bg, ["a", "b", "c", "d"])
+    base = model.predict(bg).mean()
+    got = {r["id"]: r for r in shap_table(df, model, bg, ["a", "b", "c", "d"])
            .groupBy("id").agg({"shap_value": "sum", "prediction": "first"}).collect()}
     for i, r in got.items():
         assert abs(base + r["sum(shap_value)"] - r["first(prediction)"]) < 1e-9
     row = x[30]
-    assert np.allclose(shap_values(row[None, :], bg, leaves, 4)[0], _brute_force(model, row, bg, 4), atol=1e-9)
+    assert np.allclose(model.shap_values(row[None, :], bg)[0], _brute_force(model, row, bg, 4), atol=1e-9)
 
 
 def test_job_laws_on_sample_tables(spark, sf001):

@@ -8,7 +8,7 @@ import pytest
 from staylens.operators.bootstrap import poisson_weights, replicate_sums
 from staylens.operators.quality import profile_columns
 from staylens.plans import pipeline, quality, warehouse
-from staylens.sources.sinks import results_folder
+from staylens.sources.sinks import TableStore, results
 
 
 @pytest.fixture(scope="module")
@@ -26,17 +26,17 @@ def _rows(df):
 def test_result_is_written_and_replaced(spark, small, job, name):
     job(spark, small)
     returned = _rows(job(spark, small))
-    assert returned == _rows(spark.read.parquet(f"{results_folder(spark, small)}/{name}"))
+    assert returned == _rows(results(spark, small).read(name))
 
 
 def test_star_build_writes_tables_audits_and_views(spark, small):
     counts = {r.table_name: r.n_rows for r in warehouse.build_star_schema(spark, small).collect()}
-    folder = results_folder(spark, small)
+    read = results(spark, small).read
     assert len(counts) == 6
     for name, n in counts.items():
-        assert spark.read.parquet(f"{folder}/{name}").count() == n == spark.table(name).count()
-    assert _rows(spark.read.parquet(f"{folder}/key_audit")) == _rows(warehouse.warehouse_key_audit(spark, small))
-    orphans = {r.table_name: r.n_orphans for r in spark.read.parquet(f"{folder}/orphan_facts").collect()}
+        assert read(name).count() == n == spark.table(name).count()
+    assert _rows(read("key_audit")) == _rows(warehouse.warehouse_key_audit(spark, small))
+    orphans = {r.table_name: r.n_orphans for r in read("orphan_facts").collect()}
     known = {r.listing_id for r in spark.table("dim_listing").collect()}
     nights = [r.listing_id for r in spark.table("fact_calendar_daily").select("listing_id").collect()]
     assert orphans == {"fact_listing_snapshot": 0, "fact_calendar_daily": sum(x not in known for x in nights)}
@@ -44,7 +44,7 @@ def test_star_build_writes_tables_audits_and_views(spark, small):
 
 def test_cleaning_keeps_the_parse_losses(spark, small):
     pipeline.clean_listings(spark, small)
-    assert _rows(spark.read.parquet(f"{results_folder(spark, small)}/date_parse_loss")) == _rows(
+    assert _rows(results(spark, small).read("date_parse_loss")) == _rows(
         quality.date_parse_loss(spark, small))
 
 
@@ -63,3 +63,30 @@ def test_replicate_sums_match_their_definition(spark):
     assert len(got) == 100 and all(got["b", k][1] == 2 * got["b", k][0] for k in range(50))
     draws = poisson_weights(np.random.default_rng(0).integers(0, 2**63, 2000, dtype=np.uint64), 500)
     assert abs(draws.mean() - 1) < 0.01 and abs(draws.var() - 1) < 0.01
+
+
+def test_an_interrupted_write_leaves_the_old_tables(spark, tmp_path):
+    """Made-up tables; the second one of the new set fails while it is written."""
+    from pyspark.sql import functions as F
+    store = TableStore(spark, str(tmp_path))
+    store.write({"a": spark.range(3), "b": spark.range(2)})
+    broken = spark.range(9).select(F.when(F.col("id") > 7, F.raise_error(F.lit("stopped"))).otherwise(F.col("id").cast("string")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        store.write({"a": spark.range(5), "b": broken})
+    assert store.read("a").count() == 3 and store.read("b").count() == 2
+    (tmp_path / "_catalog" / "00000002").write_text('{"a": "a/')  # a pointer cut short
+    assert TableStore(spark, str(tmp_path)).read("a").count() == 3
+    store.write({"a": spark.range(5)})
+    assert store.read("a").count() == 5 and store.read("b").count() == 2
+    with pytest.raises(LookupError):
+        store.read("c")
+
+
+@pytest.mark.parametrize("job, name", [
+    (pipeline.clean_listings, "listings_clean"), (pipeline.enrich_listings, "listings_enriched"),
+    (pipeline.build_listing_master, "listings_master"), (quality.near_duplicate_pairs, "near_duplicate_pairs")])
+def test_stage_tables_are_kept(spark, small, job, name):
+    returned = job(spark, small)
+    kept = results(spark, small).read(name)
+    assert _rows(kept.select(returned.columns)) == _rows(returned)
+    assert name == "near_duplicate_pairs" or {"listing_url", "amenities"} <= set(kept.columns)
