@@ -3,7 +3,8 @@
 The rows are binned once and written in blocks with their running
 predictions.  Each level of a tree takes one pass: tasks add up residuals by
 node, feature and bin, for the models of all folds together, and only these
-sums, whose size does not depend on the rows, reach the driver.
+sums, whose size does not depend on the rows, reach the driver.  Rows that fit
+one block need no passes: their task takes all steps itself.
 """
 
 from __future__ import annotations
@@ -41,6 +42,64 @@ def _leaf_of(bins: np.ndarray, splits: np.ndarray, depth: int) -> np.ndarray:
     return node
 
 
+class _Trees:
+    """The trees grown so far: splits by round, model and inner node, and values of the leaves."""
+
+    def __init__(self, rounds: int, models: int, depth: int, rate: float, n_features: int):
+        self.depth, self.rate, self.n_features, self.models = depth, rate, n_features, models
+        self.splits = np.zeros((rounds, models, (1 << depth) - 1, 2), np.int64)
+        self.values = np.zeros((rounds, models, 1 << depth))
+
+    def add_predictions(self, bins: np.ndarray, predicted: np.ndarray, first: int, last: int) -> None:
+        """Add rounds ``first`` to ``last`` to each model's predictions."""
+        for k in range(first, last):
+            for m in range(self.models):
+                predicted[m] += self.values[k, m, _leaf_of(bins, self.splits[k, m], self.depth)]
+
+    def sums(self, block: pd.Series, left_out: list[int], predicted: np.ndarray, done: int, level: int) -> np.ndarray:
+        """Rows and residuals of a block by model, node of ``level``, feature and bin."""
+        total = np.zeros((self.models, 1 << level, self.n_features, _BINS, 2))
+        bins, fold, label = _bins(block, self.n_features), np.frombuffer(block["fold"], np.int32), np.frombuffer(block["label"])
+        for m, without in enumerate(left_out):
+            used = fold != without
+            node = _leaf_of(bins[used], self.splits[done, m], level)
+            cell = ((node[:, None] * self.n_features + np.arange(self.n_features)) * _BINS + bins[used]).ravel()
+            size = total[m, ..., 0].size
+            total[m, ..., 0] = np.bincount(cell, minlength=size).reshape(total.shape[1:4])
+            residual = np.repeat((label - predicted[m])[used], self.n_features)
+            total[m, ..., 1] = np.bincount(cell, residual, size).reshape(total.shape[1:4])
+        return total
+
+    def split(self, done: int, level: int, sums: np.ndarray) -> None:
+        """Choose the splits of a level; without a gain every row stays on the left."""
+        left = np.cumsum(sums, axis=3)
+        whole = left[:, :, :, -1:]
+        right, shape = whole - left, (self.models, 1 << level, -1)
+
+        def mean(part: np.ndarray) -> np.ndarray:
+            return part[..., 1] / np.maximum(part[..., 0], 1)
+
+        none = mean(whole) * whole[..., 1]
+        gain = mean(left) * left[..., 1] + mean(right) * right[..., 1]
+        gain = np.where(gain > none * (1 + 1e-12) + 1e-15, gain - none, 0)
+        gain[..., -1] = 0
+        gain = gain.reshape(shape)
+        best = np.where(gain.max(axis=2) > 0, gain.argmax(axis=2), _BINS - 1)
+        at = slice((1 << level) - 1, (2 << level) - 1)
+        self.splits[done, :, at, 0], self.splits[done, :, at, 1] = best // _BINS, best % _BINS
+        if level == self.depth - 1:
+            means = self.rate * np.stack([mean(left), mean(right)], axis=-1).reshape(*shape, 2)
+            self.values[done] = np.take_along_axis(means, best[..., None, None], axis=2).reshape(self.models, -1)
+
+
+def _bins(block: pd.Series, n_features: int) -> np.ndarray:
+    return np.frombuffer(block["bins"], np.uint8).reshape(block["n"], n_features)
+
+
+def _predicted(block: pd.Series, models: int) -> np.ndarray:
+    return np.frombuffer(block["predicted"]).reshape(models, -1).copy()
+
+
 def boost(rows: DataFrame, n_features: int, left_out: list[int], rounds: int = 200, depth: int = 3, rate: float = 0.05) -> list[TreeModel]:
     """One model for each fold in ``left_out``, fitted to the rows (``fold``, ``label``, ``x``) of all other folds.
 
@@ -64,79 +123,66 @@ def boost(rows: DataFrame, n_features: int, left_out: list[int], rounds: int = 2
     sums = {r.fold: (r.n, r.s) for r in rows.groupBy("fold").agg(F.count("*").alias("n"), F.sum("label").alias("s")).collect()}
     train = [[v for f, v in sums.items() if f != fold] for fold in left_out]
     base = np.array([sum(s for _, s in t) / max(sum(n for n, _ in t), 1) for t in train])
-    blocks = materialize(rows.select("fold", "label", "x").mapInPandas(cut, _BLOCK))
-    inner, models = (1 << depth) - 1, len(left_out)
-    splits = np.zeros((rounds, models, inner, 2), np.int64)
-    values = np.zeros((rounds, models, inner + 1))
-    stored = 0
-
-    def read(block: pd.Series, done: int, stored: int) -> tuple[np.ndarray, np.ndarray]:
-        """A block's bins, and each model's predictions after ``done`` rounds."""
-        bins = np.frombuffer(block["bins"], np.uint8).reshape(block["n"], n_features)
-        predicted = np.frombuffer(block["predicted"]).reshape(models, -1).copy()
-        for k in range(stored, done):
-            for m in range(models):
-                predicted[m] += values[k, m, _leaf_of(bins, splits[k, m], depth)]
-        return bins, predicted
-
-    def sums_of(done: int, level: int) -> np.ndarray:
-        """Rows and residuals of round ``done`` by model, node of ``level``, feature and bin."""
-        shape = (models, 1 << level, n_features, _BINS, 2)
-        from_table = stored
-
+    # Small tables take one task: a round's time is then mostly that of starting it.
+    most = -(-sum(n for n, _ in sums.values()) // _ROWS_A_BLOCK)
+    blocks = materialize(rows.select("fold", "label", "x").coalesce(max(most, 1)).mapInPandas(cut, _BLOCK))
+    trees = _Trees(rounds, len(left_out), depth, rate, n_features)
+    if most <= 1:
+        def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for _, block in (row for batch in batches for row in batch.iterrows()):
+                predicted = _predicted(block, trees.models)
+                for done in range(rounds):
+                    for level in range(depth):
+                        trees.split(done, level, trees.sums(block, left_out, predicted, done, level))
+                    trees.add_predictions(_bins(block, n_features), predicted, done, done + 1)
+                yield pd.DataFrame({"splits": [trees.splits.tobytes()], "values": [trees.values.tobytes()]})
+
+        for found in blocks.mapInPandas(fit, "splits binary, values binary").collect():  # one, or none without rows
+            trees.splits = np.frombuffer(found.splits, np.int64).reshape(trees.splits.shape)
+            trees.values = np.frombuffer(found["values"]).reshape(trees.values.shape)
+    else:
+        _fit_in_passes(blocks, trees, rounds, left_out)
+    return [TreeModel(float(base[m]), [_tree(trees.splits[k, m], trees.values[k, m], edges) for k in range(rounds)])
+            for m in range(trees.models)]
+
+
+def _fit_in_passes(blocks: DataFrame, trees: _Trees, rounds: int, left_out: list[int]) -> None:
+    """Grow all trees with one pass over the blocks for each level; predictions are written anew now and then."""
+    tasks, stored = blocks.rdd.getNumPartitions(), 0
+
+    def current(block: pd.Series, done: int, stored: int) -> np.ndarray:
+        predicted = _predicted(block, trees.models)
+        trees.add_predictions(_bins(block, trees.n_features), predicted, stored, done)
+        return predicted
+
+    def summed(done: int, level: int, stored: int) -> np.ndarray:
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros(shape)
-            for batch in batches:
-                for _, block in batch.iterrows():
-                    bins, predicted = read(block, done, from_table)
-                    fold, label = np.frombuffer(block["fold"], np.int32), np.frombuffer(block["label"])
-                    for m, without in enumerate(left_out):
-                        used = fold != without
-                        node = _leaf_of(bins[used], splits[done, m], level)
-                        cell = ((node[:, None] * n_features + np.arange(n_features)) * _BINS + bins[used]).ravel()
-                        size = total[m, ..., 0].size
-                        total[m, ..., 0] += np.bincount(cell, minlength=size).reshape(shape[1:4])
-                        residual = np.repeat((label - predicted[m])[used], n_features)
-                        total[m, ..., 1] += np.bincount(cell, residual, size).reshape(shape[1:4])
-            yield pd.DataFrame({"sums": [total.tobytes()]})
+            for _, block in (row for batch in batches for row in batch.iterrows()):
+                yield pd.DataFrame({"sums": [trees.sums(block, left_out, current(block, done, stored), done, level).tobytes()]})
 
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            yield pd.DataFrame({"sums": [sum((np.frombuffer(s) for b in batches for s in b["sums"]), np.zeros(shape).ravel()).tobytes()]})
+            total = None
+            for sums in (np.frombuffer(s) for batch in batches for s in batch["sums"]):
+                total = sums if total is None else total + sums
+            if total is not None:
+                yield pd.DataFrame({"sums": [total.tobytes()]})
 
-        found, parts = blocks.mapInPandas(count, "sums binary"), tasks
+        found, parts = blocks.mapInPandas(count, "sums binary").mapInPandas(add, "sums binary"), tasks
         while parts > _SUMS_AT_ONCE:
             parts = -(-parts // 16)
             found = found.repartition(parts).mapInPandas(add, "sums binary")
-        return sum(np.frombuffer(r.sums) for r in found.collect()).reshape(shape)
+        return sum(np.frombuffer(r.sums) for r in found.collect()).reshape(trees.models, 1 << level, trees.n_features, _BINS, 2)
 
-    def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(predicted=[read(block, done, stored)[1].tobytes() for _, block in batch.iterrows()])
-
-    tasks = blocks.rdd.getNumPartitions()
     for done in range(rounds):
         if done - stored == _ROUNDS_A_TABLE:
+            def store(batches: Iterator[pd.DataFrame], done=done, stored=stored) -> Iterator[pd.DataFrame]:
+                for batch in batches:
+                    yield batch.assign(predicted=[current(block, done, stored).tobytes() for _, block in batch.iterrows()])
+
             blocks, stored = materialize(blocks.mapInPandas(store, _BLOCK)), done
             tasks = blocks.rdd.getNumPartitions()
-        for level in range(depth):
-            left = np.cumsum(sums_of(done, level), axis=3)
-            whole = left[:, :, :, -1:]
-            right = whole - left
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gain = np.nan_to_num(left[..., 1] ** 2 / left[..., 0]) + np.nan_to_num(right[..., 1] ** 2 / right[..., 0])
-                means = rate * np.nan_to_num(np.stack([left[..., 1] / left[..., 0], right[..., 1] / right[..., 0]], axis=-1))
-            # Without a gain every row stays on the left.
-            none = np.nan_to_num(whole[..., 1] ** 2 / np.maximum(whole[..., 0], 1))
-            gain = np.where(gain > none * (1 + 1e-12) + 1e-15, gain - none, 0)
-            gain[..., -1] = 0
-            best = gain.reshape(models, 1 << level, -1).argmax(axis=2)
-            best = np.where(gain.reshape(models, 1 << level, -1).max(axis=2) > 0, best, _BINS - 1)
-            at = slice((1 << level) - 1, (2 << level) - 1)
-            splits[done, :, at, 0], splits[done, :, at, 1] = best // _BINS, best % _BINS
-            if level == depth - 1:
-                found = np.take_along_axis(means.reshape(models, 1 << level, -1, 2), best[..., None, None], axis=2)
-                values[done] = found.reshape(models, -1)
-    return [TreeModel(float(base[m]), [_tree(splits[k, m], values[k, m], edges) for k in range(rounds)]) for m in range(models)]
+        for level in range(trees.depth):
+            trees.split(done, level, summed(done, level, stored))
 
 
 def _tree(splits: np.ndarray, values: np.ndarray, edges: list[np.ndarray]) -> Tree:

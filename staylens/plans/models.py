@@ -83,13 +83,20 @@ def forest_price_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.shared("cv:forest", build)
 
 
+def _boosted_models(spark: SparkSession, tables_dir: str) -> list[TreeModel]:
+    """The models without each fold, then the one of all rows; they share every pass over the rows."""
+    def build():
+        rows, names = design(spark, tables_dir)
+        return boost(rows, len(names), [0, 1, 2, 3, 4, -1], **BOOSTED_PARAMS)
+    return snapshot(spark, tables_dir).shared("boosted", build)
+
+
 def boosted_price_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold out-of-fold gradient-boosting predictions (200 rounds, depth 3, every tree scaled by 0.05)."""
     def build():
-        rows, names = design(spark, tables_dir)
-        models = boost(rows, len(names), list(range(5)), **BOOSTED_PARAMS)
+        rows, _ = design(spark, tables_dir)
         return materialize(union_all([with_predictions(rows.where(F.col("fold") == fold), model, ["id", "fold", "label"])
-                                      for fold, model in enumerate(models)]))
+                                      for fold, model in enumerate(_boosted_models(spark, tables_dir)[:5])]))
     return snapshot(spark, tables_dir).shared("cv:boosted", build)
 
 
@@ -191,7 +198,7 @@ def fitted_model(spark: SparkSession, tables_dir: str, kind: str) -> TreeModel |
         if kind == "ridge":
             model = LinearModel(*ridge_from_gram(fold_gram(rows.withColumn("fold", F.lit(0)), len(names))[0]))
         elif kind == "boosted":
-            model, = boost(rows, len(names), [-1], **BOOSTED_PARAMS)
+            model = _boosted_models(spark, tables_dir)[-1]
         else:
             forest = RandomForestRegressor(**FOREST_PARAMS).fit(rows.select("label", array_to_vector("x").alias("features")))
             model = from_mllib(spark, forest, scratch_path(spark, "forest"))

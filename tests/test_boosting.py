@@ -41,7 +41,9 @@ def rows(spark):
     return x, y, spark.createDataFrame(data, "id long, fold int, label double, x array<double>").repartition(4).cache()
 
 
-def test_every_tree_is_scaled_alike(spark, rows, monkeypatch):
+@pytest.mark.parametrize("block", [50, 1 << 16])
+def test_every_tree_is_scaled_alike(spark, rows, monkeypatch, block):
+    monkeypatch.setattr(boosting, "_ROWS_A_BLOCK", block)
     monkeypatch.setattr(boosting, "_ROUNDS_A_TABLE", 2)
     monkeypatch.setattr(boosting, "_SUMS_AT_ONCE", 1)
     x, y, df = rows
