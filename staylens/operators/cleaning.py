@@ -17,7 +17,7 @@ from staylens.config import DEFAULT_CONFIG, MarketConfig
 from staylens.functions.numeric import round_half_even_scaled
 from staylens.functions.text import (clean_category, parse_iso_date, parse_price,
                                      property_type_group)
-from staylens.operators.near_duplicates import flag_pair_members, near_duplicate_pairs
+from staylens.operators.near_duplicates import flag_near_duplicates
 from staylens.operators.quality import DATE_COLUMNS, iqr_fences, outlier_test
 from staylens.session import materialize
 
@@ -91,18 +91,15 @@ def clean_listings(deduped: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> Cl
     """Clean one-row-per-id listings.
 
     Returns the kept rows with every raw column plus the derived ones, and
-    the reject log.  The flagged rows are materialised before the pair
-    search, which reads them twice (both sides of the blocked self-join)
-    and once more to mark pair members.
+    the reject log.  The flagged rows are materialised before the search for
+    near duplicates, which reads them more than once.
     """
     priced = add_price_clean(deduped)
     kept, rejected = split_on_price(priced)
     # One projection for all the per-row rewrites (wide rows re-analysed once).
     kept = kept.withColumns({**date_columns(kept), **categorical_columns(), **coordinate_columns(cfg)})
     kept = materialize(flag_outliers(kept))
-    pairs = near_duplicate_pairs(kept, cfg.near_duplicate_threshold)
-    kept = flag_pair_members(kept, pairs)
-    return CleanResult(kept, rejected)
+    return CleanResult(flag_near_duplicates(kept, cfg.near_duplicate_threshold), rejected)
 
 
 CLEAN_COLUMNS = [

@@ -24,6 +24,9 @@ from pyspark.sql.functions import pandas_udf
 
 from staylens.functions.numeric import printf_cell
 from staylens.functions.text import parse_price
+from staylens.session import materialize
+
+BLOCK = ["host_id", "_lat_cell", "_lon_cell"]
 
 
 @pandas_udf(T.DoubleType())
@@ -105,21 +108,64 @@ def _candidate_pairs(named: DataFrame, threshold: float) -> DataFrame:
             .drop("toks_a", "toks_b", "len_a", "len_b"))
 
 
+def _named_nodes(listings: DataFrame) -> DataFrame:
+    """One row for all listings of a host that share a cell and a name: ``id`` (the least), ``last`` and ``n``."""
+    return (block_keys(listings).where("_lat_cell is not null and _lon_cell is not null and name is not null")
+            .groupBy(*BLOCK, "name").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.count("*").alias("n")))
+
+
+def _similar_nodes(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of nodes with similar names: ``id_a``, ``id_b``, ``host_id`` and the ratio either way (``ab``, ``ba``).
+
+    The ratio depends on which name comes first, and either may hold the
+    smaller listing id.  A node of several listings is also paired with itself.
+    """
+    alike = nodes.where("n > 1").select("host_id", F.col("id").alias("id_a"), F.col("id").alias("id_b"),
+                                        F.col("name").alias("name_a"), F.col("name").alias("name_b"))
+    return (_candidate_pairs(nodes, threshold).select(alike.columns).unionByName(alike)
+            .withColumns({"ab": gestalt_ratio("name_a", "name_b"), "ba": gestalt_ratio("name_b", "name_a")})
+            .where(F.greatest("ab", "ba") >= threshold).drop("name_a", "name_b"))
+
+
 def near_duplicate_pairs(listings: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Pairs ``(host_id, listing_id_a, listing_id_b, name_similarity)`` with a < b.
 
     ``listings`` must hold one row per id.  Null names never match, and
-    rows without both coordinates are never blocked together.
+    rows without both coordinates are never blocked together.  Names are
+    compared once, however many listings share them.
     """
-    base = (block_keys(listings)
-            .filter(F.col("_lat_cell").isNotNull() & F.col("_lon_cell").isNotNull()
-                    & F.col("name").isNotNull())
-            .select("id", "host_id", "_lat_cell", "_lon_cell", "name"))
-    scored = (_candidate_pairs(base, threshold)
-              .withColumn("name_similarity", gestalt_ratio("name_a", "name_b")))
-    return (scored.filter(F.col("name_similarity") >= F.lit(threshold))
-            .select("host_id", F.col("id_a").alias("listing_id_a"),
-                    F.col("id_b").alias("listing_id_b"), "name_similarity"))
+    nodes = materialize(_named_nodes(listings))
+    members = (block_keys(listings).select("id", *BLOCK, "name")
+               .join(nodes.select(F.col("id").alias("node"), *BLOCK, "name"), [*BLOCK, "name"]).select("id", "node"))
+    a, b = (members.select(F.col("id").alias(f"listing_{k}"), F.col("node").alias(f"id_{k}")) for k in "ab")
+    first = F.col("listing_a") < F.col("listing_b")
+    return (_similar_nodes(nodes, threshold).join(a, "id_a").join(b, "id_b")
+            .where(F.when(F.col("id_a") == F.col("id_b"), first).otherwise(F.lit(True)))
+            .select("host_id", F.least("listing_a", "listing_b").alias("listing_id_a"),
+                    F.greatest("listing_a", "listing_b").alias("listing_id_b"),
+                    F.when(first, F.col("ab")).otherwise(F.col("ba")).alias("name_similarity"))
+            .where(F.col("name_similarity") >= threshold))
+
+
+def flag_near_duplicates(listings: DataFrame, threshold: float = 0.9, flag: str = "is_potential_duplicate") -> DataFrame:
+    """Mark every listing that is in a near-duplicate pair, without listing the pairs.
+
+    A listing has a match among those of a similar name if one with a larger id
+    matches as the second name, or one with a smaller id as the first; so for each
+    node the largest and the smallest partner decide for all its listings.
+    """
+    nodes = materialize(_named_nodes(listings))
+    similar = _similar_nodes(nodes, threshold)
+    either = similar.select("id_a", "id_b", "ab", "ba").union(similar.select("id_b", "id_a", "ba", "ab"))
+    partner = nodes.select(F.col("id").alias("id_b"), F.col("id").alias("least"), F.col("last").alias("most"))
+    reach = (either.join(partner, "id_b").groupBy(F.col("id_a").alias("id")).agg(
+        F.max(F.when(F.col("ab") >= threshold, F.col("most"))).alias("_most"),
+        F.min(F.when(F.col("ba") >= threshold, F.col("least"))).alias("_least")))
+    found = nodes.join(reach, "id").select(*BLOCK, "name", "_most", "_least")
+    matched = F.coalesce(F.col("id") < F.col("_most"), F.lit(False)) | F.coalesce(F.col("id") > F.col("_least"), F.lit(False))
+    ids = (block_keys(listings).select("id", *BLOCK, "name").join(found, [*BLOCK, "name"]).where(matched)
+           .select("id", F.lit(True).alias("_matched")))
+    return listings.join(ids, "id", "left").withColumn(flag, F.coalesce("_matched", F.lit(False))).drop("_matched")
 
 
 def near_duplicate_pairs_without_names(listings: DataFrame) -> DataFrame:
@@ -141,13 +187,3 @@ def near_duplicate_pairs_without_names(listings: DataFrame) -> DataFrame:
             .select(F.col("a.host_id").alias("host_id"), F.col("a.id").alias("listing_id_a"),
                     F.col("b.id").alias("listing_id_b"),
                     F.lit(None).cast("double").alias("name_similarity")))
-
-
-def flag_pair_members(df: DataFrame, pairs: DataFrame, flag: str = "is_potential_duplicate") -> DataFrame:
-    """Mark both members of every pair (no grouping of pairs into clusters)."""
-    members = (pairs.select(F.col("listing_id_a").alias("id"))
-               .union(pairs.select(F.col("listing_id_b").alias("id"))).distinct()
-               .withColumn("_member", F.lit(True)))
-    return (df.join(members, "id", "left")
-            .withColumn(flag, F.coalesce(F.col("_member"), F.lit(False))).drop("_member"))
-
