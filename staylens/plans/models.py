@@ -23,7 +23,7 @@ from staylens.operators.trees import TreeModel, from_mllib, shap_table, with_pre
 from staylens.plans.distributions import box_stats
 from staylens.plans.snapshot import snapshot
 from staylens.session import materialize, scratch_path
-from staylens.sources.sinks import results
+from staylens.sources.sinks import results, save_results
 
 MODEL_NAMES = {"ridge": "Ridge Regression", "forest": "Random Forest", "boosted": "Gradient Boosting"}
 
@@ -191,22 +191,9 @@ def ridge_top_coefficients(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 def fitted_model(spark: SparkSession, tables_dir: str, kind: str) -> TreeModel | LinearModel:
     """A price model refitted on all feature rows, stored as the result table ``price_model_KIND`` and read back."""
-    store = results(spark, tables_dir)
-
-    def build():
-        rows, names = design(spark, tables_dir)
-        if kind == "ridge":
-            model = LinearModel(*ridge_from_gram(fold_gram(rows.withColumn("fold", F.lit(0)), len(names))[0]))
-        elif kind == "boosted":
-            model = _boosted_models(spark, tables_dir)[-1]
-        else:
-            forest = RandomForestRegressor(**FOREST_PARAMS).fit(rows.select("label", array_to_vector("x").alias("features")))
-            model = from_mllib(spark, forest, scratch_path(spark, "forest"))
-        version = f"price_model_{kind}/{uuid.uuid4().hex[:12]}"
-        model.save(spark, f"{store.root}/{version}")
-        store.publish({f"price_model_{kind}": version})
-        return type(model).load(spark, store.path(f"price_model_{kind}"))
-    return snapshot(spark, tables_dir).shared(f"model:{kind}", build)
+    setting = {"ridge": 1.0, "forest": FOREST_PARAMS["maxDepth"], "boosted": BOOSTED_PARAMS["rate"]}[kind]
+    return snapshot(spark, tables_dir).shared(f"model:{kind}", lambda: _store_model(
+        spark, tables_dir, f"price_model_{kind}", _fit_all(spark, tables_dir, kind, setting)))
 
 
 def suggest_listing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,6 +221,68 @@ def suggest_listing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.try_divide(F.lit(100.0) * (F.col("price_clean") - price), price).alias("gap_pct"), "is_out_of_fold"))
 
 
+TUNED = [("ridge", "alpha", [0.1, 1.0, 10.0]), ("forest", "max_depth", [6.0, 12.0]), ("boosted", "learning_rate", [0.05, 0.1])]
+
+
+def _predictions_with(spark: SparkSession, tables_dir: str, kind: str, setting: float) -> DataFrame:
+    """Out-of-fold predictions of a model with another value of its tuned setting."""
+    rows, names = design(spark, tables_dir)
+    if kind == "ridge":
+        return ridge_cv(rows, len(names), alpha=setting)
+    if kind == "forest":
+        return forest_price_cv(spark, tables_dir) if setting == FOREST_PARAMS["maxDepth"] else tree_cv(
+            rows, lambda: RandomForestRegressor(**FOREST_PARAMS | {"maxDepth": int(setting)}))
+    if setting == BOOSTED_PARAMS["rate"]:
+        return boosted_price_cv(spark, tables_dir)
+    models = boost(rows, len(names), list(range(5)), **BOOSTED_PARAMS | {"rate": setting})
+    return union_all([with_predictions(rows.where(F.col("fold") == fold), model, ["id", "fold", "label"])
+                      for fold, model in enumerate(models)])
+
+
+def _fit_all(spark: SparkSession, tables_dir: str, kind: str, setting: float) -> TreeModel | LinearModel:
+    rows, names = design(spark, tables_dir)
+    if kind == "ridge":
+        return LinearModel(*ridge_from_gram(fold_gram(rows.withColumn("fold", F.lit(0)), len(names))[0], setting))
+    if kind == "boosted":
+        return _boosted_models(spark, tables_dir)[-1] if setting == BOOSTED_PARAMS["rate"] else boost(
+            rows, len(names), [-1], **BOOSTED_PARAMS | {"rate": setting})[0]
+    forest = RandomForestRegressor(**FOREST_PARAMS | {"maxDepth": int(setting)}).fit(
+        rows.select("label", array_to_vector("x").alias("features")))
+    return from_mllib(spark, forest, scratch_path(spark, "forest"))
+
+
+def _store_model(spark: SparkSession, tables_dir: str, name: str, model: TreeModel | LinearModel) -> TreeModel | LinearModel:
+    """Publish a model as a result table and read it back."""
+    store, version = results(spark, tables_dir), f"{name}/{uuid.uuid4().hex[:12]}"
+    model.save(spark, f"{store.root}/{version}")
+    store.publish({name: version})
+    return type(model).load(spark, store.path(name))
+
+
+def tune_price_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated errors of seven settings of the price models on shared folds, the best first.
+
+    The out-of-fold predictions of every setting are kept as the result table
+    ``tuning_predictions``, and the best setting, refitted on all rows, as
+    ``tuned_price_model``.
+    """
+    tried = [(kind, parameter, setting) for kind, parameter, settings in TUNED for setting in settings]
+    save_results(spark, tables_dir, {"tuning_predictions": union_all([
+        _predictions_with(spark, tables_dir, kind, setting).select(
+            F.lit(MODEL_NAMES[kind]).alias("model"), F.lit(parameter).alias("parameter"), F.lit(setting).alias("setting"),
+            "id", "fold", "label", "predicted") for kind, parameter, setting in tried])})
+    by = ["model", "parameter", "setting"]
+    errors = error_metrics(results(spark, tables_dir).read("tuning_predictions"), by)
+    rank = F.row_number().over(Window.orderBy("rmse", "model", "setting"))  # seven rows
+    ranked = materialize(errors.withColumn("rank_no", rank.cast("int")).select(
+        *by, "mae", "median_ae", "rmse", "mape", "rank_no", (F.col("rank_no") == 1).alias("is_best")))
+    best = ranked.where("is_best").first()
+    if best:
+        kind = {name: k for k, name in MODEL_NAMES.items()}[best.model]
+        _store_model(spark, tables_dir, "tuned_price_model", _fit_all(spark, tables_dir, kind, best.setting))
+    return ranked
+
+
 def _explained(spark: SparkSession, tables_dir: str, background_rows: int = 100, seed: int = 42) -> DataFrame:
     """Shapley values of the better tree model for every feature row, against a seeded background."""
     def build():

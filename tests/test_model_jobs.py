@@ -120,3 +120,16 @@ def test_attributions_show_the_values_that_the_model_reads(spark, sf001):
     want = {(r.id, n): v for r in rows.collect() for n, v in zip(names, r.x)}
     got = {(r.id, r.feature): r.feature_value for r in models.listing_price_attributions(spark, sf001).collect()}
     assert got == want
+
+
+def test_tuning_ranks_stored_predictions(spark, sf001):
+    from staylens.sources.sinks import results
+    got = models.tune_price_models(spark, sf001).toPandas()
+    assert got["rank_no"].tolist() == sorted(got["rank_no"]) == list(range(1, 8)) and got["rmse"].is_monotonic_increasing
+    kept = results(spark, sf001).read("tuning_predictions").toPandas()
+    for (model, setting), rows in kept.groupby(["model", "setting"]):
+        error = np.expm1(rows["label"]) - np.expm1(rows["predicted"])
+        row = got[(got["model"] == model) & (got["setting"] == setting)].iloc[0]
+        assert np.isclose(row["rmse"], np.sqrt((error ** 2).mean())) and np.isclose(row["median_ae"], error.abs().median())
+    assert kept.groupby("id")["fold"].nunique().max() == 1
+    assert results(spark, sf001).read("tuned_price_model").count() > 1
