@@ -37,7 +37,7 @@ def examples(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_ou
         labels[id_col].alias("labelled_id")).agg(F.max(labels[label]).cast("int").alias("label"))
     known = known.where(~is_held_out(F.col("labelled_id"), folds, held_out))
     share = min(1.0, max_rows / max(known.count(), 1))
-    picked = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    picked = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) < max(int(share * 1_000_000), 1))
     texts = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     return materialize(texts.join(F.broadcast(picked), F.col("id") == F.col("labelled_id")).select(
         "text", "label", (F.pmod(F.xxhash64("labelled_id", F.lit("calibrate")), F.lit(5)) == 0).alias("calibrates")))
