@@ -14,6 +14,7 @@ from staylens.operators.quality import date_parse_loss
 from staylens.plans.refresh import refresh_snapshot
 from staylens.plans.regression import inflation_factors
 from staylens.plans.snapshot import snapshot
+from staylens.sources.sinks import TableStore
 from staylens.plans.stats import kruskal_wallis
 
 
@@ -51,10 +52,10 @@ def test_new_files_and_parameters_give_new_tables(spark, data_root, tmp_path):
     before = snapshot(spark, source).raw("reviews").count()
     out = str(tmp_path / "out")
     refresh_snapshot(spark, source, out)
-    tenure = spark.read.parquet(out + "/listings_master").agg({"host_tenure_years": "max"}).first()[0]
+    tenure = TableStore(spark, out).read("listings_master").agg({"host_tenure_years": "max"}).first()[0]
     later = replace(DEFAULT_CONFIG, snapshot_date=DEFAULT_CONFIG.snapshot_date + datetime.timedelta(days=3653))
     refresh_snapshot(spark, source, out, later)
-    now = spark.read.parquet(out + "/listings_master").agg({"host_tenure_years": "max"}).first()[0]
+    now = TableStore(spark, out).read("listings_master").agg({"host_tenure_years": "max"}).first()[0]
     assert now == pytest.approx(tenure + 10, abs=0.1)
     shutil.copyfile(os.path.join(data_root, "sf0.01", "reviews.parquet"), os.path.join(source, "reviews.parquet"))
     assert snapshot(spark, source).raw("reviews").count() > before
