@@ -9,12 +9,13 @@ larger than any worker's memory and no task or driver ever holds it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +27,11 @@ _START, _END = np.uint64(0x5374617274), np.uint64(0x456E64)  # hashes that no wo
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
 _TOKENS_A_TURN = 2_000_000
 _CHARS_A_SHARD = 12_000_000
-#: Of each pair: its count, different words before it, its count as a context, and
-#: different words after it that were seen once, twice and more often.
-_LINK = np.dtype([("first", "u8"), ("second", "u8"), ("count", "u8"), ("before", "u4"), ("follows", "u8"),
-                  ("once", "u4"), ("twice", "u4"), ("more", "u4")])
-#: The same of each word, but its pairs count by the different words before them.
+#: The columns of things seen once: a triple's count; a pair's different words before it and, as a context,
+#: all that follows it and what of this came once, twice and more; the same of a word, after its count.
+_ONE_TRIPLE, _ONE_PAIR, _ONE_WORD = (1,), (1, 1, 1, 0, 0), (1, 1, 1, 1, 0, 0)
+#: Of each word: its count, different words before it, the number of its pairs with a next word (each
+#: counted by the different words before it), and how many of those count once, twice and more.
 _WORD = np.dtype([("key", "u8"), ("count", "u8"), ("before", "u4"), ("follows", "u8"),
                   ("once", "u4"), ("twice", "u4"), ("more", "u4")])
 
@@ -67,21 +68,30 @@ def _triple_shard(older: np.ndarray, before: np.ndarray, token: np.ndarray, shar
     return _pair_shard(before, _pair_key(older, token), shards, hot)
 
 
-def _write(path: str, key: np.ndarray, columns: list[np.ndarray]) -> str:
-    """Sorted keys, then each column in as few bytes as its largest value takes; the name ends with these widths."""
+def _write(path: str, key: np.ndarray, columns: list[np.ndarray], usual: tuple[int, ...]) -> str:
+    """Sorted keys of rows with the ``usual`` values, then those of the others, then the columns of the others.
+
+    Most things are seen once, so most rows are only a key.  A column takes as few bytes as its largest value;
+    the name ends with the number of the others and these widths.
+    """
+    rare = np.any([c != u for c, u in zip(columns, usual)], axis=0)
     order = np.argsort(key)
+    plain, other = order[~rare[order]], order[rare[order]]
     kinds = [np.min_scalar_type(c.max(initial=0)) for c in columns]
-    path = f"{path}-{uuid.uuid4().hex}.{''.join(str(k.itemsize) for k in kinds)}"
+    path = f"{path}-{uuid.uuid4().hex}.{len(other)}.{''.join(str(k.itemsize) for k in kinds)}"
     with storage.create(path) as out:
-        for values, kind in zip([key, *columns], [key.dtype, *kinds]):
-            out.write(values[order].astype(kind).tobytes())
+        out.write(key[plain].tobytes() + key[other].tobytes())
+        for values, kind in zip(columns, kinds):
+            out.write(values[other].astype(kind).tobytes())
     return path
 
 
 def _mapped(path: str) -> list[np.ndarray]:
-    data, widths = storage.memory_map(path), [8, *map(int, path.rpartition(".")[2])]
-    ends = np.cumsum(widths) * (len(data) // sum(widths))
-    return [data[end - len(data) // sum(widths) * w:end].view(f"u{w}") for w, end in zip(widths, ends)]
+    """The parts of a file of ``_write``: usual keys, other keys and the columns of these."""
+    data, (_, n, widths) = storage.memory_map(path), path.rsplit(".", 2)
+    widths = [8, *map(int, widths)]
+    ends = len(data) - int(n) * (sum(widths) - np.cumsum(widths))
+    return [data[:ends[0] - int(n) * 8].view("u8"), *(data[end - int(n) * w:end].view(f"u{w}") for w, end in zip(widths, ends))]
 
 
 def _followers(n: np.ndarray, at: np.ndarray, stats: np.ndarray) -> None:
@@ -91,8 +101,36 @@ def _followers(n: np.ndarray, at: np.ndarray, stats: np.ndarray) -> None:
         stats[name] = np.add.reduceat(is_it.astype(np.uint32), at)
 
 
-def _joined(rows: pd.DataFrame, kind: np.dtype) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(c[i] for c in rows["columns"]), kind[i]) for i in range(len(kind))]
+def _small(columns: list[np.ndarray]) -> list[bytes]:
+    """Compressed columns: their first bytes together, then their second and so on, as the high ones are mostly 0."""
+    out, compress = [], zstandard.ZstdCompressor(level=1).compress
+    for column in columns:
+        kind = np.min_scalar_type(column.max(initial=0))
+        planes = column.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T
+        out.append(bytes([kind.itemsize]) + compress(planes.tobytes()))
+    return out
+
+
+def _with_words(words: list[np.ndarray], counts: list[np.ndarray]) -> list[bytes]:
+    """Columns of hashes and of counts; hashes are sent once, the commonest first, with each row's places among them."""
+    known, at, n = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+    order = np.argsort(-n, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return _small([known[order], *np.split(place[at], len(words)), *counts])
+
+
+def _read(payloads: Iterable[Iterable[bytes]], words: int = 0) -> list[np.ndarray]:
+    """The columns of many payloads joined; with ``words``, the first that many were written as places."""
+    parts, expand = [], zstandard.ZstdDecompressor().decompress
+    for payload in payloads:
+        columns = [np.ascontiguousarray(np.frombuffer(expand(c[1:]), np.uint8).reshape(c[0], -1).T).view(f"u{c[0]}")[:, 0]
+                   for c in payload]
+        if words:
+            known, *columns = columns
+            columns[:words] = [known.astype(np.uint64)[c] for c in columns[:words]]
+        parts.append(columns)
+    return [np.concatenate(c).astype(np.uint64) for c in zip(*parts)]
 
 
 def _summed(keys: list[np.ndarray], values: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -170,44 +208,73 @@ def train(texts: DataFrame, folder: str) -> WordModel:
             yield from flush(waiting)
 
     def flush(waiting: list) -> Iterator[pa.RecordBatch]:
-        run = [np.concatenate(x) for x in zip(*waiting)]
-        run, n = _summed(run, np.ones(len(run[0]), np.uint32))
-        shard = _triple_shard(*run, shards, hot)
+        whole = [np.concatenate(x) for x in zip(*waiting)]
+        for first in range(0, len(whole[0]), _TOKENS_A_TURN):
+            # Fewer than 2^21 different words occur, so three places among them fit one sortable number.
+            run = [x[first:first + _TOKENS_A_TURN] for x in whole]
+            known = np.unique(np.append(run[2], [_START, *run[0][:1], *run[1][:1]]))
+            older, before, token = (np.searchsorted(known, x) for x in run)
+            key, n = np.unique(before << 42 | token << 21 | older, return_counts=True)
+            run = [known[key >> shift & (1 << 21) - 1] for shift in (0, 42, 21)]
+            shard = _triple_shard(*run, shards, hot)
+            order = np.argsort(shard, kind="stable")
+            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+            for k in np.flatnonzero(np.diff(cuts)):
+                at = order[cuts[k]:cuts[k + 1]]
+                yield pa.RecordBatch.from_pydict({
+                    "shard": pa.array([k], pa.int32()),
+                    "columns": pa.array([_with_words([x[at] for x in run], [n[at]])], pa.list_(pa.binary()))})
+
+    def parted(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The shards that get something, each with its rows."""
         order = np.argsort(shard, kind="stable")
-        cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-        for k in np.flatnonzero(np.diff(cuts)):
-            at = order[cuts[k]:cuts[k + 1]]
-            yield pa.RecordBatch.from_pydict({"shard": pa.array([k], pa.int32()), **{
-                name: [x[at].tobytes()] for name, x in (
-                    *zip(("older", "before", "token"), run), ("n", n.astype(np.uint32)))}})
+        to, first = np.unique(shard[order], return_index=True)
+        return zip(to.tolist(), np.split(order, first[1:]))
+
+    def written(table: str, shard: int, path: str, n: np.ndarray, totals: list[int]) -> dict:
+        """A row about a file; it travels to group -1, which no data enters."""
+        return {"to": -1, "table": table, "shard": shard, "path": path, "totals": totals,
+                "kinds": [int((n == x).sum()) for x in (1, 2, 3, 4)], "columns": []}
+
+    def sent(to: int, table: str, columns: list[bytes]) -> dict:
+        return {"to": to, "table": table, "shard": -1, "path": "", "totals": [], "kinds": [], "columns": columns}
 
     def sum_triples(rows: pd.DataFrame) -> pd.DataFrame:
-        older, before, token, n = (np.frombuffer(b"".join(rows[c]), t) for c, t in (
-            ("older", "u8"), ("before", "u8"), ("token", "u8"), ("n", "u4")))
-        (older, before, token), n = _summed([older, before, token], n.astype(np.uint64))
-        path = _write(f"{folder}/triples", _pair_key(_pair_key(older, before), token), [n])
+        *run, n = _read(rows["columns"], 3)
+        (older, before, token), n = _summed(run, n)
+        path = _write(f"{folder}/triples", _pair_key(_pair_key(older, before), token), [n], _ONE_TRIPLE)
+        out = [written("triples", int(rows["shard"].iloc[0]), path, n, [])]
         at = np.flatnonzero((np.diff(older, prepend=~older[:1]) != 0) | (np.diff(before, prepend=~before[:1]) != 0))
-        context = np.zeros(len(at), _LINK)
-        context["first"], context["second"] = older[at], before[at]
-        _followers(n, at, context)
-        (first, second), both = _summed([before, token], np.column_stack([n, np.ones(len(n), np.uint64)]))
-        after = np.zeros(len(first), _LINK)
-        after["first"], after["second"], after["count"], after["before"] = first, second, both[:, 0], both[:, 1]
-        links = np.concatenate([context, after])
-        shard = _pair_shard(links["first"], links["second"], shards, hot)
-        links = links[np.argsort(shard, kind="stable")]
-        cuts = np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=shards))])
-        # Every shard of pairs hears of every file of triples.
-        return pd.DataFrame([{"to": k, "shard": int(rows["shard"].iloc[0]), "path": path,
-                              "kinds": [int((n == x).sum()) for x in (1, 2, 3, 4)] if k == 0 else [],
-                              "columns": [links[name][cuts[k]:cuts[k + 1]].tobytes() for name in _LINK.names]}
-                             for k in range(shards)])
+        stats = np.zeros(len(at), _WORD)
+        _followers(n, at, stats)
+        # A pair is followed as often as it occurs, so what follows once needs no message. Two starts are no pair.
+        tells = (stats["follows"] > 1) | (before[at] == _START)
+        at, stats = at[tells], stats[tells]
+        pair = [older[at], before[at]]
+        out += [sent(k, "contexts", _with_words([x[i] for x in pair], [stats[c][i] for c in _WORD.names[3:]]))
+                for k, i in parted(_pair_shard(*pair, shards, hot))]
+        pair, both = _summed([before, token], np.column_stack([n, np.ones(len(n), np.uint64)]))
+        out += [sent(k, "pairs", _with_words([x[i] for x in pair], list(both[i].T)))
+                for k, i in parted(_pair_shard(*pair, shards, hot))]
+        return pd.DataFrame(out)
 
     def sum_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        to, columns = int(rows["to"].iloc[0]), _joined(rows, _LINK)
-        (before, token), sums = _summed(columns[:2], np.column_stack(columns[2:]).astype(np.uint64))
-        path = _write(f"{folder}/pairs", _pair_key(before, token), list(sums.T[1:]))
+        to = int(rows["to"].iloc[0])
+        if to < 0:
+            return rows
+        keys, values = [], []
+        for table, columns in (("pairs", slice(0, 2)), ("contexts", slice(2, 6))):
+            payloads = rows.loc[rows["table"] == table, "columns"]
+            if len(payloads):
+                first, second, *counts = _read(payloads, 2)
+                keys.append([first, second])
+                values.append(np.zeros((len(first), 6), np.uint64))
+                values[-1][:, columns] = np.column_stack(counts)
+        (before, token), sums = _summed([np.concatenate(x) for x in zip(*keys)], np.concatenate(values))
         seen = sums[:, 1] > 0  # two starts are only a context
+        sums[seen, 3] += sums[seen, 0] - sums[seen, 2]
+        sums[seen, 2] = sums[seen, 0]
+        path = _write(f"{folder}/pairs", _pair_key(before, token), list(sums.T[1:]), _ONE_PAIR)
         before, token, count, n = before[seen], token[seen], sums[seen, 0], sums[seen, 1]
         at = np.flatnonzero(np.diff(before, prepend=~before[:1]))
         stats = np.zeros(len(at), _WORD)
@@ -217,60 +284,38 @@ def train(texts: DataFrame, folder: str) -> WordModel:
         (second,), both = _summed([token], np.column_stack([count, np.ones(len(n), np.uint64)]))
         after = np.zeros(len(second), _WORD)
         after["key"], after["count"], after["before"] = second, both[:, 0], both[:, 1]
-        kinds = [int((n == k).sum()) for k in (1, 2, 3, 4)]
-        out = []
-        for part in (stats, after):
-            cuts = np.searchsorted(_word_shard(part["key"], shards), np.arange(shards + 1))
-            out += [(k, part[cuts[k]:cuts[k + 1]]) for k in range(shards)]
-        # Every shard of words hears of every file of pairs.
-        found = pd.DataFrame([{"to": k, "shard": to, "path": path, "kinds": kinds,
-                               "columns": [p[name].tobytes() for name in _WORD.names]} for k, p in out])
-        # The first shards of pairs and of words hand on the files of triples.
-        tells = [to == 0 and k == 0 for k in found["to"]]
-        found["triple_shards"] = [rows["shard"].tolist() if t else [] for t in tells]
-        found["triple_paths"] = [rows["path"].tolist() if t else [] for t in tells]
-        found["triple_kinds"] = [np.sum(rows["kinds"].tolist(), axis=0).tolist() if t else [] for t in tells]
-        return found
+        return pd.DataFrame([written("pairs", to, path, n, [])] + [
+            sent(k, "words", _small([part[c][i] for c in _WORD.names]))
+            for part in (stats, after) for k, i in parted(_word_shard(part["key"], shards))])
 
     def sum_words(rows: pd.DataFrame) -> pd.DataFrame:
-        columns = _joined(rows, _WORD)
-        (key,), sums = _summed([columns[0]], np.column_stack(columns[1:]).astype(np.uint64))
-        path = f"{folder}/words-{uuid.uuid4().hex}"
-        with storage.create(path) as out:
-            table = np.zeros(len(key), _WORD)
-            table["key"] = key
-            for i, name in enumerate(_WORD.names[1:]):
-                table[name] = sums[:, i]
-            out.write(table.tobytes())
+        to = int(rows["to"].iloc[0])
+        if to < 0:
+            return rows[files]
+        key, *counts = _read(rows["columns"])
+        (key,), sums = _summed([key], np.column_stack(counts))
+        path = _write(f"{folder}/words", key, list(sums.T), _ONE_WORD)
         count, before = sums[:, 0], sums[:, 1]
-        files = rows.drop_duplicates("shard")
-        return pd.DataFrame({
-            "shard": [int(rows["to"].iloc[0])], "path": [path], "tokens": [int(count.sum())],
-            "known": [int((count > 0).sum())], "before": [int(before.sum())],
-            "word_kinds": [[int((before == k).sum()) for k in (1, 2, 3, 4)]], "above": [int((before > 2).sum())],
-            "pair_shards": [files["shard"].tolist()], "pair_paths": [files["path"].tolist()],
-            "pair_kinds": [np.sum(np.stack(files["kinds"]), axis=0).tolist()],
-            **{c: [[x for found in files[c] for x in found]] for c in ("triple_shards", "triple_paths", "triple_kinds")}})
-
-    # One row for each shard.
-    sums = "to int, shard int, path string, kinds array<long>, columns array<binary>"
-    triples = ", triple_shards array<int>, triple_paths array<string>, triple_kinds array<long>"
-    done = (texts.mapInArrow(count, "shard int, older binary, before binary, token binary, n binary")
+        totals = [int(x) for x in (count.sum(), (count > 0).sum(), before.sum(), (before > 2).sum())]
+        return pd.DataFrame([written("words", to, path, before, totals)])[files]
+
+    files = ["table", "shard", "path", "totals", "kinds"]
+    about = "table string, shard int, path string, totals array<long>, kinds array<long>"
+    sums = f"to int, {about}, columns array<binary>"
+    done = (texts.mapInArrow(count, "shard int, columns array<binary>")
             .groupBy("shard").applyInPandas(sum_triples, sums)
-            .groupBy("to").applyInPandas(sum_pairs, sums + triples)
-            .groupBy("to").applyInPandas(sum_words, "shard int, path string, tokens long, known long, before long, "
-                                         "word_kinds array<long>, above long, pair_shards array<int>, "
-                                         "pair_paths array<string>, pair_kinds array<long>" + triples).collect())
+            .groupBy("to").applyInPandas(sum_pairs, sums)
+            .groupBy("to").applyInPandas(sum_words, about).collect())
     if not done:
         return WordModel(shards, hot)
-    word_kinds = np.sum([r.word_kinds for r in done], axis=0)
-    discounts, kinds = _discounts(word_kinds), sum(r.known for r in done)
-    given_up = discounts[1] * word_kinds[0] + discounts[2] * word_kinds[1] + discounts[3] * sum(r.above for r in done)
-    first = min(done, key=lambda r: r.shard)
-    return WordModel(shards, hot, dict(zip(first.triple_shards, first.triple_paths)),
-                     dict(zip(first.pair_shards, first.pair_paths)), {r.shard: r.path for r in done},
-                     sum(r.tokens for r in done), kinds, sum(r.before for r in done),
-                     _discounts(np.array(first.triple_kinds)), _discounts(np.array(first.pair_kinds)), discounts, float(given_up) / (kinds + 1))
+    paths = {table: {r.shard: r.path for r in done if r.table == table} for table in ("triples", "pairs", "words")}
+    kinds = {table: np.sum([r.kinds for r in done if r.table == table], axis=0) for table in paths}
+    tokens, known, pair_kinds, above = (int(x) for x in np.sum([r.totals for r in done if r.table == "words"], axis=0))
+    discounts = _discounts(kinds["words"])
+    given_up = discounts[1:] @ [*kinds["words"][:2], above]
+    return WordModel(shards, hot, **paths, tokens=tokens, kinds=known, pair_kinds=pair_kinds,
+                     triple_discounts=_discounts(kinds["triples"]), pair_discounts=_discounts(kinds["pairs"]),
+                     word_discounts=discounts, spare=float(given_up) / (known + 1))
 
 
 class Scorer:
@@ -278,37 +323,28 @@ class Scorer:
 
     def __init__(self, model: WordModel):
         self.model = model
-        self._words = {k: storage.memory_map(p).view(_WORD) for k, p in model.words.items()}
-        self._pairs = {k: _mapped(p) for k, p in model.pairs.items()}
-        self._triples = {k: _mapped(p) for k, p in model.triples.items()}
-
-    def _find_words(self, keys: np.ndarray) -> np.ndarray:
-        """Rows of sorted ``keys``; unknown words have zeros."""
-        found = np.zeros(len(keys), _WORD)
-        cuts = np.searchsorted(_word_shard(keys, self.model.shards), np.arange(self.model.shards + 1))
-        for k, table in self._words.items():
-            asked = keys[cuts[k]:cuts[k + 1]]
-            at = np.minimum(np.searchsorted(table["key"], asked), len(table) - 1)
-            rows = table[at]
-            found[cuts[k]:cuts[k + 1]] = np.where(rows["key"] == asked, rows, np.zeros(1, _WORD))
-        return found
+        self._words, self._pairs, self._triples = (
+            {k: _mapped(p) for k, p in files.items()} for files in (model.words, model.pairs, model.triples))
 
-    def _find(self, tables: dict[int, list[np.ndarray]], keys: np.ndarray, shard: np.ndarray) -> list[np.ndarray]:
+    def _find(self, tables: dict[int, list[np.ndarray]], usual: tuple[int, ...], keys: np.ndarray,
+              shard: np.ndarray) -> list[np.ndarray]:
         """Each column of ``tables`` for ``keys``; unknown ones have zeros."""
         order = np.lexsort([keys, shard])
         cuts = np.searchsorted(shard[order], np.arange(self.model.shards + 1))
-        found = [np.zeros(len(keys)) for _ in next(iter(tables.values()))[1:]]
-        for k, (table, *columns) in tables.items():
+        found = [np.zeros(len(keys)) for _ in usual]
+        for k, (plain, others, *columns) in tables.items():
             asked = order[cuts[k]:cuts[k + 1]]
-            if len(table) and len(asked):
-                at = np.minimum(np.searchsorted(table, keys[asked]), len(table) - 1)
-                known = table[at] == keys[asked]
-                for values, column in zip(found, columns):
-                    values[asked] = np.where(known, column[at], 0)
+            for table, has in ((plain, usual), (others, columns)):
+                if len(table) and len(asked):
+                    at = np.minimum(np.searchsorted(table, keys[asked]), len(table) - 1)
+                    known = table[at] == keys[asked]
+                    for values, column in zip(found, has):
+                        values[asked[known]] = column[at[known]] if table is others else column
+                    asked = asked[~known]
         return found
 
     def _find_pairs(self, before: np.ndarray, token: np.ndarray) -> list[np.ndarray]:
-        return self._find(self._pairs, _pair_key(before, token),
+        return self._find(self._pairs, _ONE_PAIR, _pair_key(before, token),
                           _pair_shard(before, token, self.model.shards, self.model.hot))
 
     def __call__(self, older: np.ndarray, before: np.ndarray,
@@ -316,24 +352,23 @@ class Scorer:
         """Whether each token is known, and its base-10 log-probability by the single-word and the full model."""
         m = self.model
         different, where = np.unique(np.concatenate([before, token]), return_inverse=True)
-        table = self._find_words(different)
-        context, word = table[where[:len(before)]], table[where[len(before):]]
-        single = np.log10((word["count"] + 1.0) / (m.tokens + m.kinds + 1))
-        seen = word["before"].astype(float)
-        share = (np.maximum(seen - m.word_discounts[np.minimum(word["before"], 3)], 0) + m.spare) / max(m.pair_kinds, 1)
+        count, seen, *context = self._find(self._words, _ONE_WORD, different, _word_shard(different, m.shards))
+        single = np.log10((count + 1.0) / (m.tokens + m.kinds + 1))
+        share = (np.maximum(seen - m.word_discounts[np.minimum(seen, 3).astype(int)], 0) + m.spare) / max(m.pair_kinds, 1)
+        context, word = [c[where[:len(before)]] for c in context], where[len(before):]
+        known, single, share = (count > 0)[word], single[word], share[word]
         if not m.tokens:
-            return word["count"] > 0, single, single
-        share = _interpolated(self._find_pairs(before, token)[0], [context[c] for c in _WORD.names[3:]],
-                              m.pair_discounts, share)
-        triples, = self._find(self._triples, _pair_key(_pair_key(older, before), token),
+            return known, single, single
+        share = _interpolated(self._find_pairs(before, token)[0], context, m.pair_discounts, share)
+        triples, = self._find(self._triples, _ONE_TRIPLE, _pair_key(_pair_key(older, before), token),
                               _triple_shard(older, before, token, m.shards, m.hot))
         full = _interpolated(triples, self._find_pairs(older, before)[1:], m.triple_discounts, share)
-        return word["count"] > 0, single, np.log10(full)
+        return known, single, np.log10(full)
 
 
 def _interpolated(n: np.ndarray, context: list[np.ndarray], d: np.ndarray, share: np.ndarray) -> np.ndarray:
     """Probabilities from counts in a context, which leaves what the discounts ``d`` take to the shorter one's ``share``."""
-    follows, once, twice, more = (c.astype(float) for c in context)
+    follows, once, twice, more = context
     own = np.maximum(n - d[np.minimum(n, 3).astype(int)], 0)
     return np.where(follows > 0, (own + (d[1] * once + d[2] * twice + d[3] * more) * share) / np.maximum(follows, 1), share)
 
