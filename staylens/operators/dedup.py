@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_id(listings: DataFrame, key: str = "id", order_col: str = "last_scraped") -> DataFrame:
+def latest_per_id(listings: DataFrame, key: str | list[str] = "id", order_col: str = "last_scraped") -> DataFrame:
     """Collapse exact copies and keep the latest ``last_scraped`` row of each id.
 
     "Latest" compares the parsed scrape dates (text that is not a date
