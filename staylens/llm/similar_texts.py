@@ -242,11 +242,11 @@ def _sets(n: int) -> Callable:
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """The rows of ``docs`` without near copies: of each class of ``similar_texts``, one row with the smallest id.
 
-    Rows that are equal in id and text count as one.  ``settings`` go to
+    Rows that are equal in id and text count as one; all columns come back as they were.  ``settings`` go to
     ``similar_texts``.
     """
-    marked = docs.withColumn("_node", F.xxhash64(F.coalesce(docs[text_col], F.lit(""))))
+    marked = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id"),
+                         F.xxhash64(F.coalesce(docs[text_col], F.lit(""))).alias("node"))
     stays = similar_texts(docs, id_col=id_col, text_col=text_col, **settings).where("stays").select(
-        F.col(id_col).alias("_id"), F.col("node").alias("_of"))
-    return (marked.join(stays, (F.col("_node") == F.col("_of")) & F.col("_id").eqNullSafe(marked[id_col]))
-            .dropDuplicates(["_id", "_of"]).select(docs.columns))
+        F.col(id_col).alias("its_id"), F.col("node").alias("its_node"))
+    return marked.join(stays, F.expr("node = its_node AND id <=> its_id")).dropDuplicates(["id", "node"]).select("row.*")

@@ -58,3 +58,17 @@ def test_odd_rows(spark):
     rows = [(None, None, None)] * 3 + [(1, "", "en"), (2, "a b", "en"), (2, "a b", "en"), (3, "long " * 40_000, None)]
     found = mix_sources(spark.createDataFrame(rows, schema), [("lang", {})], 1.0).collect()
     assert {r.doc_id for r in found} >= {2, 3}
+
+
+def test_a_branch_counts_only_on_leaves_that_may_give(spark):
+    rows = [(i, "w " * 10, lang, source) for i, (lang, source) in enumerate(
+        [("en", "barred")] * 10 + [("en", "open")] * 1 + [("fr", "open")] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    used = mix_sources(docs, [("lang", {}), ("source", {"barred": 0.0})], 0.5).collect()
+    assert sorted(r.lang for r in used) == ["en"] + ["fr"] * 14  # 155 words are wanted, in texts of ten
+
+
+def test_other_columns_come_back_unchanged(spark):
+    docs = spark.range(50).selectExpr("id doc_id", "'a b' text", "'x' lang", "id _words", "-id _passes", "id row", "1 id")
+    found = mix_sources(docs, [("lang", {})], 1.0).collect()
+    assert len(found) == 50 and all((r._words, r._passes, r.row, r.id) == (r.doc_id, -r.doc_id, r.doc_id, 1) for r in found)
