@@ -3,15 +3,18 @@
 ``STAGES`` lists the steps.  Each takes ``(spark, docs, tables_dir)`` and
 returns a DataFrame; ``run`` writes every step's rows as Parquet to the shared
 folder and gives them to the next, so a lost executor repeats no earlier step.
-All steps but the last return the columns of ``documents``.
+All steps but the last return the columns they were given, extra ones unchanged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.llm.compression_quality import score_quality
-from staylens.llm.jobs import MIX, read, with_domain
+from staylens.llm.jobs import MIX, SCORES, read, with_domain
 from staylens.llm.pieces import encode_pieces
 from staylens.llm.similar_texts import keep_one
 from staylens.llm.source_mixing import mix_sources
@@ -19,14 +22,21 @@ from staylens.llm.toxicity import score_toxicity
 from staylens.session import materialize
 
 
+def judged(docs: DataFrame, score: Callable[[DataFrame], DataFrame], rule: str) -> DataFrame:
+    """The rows for which ``rule`` holds on what ``score`` adds; a column of ``docs`` with such a name is kept."""
+    aside = {c: f"{c} of the document" for c in SCORES[1:] if c in docs.columns}
+    found = score(docs.withColumnsRenamed(aside)).where(rule).drop(*aside)
+    return found.withColumnsRenamed({new: c for c, new in aside.items()}).select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity models do not reject."""
-    return score_toxicity(docs, read(spark, tables_dir, "labels")).where("predicted = 0").select(docs.columns)
+    return judged(docs, lambda d: score_toxicity(d, read(spark, tables_dir, "labels")), "predicted = 0")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that resemble text labelled good."""
-    return score_quality(docs, read(spark, tables_dir, "labels")).where("predicted = 1").select(docs.columns)
+    return judged(docs, lambda d: score_quality(d, read(spark, tables_dir, "labels")), "predicted = 1")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,7 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents of a mix by domain, language and source that takes half of all words."""
-    return mix_sources(with_domain(docs), MIX, share=0.5).select(docs.columns)
+    whole = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"))
+    return mix_sources(with_domain(whole), MIX, share=0.5).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
