@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from staylens.functions.special import chi2_sf, f_sf, normal_sf
 from staylens.functions.text import strip_unicode
 from staylens.operators.bootstrap import replicate_sums
-from staylens.operators.ranks import rank_sums
+from staylens.operators.ranks import rank_sums, value_ranks
 from staylens.plans.snapshot import snapshot
 from staylens.session import materialize
 
@@ -288,3 +288,35 @@ def bootstrap_mean_intervals(spark: SparkSession, tables_dir: str, replicates: i
             .select("test", "group_value", "n", "mean",
                     F.least(F.col("ci")[0], F.col("mean")).alias("ci_low"),
                     F.greatest(F.col("ci")[1], F.col("mean")).alias("ci_high")))
+
+
+def signed_rank_test(differences: DataFrame) -> DataFrame:
+    """Wilcoxon's signed-rank test of whether the column ``d`` tends to be above 0, as one row.
+
+    Zeros are left out of the ranks, ties share their mid-rank, and the normal
+    approximation has corrections for ties and continuity.
+    """
+    totals = differences.agg(F.count("d").alias("n"), F.count_if(F.col("d") > 0).alias("higher"),
+                             F.count_if(F.col("d") < 0).alias("lower"), F.median("d").alias("median")).first()
+    ranks = value_ranks(differences.where("d <> 0").select(F.abs("d").alias("size"), (F.col("d") > 0).alias("up")), "size", "up")
+    t = F.col("t").cast("double")
+    sums = ranks.agg(F.sum(F.when(F.col("g"), F.col("c") * F.col("mid_rank")).otherwise(0.0)).alias("w"),
+                     F.sum(F.col("c") * (t * t - 1)).alias("ties")).first()
+    m, w, z, p, r = totals.higher + totals.lower, None, None, None, None
+    if m:
+        w = sums.w
+        z = (w - m * (m + 1) / 4 - 0.5) / math.sqrt(m * (m + 1) * (2 * m + 1) / 24 - sums.ties / 48)
+        p, r = normal_sf(z), 1 - 4 * w / (m * (m + 1))
+    return differences.sparkSession.createDataFrame(
+        [(totals.n, totals.higher, totals.lower, totals.median, w, z, p, r)],
+        "n_listings long, n_higher long, n_lower long, median_difference double, w_statistic double, z double, "
+        "p_value double, rank_biserial_r double")
+
+
+def hypothesis_weekend_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do weekend nights cost more than weekday nights of the same listing?"""
+    star = snapshot(spark, tables_dir).star()
+    nights = star.fact_calendar_daily.where("price > 0").join(F.broadcast(star.dim_date.select("date", "is_weekend")), "date")
+    medians = nights.groupBy("listing_id").agg(F.median(F.when(F.col("is_weekend"), F.col("price"))).alias("weekend"),
+                                               F.median(F.when(~F.col("is_weekend"), F.col("price"))).alias("weekday"))
+    return signed_rank_test(medians.select(F.round(F.col("weekend") - F.col("weekday"), 3).alias("d")).where("d is not null"))
