@@ -2,9 +2,9 @@
 
 The rows are binned once and written in blocks with their running
 predictions.  Each level of a tree takes one pass: tasks add up residuals by
-node, feature and bin, for the models of all folds together, and only these
-sums, whose size does not depend on the rows, reach the driver.  Rows that fit
-one block need no passes: their task takes all steps itself.
+node, feature and bin, for the models of all folds together, and only their
+total, whose size does not depend on the rows, reaches the driver.  Rows that fit
+one block need no passes: a task for each model takes all steps itself.
 """
 
 from __future__ import annotations
@@ -20,19 +20,37 @@ from staylens.operators.trees import Tree, TreeModel
 from staylens.session import materialize
 
 _BINS = 64
-_ROWS_A_BLOCK = 1 << 16
+_ROWS_A_BLOCK = 1 << 19
 _ROUNDS_A_TABLE = 50
-_SUMS_AT_ONCE = 64  # tasks whose sums the driver adds itself
+_SUMS_AT_ONCE = 1  # tasks whose sums the driver adds itself
 _BLOCK = "n long, bins binary, fold binary, label binary, predicted binary"
 
 
-def _edges(rows: DataFrame, n_features: int) -> list[np.ndarray]:
+def quantile_edges(rows: DataFrame, n_features: int) -> list[np.ndarray]:
     """At most 63 thresholds of each feature, at its quantiles."""
     at = F.array(*[F.lit(i / _BINS) for i in range(1, _BINS)])
     found = rows.agg(*[F.struct(F.percentile_approx(F.col("x")[i], at, 10_000), F.max(F.col("x")[i])) for i in range(n_features)]).first()
     return [np.setdiff1d(values, [most]) for values, most in found]
 
 
+def binned(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """The bin of every value: the number of its feature's thresholds below it."""
+    return np.stack([np.searchsorted(e, x[:, i]) for i, e in enumerate(edges)], axis=1).astype(np.uint8)
+
+
+def _in_blocks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """A task's rows in blocks of ``size``, the last one shorter, however many rows arrive at a time."""
+    kept, n = [], 0
+    for batch in batches:
+        while n + len(batch) >= size:
+            yield pd.concat([*kept, batch.iloc[:size - n]])
+            batch, kept, n = batch.iloc[size - n:], [], 0
+        if len(batch):
+            kept, n = [*kept, batch], n + len(batch)
+    if n:
+        yield pd.concat(kept)
+
+
 def _leaf_of(bins: np.ndarray, splits: np.ndarray, depth: int) -> np.ndarray:
     """Each row's node below ``depth`` levels of splits (feature and last bin on the left), numbered in their level."""
     node, rows = np.zeros(len(bins), np.int64), np.arange(len(bins))
@@ -108,38 +126,37 @@ def boost(rows: DataFrame, n_features: int, left_out: list[int], rounds: int = 2
     ``rate``.  Splits lie at up to 63 quantiles of a feature and have the largest
     drop in squared error, the first feature and lowest threshold of equals.
     """
-    edges = _edges(rows, n_features)
+    edges, rows_a_block = quantile_edges(rows, n_features), _ROWS_A_BLOCK
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), _ROWS_A_BLOCK):
-                part = batch.iloc[at:at + _ROWS_A_BLOCK]
-                x = np.stack(part["x"])
-                bins = np.stack([np.searchsorted(e, x[:, i]) for i, e in enumerate(edges)], axis=1).astype(np.uint8)
-                yield pd.DataFrame({"n": [len(part)], "bins": [bins.tobytes()], "fold": [part["fold"].to_numpy(np.int32).tobytes()],
-                                    "label": [part["label"].to_numpy(np.float64).tobytes()],
-                                    "predicted": [np.tile(base, (len(part), 1)).T.tobytes()]})
+        for part in _in_blocks(batches, rows_a_block):
+            yield pd.DataFrame({"n": [len(part)], "bins": [binned(np.stack(part["x"]), edges).tobytes()],
+                                "fold": [part["fold"].to_numpy(np.int32).tobytes()],
+                                "label": [part["label"].to_numpy(np.float64).tobytes()],
+                                "predicted": [np.tile(base, (len(part), 1)).T.tobytes()]})
 
     sums = {r.fold: (r.n, r.s) for r in rows.groupBy("fold").agg(F.count("*").alias("n"), F.sum("label").alias("s")).collect()}
     train = [[v for f, v in sums.items() if f != fold] for fold in left_out]
     base = np.array([sum(s for _, s in t) / max(sum(n for n, _ in t), 1) for t in train])
-    # Small tables take one task: a round's time is then mostly that of starting it.
+    # Small tables take one task a model: a round's time would else be mostly that of starting it.
     most = -(-sum(n for n, _ in sums.values()) // _ROWS_A_BLOCK)
     blocks = materialize(rows.select("fold", "label", "x").coalesce(max(most, 1)).mapInPandas(cut, _BLOCK))
     trees = _Trees(rounds, len(left_out), depth, rate, n_features)
     if most <= 1:
         def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for _, block in (row for batch in batches for row in batch.iterrows()):
-                predicted = _predicted(block, trees.models)
+                m = block["model"]
+                own, predicted = _Trees(rounds, 1, depth, rate, n_features), _predicted(block, len(left_out))[m:m + 1]
                 for done in range(rounds):
                     for level in range(depth):
-                        trees.split(done, level, trees.sums(block, left_out, predicted, done, level))
-                    trees.add_predictions(_bins(block, n_features), predicted, done, done + 1)
-                yield pd.DataFrame({"splits": [trees.splits.tobytes()], "values": [trees.values.tobytes()]})
-
-        for found in blocks.mapInPandas(fit, "splits binary, values binary").collect():  # one, or none without rows
-            trees.splits = np.frombuffer(found.splits, np.int64).reshape(trees.splits.shape)
-            trees.values = np.frombuffer(found["values"]).reshape(trees.values.shape)
+                        own.split(done, level, own.sums(block, left_out[m:m + 1], predicted, done, level))
+                    own.add_predictions(_bins(block, n_features), predicted, done, done + 1)
+                yield pd.DataFrame({"model": [m], "splits": [own.splits.tobytes()], "values": [own.values.tobytes()]})
+
+        each = blocks.withColumn("model", F.explode(F.lit(list(range(len(left_out)))))).repartition(len(left_out))
+        for found in each.mapInPandas(fit, "model int, splits binary, values binary").collect():
+            trees.splits[:, found.model] = np.frombuffer(found.splits, np.int64).reshape(rounds, -1, 2)
+            trees.values[:, found.model] = np.frombuffer(found["values"]).reshape(rounds, -1)
     else:
         _fit_in_passes(blocks, trees, rounds, left_out)
     return [TreeModel(float(base[m]), [_tree(trees.splits[k, m], trees.values[k, m], edges) for k in range(rounds)])

@@ -58,6 +58,21 @@ def test_every_tree_is_scaled_alike(spark, rows, monkeypatch, block):
             predicted += step
 
 
+def test_all_rows_count_however_few_arrive_at_a_time(spark, rows):
+    _, _, df = rows
+    whole = boost(df, 4, [1, -1], rounds=3)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "50")
+    try:
+        parts = boost(df, 4, [1, -1], rounds=3)
+    finally:
+        spark.conf.set(name, before)
+    x = np.array([r.x for r in df.collect()])
+    for a, b in zip(whole, parts):
+        assert np.allclose(a.predict(x), b.predict(x), atol=1e-9)
+
+
 def test_a_stored_model_scores_like_the_fitted_one(spark, rows):
     x, _, df = rows
     model, = boost(df, 4, [-1], rounds=3)
