@@ -4,13 +4,11 @@ Ridge is solved in closed form from per-fold sufficient statistics: every
 partition computes, with NumPy, the Gram matrix of ``[1, x, y]`` for each
 fold's rows; Spark sums them; the small ``p × p`` systems are solved on
 the driver.  A fold's training statistics are the total minus its own, so
-one pass over the rows serves all folds.  Trees use MLlib, with the fold
-fits submitted concurrently.
+one pass over the rows serves all folds.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -144,25 +142,6 @@ def ridge_cv(rows: DataFrame, n_features: int, alpha: float = 1.0) -> DataFrame:
     return linear_predict(rows, coefs).select("id", "fold", "label", "predicted")
 
 
-def tree_cv(rows: DataFrame, make_estimator, folds: int = 5, parallelism: int = 5) -> DataFrame:
-    """Out-of-fold predictions of an MLlib tree model, fold fits run concurrently."""
-    from pyspark.ml.functions import array_to_vector
-
-    data = rows.select("id", "fold", "label", array_to_vector("x").alias("features"))
-
-    def fit_fold(f: int) -> DataFrame:
-        model = make_estimator().fit(data.filter(F.col("fold") != f))
-        return model.transform(data.filter(F.col("fold") == f)).select(
-            "id", "fold", "label", F.col("prediction").alias("predicted"))
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(fit_fold, range(folds)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def error_metrics(pred: DataFrame, group: list[str] | None = None) -> DataFrame:
     """MAE, median AE, RMSE and MAPE in price units (after ``expm1``), pooled.
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,23 +13,20 @@ from staylens.operators.boosting import boost
 from staylens.operators.cleaning import add_price_clean, categorical_columns, coordinate_columns, date_columns
 from staylens.operators.features import (build_price_features, design_columns, dummy_levels, encode_features,
                                          feature_columns, with_folds)
+from staylens.operators.forest import grow_forests
 from staylens.operators.master import place_and_tenure, with_bathrooms
 from staylens.operators.models import (LinearModel, assemble, error_metrics, fold_gram, ridge_cv, ridge_from_gram,
-                                       ridge_standardised_coefficients, tree_cv)
+                                       ridge_standardised_coefficients)
 from staylens.operators.quality import union_all
-from staylens.operators.trees import TreeModel, from_mllib, shap_table, with_predictions
+from staylens.operators.trees import TreeModel, shap_table, with_predictions
 from staylens.plans.distributions import box_stats
 from staylens.plans.snapshot import snapshot
-from staylens.session import materialize, scratch_path
+from staylens.session import materialize
 from staylens.sources.sinks import results, save_results
 
 MODEL_NAMES = {"ridge": "Ridge Regression", "forest": "Random Forest", "boosted": "Gradient Boosting"}
 
-# Tree settings of the price models.  ``maxMemoryInMB`` and ``cacheNodeIds``
-# only change how MLlib schedules the growth of deep trees (more nodes split
-# per pass over the data, node positions kept with the rows), not the trees.
-FOREST_PARAMS = dict(numTrees=200, maxDepth=12, featureSubsetStrategy="all", subsamplingRate=1.0,
-                     bootstrap=True, seed=42, maxBins=64, maxMemoryInMB=1024, cacheNodeIds=True)
+FOREST_PARAMS = dict(trees=200, depth=12, seed=42)
 BOOSTED_PARAMS = dict(rounds=200, depth=3, rate=0.05)
 
 
@@ -73,13 +68,19 @@ def ridge_price_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.shared("cv:ridge", build)
 
 
+def _out_of_fold(rows: DataFrame, models: list[TreeModel]) -> DataFrame:
+    """Each fold's rows with the predictions of the model that was fitted without them."""
+    return union_all([with_predictions(rows.where(F.col("fold") == fold), model, ["id", "fold", "label"])
+                      for fold, model in enumerate(models)])
+
+
 def forest_price_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold out-of-fold random-forest predictions (200 trees, depth 12, all features)."""
     snap = snapshot(spark, tables_dir)
 
     def build():
-        rows, _ = design(spark, tables_dir)
-        return materialize(tree_cv(rows, lambda: RandomForestRegressor(**FOREST_PARAMS)))
+        rows, names = design(spark, tables_dir)
+        return materialize(_out_of_fold(rows, grow_forests(rows, len(names), list(range(5)), **FOREST_PARAMS)))
     return snap.shared("cv:forest", build)
 
 
@@ -95,8 +96,7 @@ def boosted_price_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold out-of-fold gradient-boosting predictions (200 rounds, depth 3, every tree scaled by 0.05)."""
     def build():
         rows, _ = design(spark, tables_dir)
-        return materialize(union_all([with_predictions(rows.where(F.col("fold") == fold), model, ["id", "fold", "label"])
-                                      for fold, model in enumerate(_boosted_models(spark, tables_dir)[:5])]))
+        return materialize(_out_of_fold(rows, _boosted_models(spark, tables_dir)[:5]))
     return snapshot(spark, tables_dir).shared("cv:boosted", build)
 
 
@@ -191,7 +191,7 @@ def ridge_top_coefficients(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 def fitted_model(spark: SparkSession, tables_dir: str, kind: str) -> TreeModel | LinearModel:
     """A price model refitted on all feature rows, stored as the result table ``price_model_KIND`` and read back."""
-    setting = {"ridge": 1.0, "forest": FOREST_PARAMS["maxDepth"], "boosted": BOOSTED_PARAMS["rate"]}[kind]
+    setting = {"ridge": 1.0, "forest": FOREST_PARAMS["depth"], "boosted": BOOSTED_PARAMS["rate"]}[kind]
     return snapshot(spark, tables_dir).shared(f"model:{kind}", lambda: _store_model(
         spark, tables_dir, f"price_model_{kind}", _fit_all(spark, tables_dir, kind, setting)))
 
@@ -230,13 +230,11 @@ def _predictions_with(spark: SparkSession, tables_dir: str, kind: str, setting:
     if kind == "ridge":
         return ridge_cv(rows, len(names), alpha=setting)
     if kind == "forest":
-        return forest_price_cv(spark, tables_dir) if setting == FOREST_PARAMS["maxDepth"] else tree_cv(
-            rows, lambda: RandomForestRegressor(**FOREST_PARAMS | {"maxDepth": int(setting)}))
+        return forest_price_cv(spark, tables_dir) if setting == FOREST_PARAMS["depth"] else _out_of_fold(
+            rows, grow_forests(rows, len(names), list(range(5)), **FOREST_PARAMS | {"depth": int(setting)}))
     if setting == BOOSTED_PARAMS["rate"]:
         return boosted_price_cv(spark, tables_dir)
-    models = boost(rows, len(names), list(range(5)), **BOOSTED_PARAMS | {"rate": setting})
-    return union_all([with_predictions(rows.where(F.col("fold") == fold), model, ["id", "fold", "label"])
-                      for fold, model in enumerate(models)])
+    return _out_of_fold(rows, boost(rows, len(names), list(range(5)), **BOOSTED_PARAMS | {"rate": setting}))
 
 
 def _fit_all(spark: SparkSession, tables_dir: str, kind: str, setting: float) -> TreeModel | LinearModel:
@@ -246,9 +244,7 @@ def _fit_all(spark: SparkSession, tables_dir: str, kind: str, setting: float) ->
     if kind == "boosted":
         return _boosted_models(spark, tables_dir)[-1] if setting == BOOSTED_PARAMS["rate"] else boost(
             rows, len(names), [-1], **BOOSTED_PARAMS | {"rate": setting})[0]
-    forest = RandomForestRegressor(**FOREST_PARAMS | {"maxDepth": int(setting)}).fit(
-        rows.select("label", array_to_vector("x").alias("features")))
-    return from_mllib(spark, forest, scratch_path(spark, "forest"))
+    return grow_forests(rows, len(names), [-1], **FOREST_PARAMS | {"depth": int(setting)})[0]
 
 
 def _store_model(spark: SparkSession, tables_dir: str, name: str, model: TreeModel | LinearModel) -> TreeModel | LinearModel:
