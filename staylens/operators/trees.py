@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FACT = np.array([math.factorial(i) for i in range(64)], dtype="float64")
+_PAIRS_AT_ONCE = 1 << 18
+_CODES_IN_A_TABLE = 1 << 26
+_ROWS_AT_ONCE = 4096
 NODES = "tree int, node int, feature int, threshold double, left int, right int, value double"
 
 
@@ -58,10 +61,14 @@ class Tree:
     def failing(self, x: np.ndarray) -> np.ndarray:
         """For each row and leaf, a bit for every feature on the path whose value leads elsewhere."""
         feature, lo, hi, _ = self.paths
-        masks = np.zeros((len(x), len(feature)), np.int64)
-        for k in range(feature.shape[1]):
-            v = x[:, feature[:, k]]
-            masks |= (((v <= lo[:, k]) | (v > hi[:, k])) & (feature[:, k] >= 0)).astype(np.int64) << k
+        masks = np.zeros((len(x), len(feature)), np.int32 if feature.shape[1] < 31 else np.int64)
+        for f in np.unique(feature[feature >= 0]):
+            leaf, k = np.nonzero(feature == f)
+            cuts = np.unique([lo[leaf, k], hi[leaf, k]])
+            part = np.arange(len(cuts) + 1)[:, None]  # part i holds the values up to cut i
+            table = np.zeros((len(part), len(feature)), masks.dtype)
+            table[:, leaf] = ((part <= np.searchsorted(cuts, lo[leaf, k])) | (part > np.searchsorted(cuts, hi[leaf, k]))).astype(masks.dtype) << k
+            masks |= table[np.searchsorted(cuts, x[:, f])]
         return masks
 
     def add_shap_values(self, x: np.ndarray, background: np.ndarray, phi: np.ndarray) -> None:
@@ -78,26 +85,49 @@ class Tree:
         if not width:
             return
         leaf = np.arange(leaves) << width
-        own, of_row = np.unique(self.failing(x) + leaf, return_inverse=True)
+        own, of_row = _numbered(self.failing(x) + leaf, leaves << width)
         other, times = np.unique(self.failing(background) + leaf, return_counts=True)
         first, last = (np.searchsorted(other >> width, own >> width, side) for side in ("left", "right"))
+        parts = np.empty((len(own), width))
+        ends = np.cumsum(last - first)
+        cuts = np.searchsorted(ends, np.arange(0, ends[-1], _PAIRS_AT_ONCE)) if len(own) else []
+        for start, end in zip(cuts, [*cuts[1:], len(own)]):
+            parts[start:end] = self._parts(own[start:end], other, times / len(background), first[start:end], last[start:end])
+        used = parts.any(axis=1)
+        row, at = np.nonzero(used[of_row])
+        of_row = of_row[row, at]
+        for k in range(width):
+            # Padding has no part in any leaf, so it may count for any feature.
+            phi += np.bincount(row * phi.shape[1] + feature[at, k].clip(0), parts[of_row, k], phi.size).reshape(phi.shape)
+
+    def _parts(self, own: np.ndarray, other: np.ndarray, share: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """What each feature on a leaf's path gains, for coded ways to fail and the range of background ways at the same leaf."""
+        feature, _, _, value = self.paths
+        width = feature.shape[1]
         case = np.repeat(np.arange(len(own)), last - first)
-        partner = np.arange(len(case)) - np.repeat(np.cumsum(last - first) - last, last - first)
+        partner = np.arange(len(case)) + np.repeat(first - np.cumsum(last - first) + last - first, last - first)
         low = (1 << width) - 1
-        able = (own[case] & other[partner] & low) == 0
+        able = np.flatnonzero((own[case] & other[partner] & low) == 0)
         case, partner = case[able], partner[able]
         fails, other_fails = own[case] & low, other[partner] & low
         a, b = np.bitwise_count(other_fails).astype(int), np.bitwise_count(fails).astype(int)
-        weight = value[own[case] >> width] * times[partner] / len(background) / _FACT[a + b]
+        weight = value[own[case] >> width] * share[partner] / _FACT[a + b]
         gain = weight * _FACT[np.maximum(a - 1, 0)] * _FACT[b]
         loss = weight * _FACT[a] * _FACT[np.maximum(b - 1, 0)]
-        parts = np.stack([np.bincount(case, gain * (other_fails >> k & 1) - loss * (fails >> k & 1), len(own))
-                          for k in range(width)], axis=1)
-        row, at = np.nonzero(parts.any(axis=1)[of_row.reshape(len(x), leaves)])
-        parts = parts[of_row.reshape(len(x), leaves)[row, at]]
-        for k in range(width):
-            used = feature[at, k] >= 0
-            phi += np.bincount(row[used] * phi.shape[1] + feature[at[used], k], parts[used, k], phi.size).reshape(phi.shape)
+        return np.stack([np.bincount(case, gain * (other_fails >> k & 1) - loss * (fails >> k & 1), len(own))
+                         for k in range(width)], axis=1)
+
+
+def _numbered(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes below ``size`` in order, and the place of every code among them."""
+    if size > _CODES_IN_A_TABLE:
+        found, place = np.unique(codes, return_inverse=True)
+        return found, place.reshape(codes.shape)
+    seen = np.zeros(size, bool)
+    seen[codes] = True
+    found, place = np.flatnonzero(seen), np.zeros(size, np.int32)
+    place[found] = np.arange(len(found))
+    return found, place[codes]
 
 
 @dataclass
@@ -169,13 +199,14 @@ def shap_table(rows: DataFrame, model: TreeModel, background: np.ndarray, names:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, background = shared.value
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
+            for at in range(0, len(batch), _ROWS_AT_ONCE):
+                part = batch.iloc[at:at + _ROWS_AT_ONCE]
                 x = np.stack(part["x"])
                 yield pd.DataFrame({
                     "id": np.repeat(part["id"].to_numpy(), len(names)), "feature": np.tile(np.array(names, object), len(part)),
                     "feature_value": x.ravel(), "shap_value": model.shap_values(x, background).ravel(),
                     "prediction": np.repeat(model.predict(x), len(names))})
 
-    return rows.select("id", "x").mapInPandas(
+    # Explaining a row takes far longer than reading it, so the rows are spread over all cores.
+    return rows.select("id", "x").repartition(rows.sparkSession.sparkContext.defaultParallelism).mapInPandas(
         run, "id long, feature string, feature_value double, shap_value double, prediction double")
