@@ -2,18 +2,21 @@
 
 A line that many documents of one host share (a banner, a licence, a menu) is
 boilerplate.  Lines are hashed after normalising, counted once for each
-different document of a host, and removed above a limit; a document with too
+different document of a host, and removed from the texts above a limit; a document with too
 few words left is rejected.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from staylens.llm.words import Words, cut, hash_bytes, hash_spans, lower_case, windows, words
 from staylens.session import materialize
@@ -21,6 +24,8 @@ from staylens.session import materialize
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
+_IN_WORD = re.compile(r"[^\x20\x09-\x0D]")
+
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -83,54 +88,78 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      for x in (plain.view(np.int64), size)]
             part = batch.slice(found.first, n)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), part.column(3), *(pa.array(c, pa.int64()) for c in counts), *lists],
-                ["id", "host", "text_hash", *STATISTICS, "lines", "sizes"])
+                [part.column(0), part.column(1), part.column(2), part.column(3), *(pa.array(c, pa.int64()) for c in counts), *lists],
+                ["id", "host", "text", "text_hash", *STATISTICS, "lines", "sizes"])
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     host_col: str = "source") -> DataFrame:
     """Counts of words, symbols and repetition of every whole text, and its lines as hashes.
 
-    Returns ``id``, ``host``, ``text_hash``, the columns of ``STATISTICS``, and for each line
+    Returns ``id``, ``host``, ``text``, ``text_hash``, the columns of ``STATISTICS``, and for each line
     with a word its hash (``lines``, over its words in lower case) and its
     number of words (``sizes``).  A null or empty text has zeros and no lines.
     """
     kinds = dict(docs.select(docs[id_col], docs[host_col].cast("string").alias("host")).dtypes)
-    schema = (f"id {kinds[id_col]}, host string, text_hash long, " + ", ".join(f"{c} long" for c in STATISTICS)
+    schema = (f"id {kinds[id_col]}, host string, text string, text_hash long, " + ", ".join(f"{c} long" for c in STATISTICS)
               + ", lines array<long>, sizes array<long>")
     return docs.select(docs[id_col].alias("id"), docs[host_col].cast("string").alias("host"),
                        docs[text_col].alias("text"), F.xxhash64(docs[text_col])).mapInArrow(_measure, schema)
 
 
-def frequent_lines(statistics: DataFrame, limit: int) -> DataFrame:
+def frequent_lines(statistics: DataFrame, limit: int | None = None) -> DataFrame:
     """Lines (``host``, ``line``) that more than ``limit`` different documents of a host hold.
 
-    Copies of a document must not make its own lines look like boilerplate, so
-    documents of one text count once.  Both groupings are partial before their
+    Without a limit it is a tenth of the host's different documents, but at least
+    10 and at most 100.  Copies of a document must not make its own lines look like
+    boilerplate, so documents of one text count once.  All groupings are partial before their
     shuffle, so no task gathers a host's or a line's rows.
     """
     different = statistics.groupBy("host", "text_hash").agg(F.first("lines").alias("lines"))
-    return (different.select("host", F.explode(F.array_distinct("lines")).alias("line")).groupBy("host", "line").count()
-            .where(F.col("count") > limit).select("host", "line"))
+    counts = different.select("host", F.explode(F.array_distinct("lines")).alias("line")).groupBy("host", "line").count()
+    if limit is None:
+        most = different.groupBy(F.col("host").alias("of_host")).agg(
+            F.greatest(F.lit(10), F.least(F.lit(100), F.count("*") / 10)).alias("most"))
+        counts = counts.join(most, F.expr("host <=> of_host")).where("count > most")
+    else:
+        counts = counts.where(F.col("count") > limit)
+    return counts.select("host", "line")
+
+
+def _without(text: str, places: set[int]) -> str:
+    """The text without some of its lines, given by their place among the lines with a word."""
+    kept, at = [], 0
+    for line in text.split("\n"):
+        has_word = _IN_WORD.search(line) is not None
+        if not has_word or at not in places:
+            kept.append(line)
+        at += has_word
+    return "\n".join(kept)
+
+
+@F.pandas_udf(StringType())
+def without_lines(texts: pd.Series, places: pd.Series) -> pd.Series:
+    return pd.Series([t if p is None else _without(t, set(p)) for t, p in zip(texts, places)], dtype=object)
 
 
-def apply_rules(docs: DataFrame, limit: int = 100, least_left: float = 0.3, id_col: str = "doc_id",
+def apply_rules(docs: DataFrame, limit: int | None = None, least_left: float = 0.3, id_col: str = "doc_id",
                 text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Judge every document, one row for each row of ``docs``.
 
     Returns the id, the columns of ``STATISTICS``, ``base_failed`` (under 50
     words, or over half of them in repeated three-word windows), ``words_left``
-    after removal of the host's frequent lines, and ``kept``: the base rules
-    hold and at least ``least_left`` of the words are left.  A null or empty
-    text fails.  Null hosts are one host.
+    after removal of the host's frequent lines, ``kept``: the base rules
+    hold and at least ``least_left`` of the words are left, and the text without
+    those lines.  A null or empty text fails.  Null hosts are one host.
     """
     statistics = materialize(text_statistics(docs, id_col, text_col, host_col).withColumn("row", F.expr("uuid()")))
-    lines = statistics.select("row", "host", F.explode(F.arrays_zip("lines", "sizes")).alias("at"))
+    lines = statistics.select("row", "host", F.posexplode(F.arrays_zip("lines", "sizes")).alias("place", "at"))
     common = frequent_lines(statistics, limit).withColumnsRenamed({"host": "in_host", "line": "in_line"})
     removed = (lines.join(common, F.expr("host <=> in_host AND at.lines = in_line"))
-               .groupBy("row").agg(F.sum("at.sizes").alias("removed")))
+               .groupBy("row").agg(F.sum("at.sizes").alias("removed"), F.collect_list("place").alias("places")))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     return statistics.join(removed, "row", "left").select(
         F.col("id").alias(id_col), *STATISTICS, failed.alias("base_failed"), left.alias("words_left"),
-        (~failed & (left >= least_left * F.col("n_words"))).alias("kept"))
+        (~failed & (left >= least_left * F.col("n_words"))).alias("kept"),
+        without_lines("text", "places").alias(text_col))

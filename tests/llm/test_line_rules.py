@@ -52,6 +52,15 @@ def test_frequent_lines_go_and_depleted_documents_with_them(spark):
     assert all(found[300 + i].kept for i in range(30))  # copies of one text are one document
 
 
+def test_frequent_lines_are_cut_from_the_texts_of_small_hosts(spark):
+    menu = words("menu", 20)
+    rows = [(i, f"{menu}\n\n{words(i, 80)}\n{menu.upper()}\n", "a" if i < 90 else None) for i in range(100)] + [(100, None, "a")]
+    found = apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for r in found:  # ten documents without a host are too few to call a line frequent
+        assert r.text == (f"\n{words(r.doc_id, 80)}\n" if r.doc_id < 90 else rows[r.doc_id][1])
+        assert r.words_left == len(WORD.findall(r.text or ""))
+
+
 def test_documents_that_share_several_lines_count_each(spark):
     menu = "\n".join(words(f"menu{k}", 5) for k in range(8))
     rows = [(i, f"{menu}\n{words(i, 80)}", "a") for i in range(12)]
