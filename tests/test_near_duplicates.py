@@ -3,6 +3,7 @@
 import difflib
 import random
 
+from staylens.operators import near_duplicates
 from staylens.operators.near_duplicates import flag_near_duplicates, near_duplicate_pairs
 
 SCHEMA = "id long, host_id long, latitude double, longitude double, name string"
@@ -35,3 +36,18 @@ def test_a_host_with_very_many_equal_names(spark):
     """All pairs of these would be five thousand million."""
     rows = spark.range(100_000).selectExpr("id", "1L host_id", "55.9D latitude", "-3.2D longitude", "if(id = 7, 'Barn', 'Room') name")
     assert flag_near_duplicates(rows).where("is_potential_duplicate").count() == 99_999
+
+
+def test_names_without_a_partner_are_never_split(spark, monkeypatch):
+    kept = []
+
+    def record(df):
+        kept.append(near_duplicates_materialize(df))
+        return kept[-1]
+
+    near_duplicates_materialize = near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "materialize", record)
+    rows = spark.range(300).selectExpr("id", "greatest(id, 2L) host_id", "55.9D latitude", "-3.2D longitude",
+                                       "concat('Flat number ', id) name")
+    assert {r.id for r in flag_near_duplicates(rows).where("is_potential_duplicate").collect()} == {0, 1, 2}
+    assert [df.count() for df in kept if "_toks" in df.columns] == [3]
