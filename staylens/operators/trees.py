@@ -87,28 +87,25 @@ class Tree:
         leaf = np.arange(leaves) << width
         own, of_row = _numbered(self.failing(x) + leaf, leaves << width)
         other, times = np.unique(self.failing(background) + leaf, return_counts=True)
-        first, last = (np.searchsorted(other >> width, own >> width, side) for side in ("left", "right"))
-        parts = np.empty((len(own), width))
-        ends = np.cumsum(last - first)
-        cuts = np.searchsorted(ends, np.arange(0, ends[-1], _PAIRS_AT_ONCE)) if len(own) else []
-        for start, end in zip(cuts, [*cuts[1:], len(own)]):
-            parts[start:end] = self._parts(own[start:end], other, times / len(background), first[start:end], last[start:end])
-        used = parts.any(axis=1)
-        row, at = np.nonzero(used[of_row])
-        of_row = of_row[row, at]
-        for k in range(width):
-            # Padding has no part in any leaf, so it may count for any feature.
-            phi += np.bincount(row * phi.shape[1] + feature[at, k].clip(0), parts[of_row, k], phi.size).reshape(phi.shape)
-
-    def _parts(self, own: np.ndarray, other: np.ndarray, share: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """What each feature on a leaf's path gains, for coded ways to fail and the range of background ways at the same leaf."""
+        parts = np.zeros((len(own), width))
+        for case, partner in _able_pairs(own, other, leaves, width):
+            at = slice(case[0], case[-1] + 1)
+            parts[at] += self._parts(own[at], other, times / len(background), case - case[0], partner)
+        # One leaf at a time, the ways to fail there are a table small enough to stay at hand.
+        of_leaf, gained = np.ascontiguousarray(of_row.T), np.zeros(phi.shape[::-1])
+        first = np.searchsorted(own, np.arange(leaves + 1) << width)
+        for i in np.unique(own[parts.any(axis=1)] >> width):
+            way = of_leaf[i] - first[i]
+            for f, part in zip(feature[i], np.ascontiguousarray(parts[first[i]:first[i + 1]].T)):
+                if f >= 0:
+                    gained[f] += part[way]
+        phi += gained.T
+
+    def _parts(self, own: np.ndarray, other: np.ndarray, share: np.ndarray, case: np.ndarray, partner: np.ndarray) -> np.ndarray:
+        """What each feature on a leaf's path gains, for coded ways to fail and their pairs with background ways."""
         feature, _, _, value = self.paths
         width = feature.shape[1]
-        case = np.repeat(np.arange(len(own)), last - first)
-        partner = np.arange(len(case)) + np.repeat(first - np.cumsum(last - first) + last - first, last - first)
         low = (1 << width) - 1
-        able = np.flatnonzero((own[case] & other[partner] & low) == 0)
-        case, partner = case[able], partner[able]
         fails, other_fails = own[case] & low, other[partner] & low
         a, b = np.bitwise_count(other_fails).astype(int), np.bitwise_count(fails).astype(int)
         weight = value[own[case] >> width] * share[partner] / _FACT[a + b]
@@ -118,6 +115,28 @@ class Tree:
                          for k in range(width)], axis=1)
 
 
+def _able_pairs(own: np.ndarray, other: np.ndarray, leaves: int, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the ways to fail at one leaf that have no feature in common, about ``_PAIRS_AT_ONCE`` at a time.
+
+    Most ways at a leaf exclude each other, so they are compared leaf by leaf,
+    as a small table, and only the pairs that are left are ever listed.
+    """
+    ends = np.arange(leaves + 1) << width
+    mine, theirs = np.searchsorted(own, ends), np.searchsorted(other, ends)
+    own, other = ((codes & (1 << width) - 1).astype(np.int32 if width < 31 else np.int64) for codes in (own, other))
+    found, n = [], 0
+    for a, b, c, d in zip(mine[:-1], mine[1:], theirs[:-1], theirs[1:]):
+        case, partner = np.divmod(np.flatnonzero((own[a:b, None] & other[c:d]) == 0), max(d - c, 1))
+        if len(case):
+            found.append((case + a, partner + c))
+            n += len(case)
+        if n >= _PAIRS_AT_ONCE:
+            yield tuple(np.concatenate(part) for part in zip(*found))
+            found, n = [], 0
+    if found:
+        yield tuple(np.concatenate(part) for part in zip(*found))
+
+
 def _numbered(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The different codes below ``size`` in order, and the place of every code among them."""
     if size > _CODES_IN_A_TABLE:

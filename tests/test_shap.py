@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 
+from staylens.operators import trees
 from staylens.operators.boosting import boost
 from staylens.operators.trees import from_mllib, shap_table
 from staylens.session import scratch_path
@@ -82,3 +83,12 @@ def test_job_laws_on_sample_tables(spark, sf001):
     ranks = ranks.sort_values("r")
     assert list(ranks.r) == list(range(1, len(names) + 1))
     assert all(ranks.imp.to_numpy()[:-1] >= ranks.imp.to_numpy()[1:] - 1e-15)
+
+
+def test_only_ways_to_fail_without_a_common_feature_are_paired(monkeypatch):
+    """Codes hold the leaf above three bits for its features."""
+    monkeypatch.setattr(trees, "_PAIRS_AT_ONCE", 5)
+    own, other = (np.unique(np.random.default_rng(seed).integers(0, 6 << 3, 30)) for seed in (1, 2))
+    want = {(i, j) for i, a in enumerate(own) for j, b in enumerate(other) if a >> 3 == b >> 3 and not a & b & 7}
+    found = [pair for case, partner in trees._able_pairs(own, other, 6, 3) for pair in zip(case.tolist(), partner.tolist())]
+    assert set(found) == want and len(found) == len(want)
