@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators.dedup import drop_exact_copies
+from staylens.operators.dedup import drop_exact_copies_of_texts
 from staylens.plans.snapshot import snapshot
 from staylens.session import materialize
 
@@ -38,5 +38,5 @@ def low_rating_review_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = snapshot(spark, tables_dir)
     rated = tables.master().where("review_scores_rating is not null").select(
         F.col("id").alias("listing_id"), (F.col("review_scores_rating") < LOW_RATING).alias("low"))
-    reviews = drop_exact_copies(tables.raw("reviews").where("comments is not null"), ["listing_id", "comments"])
-    return word_odds(reviews.join(rated, "listing_id"))
+    reviews = drop_exact_copies_of_texts(tables.raw("reviews"), ["listing_id", "comments"])
+    return word_odds(reviews.where("comments is not null").join(rated, "listing_id"))
