@@ -97,6 +97,7 @@ def grow_forests(rows: DataFrame, n_features: int, left_out: list[int], trees: i
     spread = rows.select(F.xxhash64("id").alias("key"), "fold", "label", "x").repartition(cores)
     tops: dict[int, dict[int, tuple[int, int]]] = {t: {} for t in range(len(left_out) * trees)}
     leaves: dict[tuple[int, int], float] = {}
+    means: dict[tuple[int, int], float] = {}
 
     def samples(batches: Iterator[pd.DataFrame], wanted: set[int]) -> Iterator[tuple]:
         """The rows drawn by each wanted tree, with the node they reach."""
@@ -136,7 +137,7 @@ def grow_forests(rows: DataFrame, n_features: int, left_out: list[int], trees: i
             if r.feature < 0:
                 leaves[r.tree, r.node] = r.value
             else:
-                tops[r.tree][r.node] = (r.feature, r.last)
+                tops[r.tree][r.node], means[r.tree, r.node] = (r.feature, r.last), r.value
                 large |= {(r.tree, 2 * r.node + side) for side, n in enumerate((r.n_left, r.n_right)) if n > _ROWS_A_TASK}
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -163,7 +164,7 @@ def grow_forests(rows: DataFrame, n_features: int, left_out: list[int], trees: i
     for r in grown:  # bounded by the number and depth of trees
         nodes[r.tree].append([np.frombuffer(r[name], np.float64 if name == "value" else np.int32) for name in _FOUND])
     for tree, splits in tops.items():
-        nodes[tree] += [[np.array([v]) for v in (at, *split, 0.0)] for at, split in splits.items()]
+        nodes[tree] += [[np.array([v]) for v in (at, *split, means[tree, at])] for at, split in splits.items()]
     for (tree, at), value in leaves.items():
         nodes[tree].append([np.array([v]) for v in (at, -1, 0, value)])
     thresholds = np.concatenate([*edges, [0.0]])

@@ -41,6 +41,15 @@ class Tree:
             node[rows] = np.where(x[rows, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
         return self.value[node]
 
+    def cut(self, depth: int) -> Tree:
+        """The tree as it was before it grew below ``depth`` levels of splits."""
+        left, last = self.left.copy(), np.array([0])
+        for _ in range(depth):
+            last = last[left[last] >= 0]
+            last = np.concatenate([left[last], self.right[last]])
+        left[last] = -1
+        return Tree(self.feature, self.threshold, left, np.where(left < 0, -1, self.right), self.value)
+
     @cached_property
     def paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For every leaf the features on its path (-1: none) with the interval that leads there, and its value."""

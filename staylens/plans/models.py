@@ -74,14 +74,20 @@ def _out_of_fold(rows: DataFrame, models: list[TreeModel]) -> DataFrame:
                       for fold, model in enumerate(models)])
 
 
+def _forest_models(spark: SparkSession, tables_dir: str) -> list[TreeModel]:
+    """The forests without each fold."""
+    def build():
+        rows, names = design(spark, tables_dir)
+        return grow_forests(rows, len(names), list(range(5)), **FOREST_PARAMS)
+    return snapshot(spark, tables_dir).shared("forests", build)
+
+
 def forest_price_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold out-of-fold random-forest predictions (200 trees, depth 12, all features)."""
-    snap = snapshot(spark, tables_dir)
-
     def build():
-        rows, names = design(spark, tables_dir)
-        return materialize(_out_of_fold(rows, grow_forests(rows, len(names), list(range(5)), **FOREST_PARAMS)))
-    return snap.shared("cv:forest", build)
+        rows, _ = design(spark, tables_dir)
+        return materialize(_out_of_fold(rows, _forest_models(spark, tables_dir)))
+    return snapshot(spark, tables_dir).shared("cv:forest", build)
 
 
 def _boosted_models(spark: SparkSession, tables_dir: str) -> list[TreeModel]:
@@ -230,8 +236,13 @@ def _predictions_with(spark: SparkSession, tables_dir: str, kind: str, setting:
     if kind == "ridge":
         return ridge_cv(rows, len(names), alpha=setting)
     if kind == "forest":
-        return forest_price_cv(spark, tables_dir) if setting == FOREST_PARAMS["depth"] else _out_of_fold(
-            rows, grow_forests(rows, len(names), list(range(5)), **FOREST_PARAMS | {"depth": int(setting)}))
+        if setting == FOREST_PARAMS["depth"]:
+            return forest_price_cv(spark, tables_dir)
+        if setting > FOREST_PARAMS["depth"]:
+            return _out_of_fold(rows, grow_forests(rows, len(names), list(range(5)), **FOREST_PARAMS | {"depth": int(setting)}))
+        # A tree's upper levels don't depend on how deep it may grow.
+        return _out_of_fold(rows, [TreeModel(m.base, [t.cut(int(setting)) for t in m.trees])
+                                   for m in _forest_models(spark, tables_dir)])
     if setting == BOOSTED_PARAMS["rate"]:
         return boosted_price_cv(spark, tables_dir)
     return _out_of_fold(rows, boost(rows, len(names), list(range(5)), **BOOSTED_PARAMS | {"rate": setting}))

@@ -32,3 +32,12 @@ def test_partitions_and_large_nodes_do_not_change_the_trees(rows, monkeypatch):
     monkeypatch.setattr(forest, "_ROWS_A_TASK", 60)
     split, = grow_forests(df.repartition(7), 3, [1], trees=5, depth=4)
     assert np.allclose(whole.predict(x), split.predict(x), atol=1e-9)
+
+
+def test_a_cut_forest_is_the_one_grown_to_that_depth(rows, monkeypatch):
+    x, _, df = rows
+    monkeypatch.setattr(forest, "_ROWS_A_TASK", 200)  # the upper levels come from sums over all rows
+    (deep,), (flat,) = (grow_forests(df, 3, [1], trees=5, depth=depth) for depth in (7, 2))
+    for whole, expected in zip(deep.trees, flat.trees):
+        assert np.allclose(whole.cut(2).predict(x), expected.predict(x), atol=1e-9)
+        assert np.array_equal(whole.cut(9).predict(x), whole.predict(x))
