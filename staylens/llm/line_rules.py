@@ -88,34 +88,30 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      for x in (plain.view(np.int64), size)]
             part = batch.slice(found.first, n)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), part.column(2), part.column(3), *(pa.array(c, pa.int64()) for c in counts), *lists],
-                ["id", "host", "text", "text_hash", *STATISTICS, "lines", "sizes"])
+                [part.column(0), part.column(1), *(pa.array(c, pa.int64()) for c in counts), *lists],
+                ["host", "text_hash", *STATISTICS, "lines", "sizes"])
 
 
-def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    host_col: str = "source") -> DataFrame:
+def text_statistics(texts: DataFrame) -> DataFrame:
     """Counts of words, symbols and repetition of every whole text, and its lines as hashes.
 
-    Returns ``id``, ``host``, ``text``, ``text_hash``, the columns of ``STATISTICS``, and for each line
-    with a word its hash (``lines``, over its words in lower case) and its
-    number of words (``sizes``).  A null or empty text has zeros and no lines.
+    ``texts`` has ``host``, ``text_hash`` and ``text``.  Returns the first two, the columns of
+    ``STATISTICS``, and for each line with a word its hash (``lines``, over its words in lower
+    case) and its number of words (``sizes``).  A null or empty text has zeros and no lines.
     """
-    kinds = dict(docs.select(docs[id_col], docs[host_col].cast("string").alias("host")).dtypes)
-    schema = (f"id {kinds[id_col]}, host string, text string, text_hash long, " + ", ".join(f"{c} long" for c in STATISTICS)
+    schema = ("host string, text_hash long, " + ", ".join(f"{c} long" for c in STATISTICS)
               + ", lines array<long>, sizes array<long>")
-    return docs.select(docs[id_col].alias("id"), docs[host_col].cast("string").alias("host"),
-                       docs[text_col].alias("text"), F.xxhash64(docs[text_col])).mapInArrow(_measure, schema)
+    return texts.select("host", "text_hash", "text").mapInArrow(_measure, schema)
 
 
-def frequent_lines(statistics: DataFrame, limit: int | None = None) -> DataFrame:
-    """Lines (``host``, ``line``) that more than ``limit`` different documents of a host hold.
+def frequent_lines(different: DataFrame, limit: int | None = None) -> DataFrame:
+    """Lines (``host``, ``line``) that more than ``limit`` of a host's ``different`` documents hold.
 
     Without a limit it is a tenth of the host's different documents, but at least
     10 and at most 100.  Copies of a document must not make its own lines look like
-    boilerplate, so documents of one text count once.  All groupings are partial before their
+    boilerplate, so documents of one text come once.  All groupings are partial before their
     shuffle, so no task gathers a host's or a line's rows.
     """
-    different = statistics.groupBy("host", "text_hash").agg(F.first("lines").alias("lines"))
     counts = different.select("host", F.explode(F.array_distinct("lines")).alias("line")).groupBy("host", "line").count()
     if limit is None:
         most = different.groupBy(F.col("host").alias("of_host")).agg(
@@ -152,14 +148,20 @@ def apply_rules(docs: DataFrame, limit: int | None = None, least_left: float = 0
     hold and at least ``least_left`` of the words are left, and the text without
     those lines.  A null or empty text fails.  Null hosts are one host.
     """
-    statistics = materialize(text_statistics(docs, id_col, text_col, host_col).withColumn("row", F.expr("uuid()")))
-    lines = statistics.select("row", "host", F.posexplode(F.arrays_zip("lines", "sizes")).alias("place", "at"))
-    common = frequent_lines(statistics, limit).withColumnsRenamed({"host": "in_host", "line": "in_line"})
+    texts = docs.select(docs[id_col].alias("id"), docs[host_col].cast("string").alias("host"),
+                        docs[text_col].alias("text"), F.xxhash64(docs[text_col]).alias("text_hash"))
+    # Only figures are stored and grouped; each text is shuffled once, to meet those of its host's equal texts.
+    different = materialize(text_statistics(texts).dropDuplicates(["host", "text_hash"]))
+    lines = different.select("host", "text_hash", F.posexplode(F.arrays_zip("lines", "sizes")).alias("place", "at"))
+    common = frequent_lines(different, limit).withColumnsRenamed({"host": "in_host", "line": "in_line"})
     removed = (lines.join(common, F.expr("host <=> in_host AND at.lines = in_line"))
-               .groupBy("row").agg(F.sum("at.sizes").alias("removed"), F.collect_list("place").alias("places")))
+               .groupBy(F.col("host").alias("of_host"), F.col("text_hash").alias("of_text"))
+               .agg(F.sum("at.sizes").alias("removed"), F.collect_list("place").alias("places")))
+    figures = different.join(removed, F.expr("host <=> of_host AND text_hash = of_text"), "left").select(
+        F.col("host").alias("in_host"), F.col("text_hash").alias("in_text"), *STATISTICS, "removed", "places")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
-    return statistics.join(removed, "row", "left").select(
+    return texts.join(figures, F.expr("host <=> in_host AND text_hash = in_text")).select(
         F.col("id").alias(id_col), *STATISTICS, failed.alias("base_failed"), left.alias("words_left"),
         (~failed & (left >= least_left * F.col("n_words"))).alias("kept"),
         without_lines("text", "places").alias(text_col))

@@ -6,7 +6,9 @@ from collections import Counter
 
 import pytest
 
+from staylens.llm import line_rules
 from staylens.llm.line_rules import apply_rules
+from staylens.session import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "one", "a b a b a b a b", "x\n\nx\n x\nX\nx", "é #1 *\n日本 & é #1 *",
@@ -74,3 +76,16 @@ def test_empty_null_and_repeated_rows(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = apply_rules(docs).collect()
     assert len(found) == len(rows) and not any(r.kept for r in found)
+
+
+def test_stored_figures_do_not_hold_the_texts(spark, monkeypatch):
+    stored = []
+
+    def remember(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(line_rules, "materialize", remember)
+    docs = spark.createDataFrame([(i, words(i % 3, 60), "a") for i in range(9)], "doc_id long, text string, source string")
+    assert {r.text for r in apply_rules(docs).collect()} == {words(k, 60) for k in range(3)}
+    assert all("text" not in df.columns and df.count() == 3 for df in stored)
