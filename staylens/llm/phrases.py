@@ -9,7 +9,7 @@ next length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from staylens.llm.words import lower_case, utf8
 from staylens.session import materialize
 
 _BYTES_A_ROW = 8 << 20
+_PAIRS_A_BATCH = 1 << 16
 _BUCKETS = 64
 _BLANK, _PIECE_END = 1, 2
 _KIND = np.zeros(256, np.uint8)
@@ -60,10 +61,13 @@ def _words_of(bounds: np.ndarray, data: np.ndarray, lang: pa.Array) -> list[pa.A
     starts = np.flatnonzero(begins)
     if not len(starts):
         return None
-    firsts = np.append((np.cumsum(inside) - 1)[starts], inside.sum())
-    text = np.searchsorted(bounds, starts, "right") - 1
-    piece = np.cumsum(kind == _PIECE_END)[starts]
-    gaps = np.where((np.diff(piece, prepend=-1) == 0) & (np.diff(text, prepend=-1) == 0), 1, 2).astype(np.uint8)
+    # Numbers are kept for each word, never for each byte, which would take eight times the text.
+    firsts = np.append(0, np.cumsum(np.add.reduceat(inside, starts, dtype=np.int64)))
+    text = (np.searchsorted(bounds, starts, "right") - 1).astype(np.int32)
+    piece = np.searchsorted(np.flatnonzero(kind == _PIECE_END), starts).astype(np.int32)
+    gaps = np.full(len(starts), 2, np.uint8)
+    gaps[1:][(piece[1:] == piece[:-1]) & (text[1:] == text[:-1])] = 1
+    del kind, begins, piece
     word = pa.LargeStringArray.from_buffers(
         len(starts), pa.py_buffer(firsts), pa.py_buffer(lower_case(data[inside]))).dictionary_encode()
     langs = lang.dictionary_encode()
@@ -84,22 +88,34 @@ def _relation(batch: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
 def _joined(phrases: np.ndarray, gaps: np.ndarray, different: int) -> tuple[np.ndarray, ...]:
     """Merge-join a relation with itself at adjacent places.
 
-    Returns where the longer phrases begin, and the different pairs of phrases,
-    the pair at each of these places, and the pairs' counts.
+    Returns where the longer phrases begin, the different pairs of phrases, and
+    the pair at each of these places.
     """
     at = np.flatnonzero(gaps[1:] == 1)
-    return at, *np.unique(phrases[at].astype(np.int64) * different + phrases[at + 1], return_inverse=True, return_counts=True)
+    return at, *np.unique(_pairs(phrases, gaps, different), return_inverse=True)
+
+
+def _pairs(phrases: np.ndarray, gaps: np.ndarray, different: int) -> np.ndarray:
+    """The pair of phrases at each adjacent place, as one number."""
+    adjacent = gaps[1:] == 1
+    pairs = phrases[:-1][adjacent].astype(np.int64)
+    pairs *= different
+    pairs += phrases[1:][adjacent]
+    return pairs
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(len(batch)):
             ids = batch.column("ids")[k].values.to_numpy()
-            _, pairs, _, n = _joined(*_relation(batch, k), len(ids))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(n), batch.column("block")[k].as_py())), pa.array(np.arange(len(n), dtype=np.int32)),
-                 pa.array(ids[pairs // len(ids)]), pa.array(ids[pairs % len(ids)]), pa.array(n)],
-                ["block", "code", "head", "tail", "n"])
+            pairs, n = np.unique(_pairs(*_relation(batch, k), len(ids)), return_counts=True)
+            for first in range(0, len(n), _PAIRS_A_BATCH):
+                some = pairs[first:first + _PAIRS_A_BATCH]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(some), batch.column("block")[k].as_py())),
+                     pa.array(np.arange(first, first + len(some), dtype=np.int32)),
+                     pa.array(ids[some // len(ids)]), pa.array(ids[some % len(ids)]), pa.array(n[first:first + len(some)])],
+                    ["block", "code", "head", "tail", "n"])
 
 
 def _keep(batch: pa.RecordBatch, k: int, phrases: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
@@ -126,10 +142,16 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(len(batch)):
             phrases, gaps = _relation(batch, k)
-            at, _, pairs, _ = _joined(phrases, gaps, len(batch.column("ids")[k].values))
+            at, _, pairs = _joined(phrases, gaps, len(batch.column("ids")[k].values))
             yield _keep(batch, k, pairs, np.cumsum(gaps, dtype=np.int64)[at])
 
 
+def _changed(relation: DataFrame, change: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """Apply ``change`` to one row at a time, so that a worker never holds all rows of its task."""
+    return relation.groupBy("block").applyInArrow(
+        lambda row: pa.Table.from_batches(change(iter(row.to_batches()))), _PHRASES)
+
+
 def _by_block(occurring: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
     """The frequent phrases of each row of a relation; none has more than the row has occurrences."""
     return occurring.join(frequent, keys).groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("frequent"))
@@ -164,8 +186,8 @@ def mine_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = materialize(words.groupBy("lang", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
                            .withColumn("id", F.monotonically_increasing_id()))
-    relation = materialize(relation.select("block", "phrases", "gaps").join(
-        _by_block(words, frequent, ["lang", "word"]), "block").mapInArrow(_keep_words, _PHRASES))
+    relation = materialize(_changed(relation.select("block", "phrases", "gaps").join(
+        _by_block(words, frequent, ["lang", "word"]), "block"), _keep_words))
     none = F.array().cast("array<long>")
     shorter = frequent.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a",
                               none.alias("heads"), none.alias("tails"))
@@ -185,7 +207,7 @@ def mine_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
         candidates.append(longer)
         shorter = longer
         if length < longest:
-            relation = materialize(relation.join(_by_block(pairs, frequent, ["head", "tail"]), "block").mapInArrow(_extend, _PHRASES))
+            relation = materialize(_changed(relation.join(_by_block(pairs, frequent, ["head", "tail"]), "block"), _extend))
     found = candidates[0]
     for more in candidates[1:]:
         found = found.unionByName(more, allowMissingColumns=True)

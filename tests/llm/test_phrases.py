@@ -2,12 +2,15 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from staylens.llm import phrases
 from staylens.llm.phrases import mine_phrases
+from staylens.llm.words import utf8
 
 
 def brute_force(rows, min_count, longest, top):
@@ -50,3 +53,13 @@ def test_phrases_match_brute_force(spark, monkeypatch, size):
 def test_nothing_to_find(spark):
     docs = spark.createDataFrame([("en", "one two"), ("en", None)], "lang string, text string")
     assert mine_phrases(docs).count() == 0 and mine_phrases(docs.limit(0)).count() == 0
+
+
+def test_cutting_words_takes_a_few_times_the_memory_of_the_text():
+    text = pa.array(["some plain words, one after another. " * 2000] * 50)
+    bounds, data = utf8(text)
+    tracemalloc.start()
+    phrases._words_of(bounds, data, pa.array(["en"] * 50))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 16 * len(data)
